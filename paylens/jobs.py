@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens import policy as P
-from paylens.plans import marts, silver, staging
+from paylens.plans import analytics, audits, dashboards, marts, silver, staging
 from paylens.sources.tables import Sources
 
 
@@ -63,3 +63,168 @@ def corridor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def client_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return marts.client_performance(_priced(src), _clients(src), P.REPORT_AS_OF)
+
+
+# Dashboard datasets --------------------------------------------------------
+
+def revenue_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.revenue_vs_target(executive_summary(spark, source_dir))
+
+
+def growth_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.growth_series(executive_summary(spark, source_dir))
+
+
+def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.revenue_trend(executive_summary(spark, source_dir))
+
+
+def monthly_status_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.monthly_status_table(executive_summary(spark, source_dir))
+
+
+def fx_revenue_by_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.fx_revenue_by_corridor(corridor_performance(spark, source_dir))
+
+
+def volume_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.volume_vs_margin(corridor_performance(spark, source_dir))
+
+
+def margin_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.margin_heatmap(corridor_performance(spark, source_dir))
+
+
+def client_health_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.client_health_kpis(client_performance(spark, source_dir))
+
+
+def health_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.health_signals(client_performance(spark, source_dir))
+
+
+def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.revenue_by_segment(client_performance(spark, source_dir))
+
+
+def top_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.top_clients(client_performance(spark, source_dir))
+
+
+def corridor_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.corridor_monthly_growth(corridor_performance(spark, source_dir))
+
+
+# Revenue analytics ---------------------------------------------------------
+
+def segment_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.segment_monthly_revenue(_priced(src), _clients(src))
+
+
+def country_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.country_revenue_rank(_priced(src), _clients(src))
+
+
+def client_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.client_lifetime_value(_priced(src), _clients(src))
+
+
+def new_vs_returning_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.new_vs_returning_clients(_priced(Sources(spark, source_dir)))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cohort_retention(staging.completed_filter(Sources(spark, source_dir).payments))
+
+
+def yoy_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.yoy_monthly_revenue(_priced(Sources(spark, source_dir)))
+
+
+def client_top_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.client_top_corridor(_priced(Sources(spark, source_dir)))
+
+
+def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.revenue_rollup(_priced(src), _clients(src))
+
+
+def daily_revenue_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_revenue_rolling(_priced(Sources(spark, source_dir)))
+
+
+def margin_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.margin_status_mix(_priced(Sources(spark, source_dir)))
+
+
+def amount_size_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.amount_size_bands(_priced(src), _clients(src))
+
+
+def fee_band_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fee_band_compliance(_priced(Sources(spark, source_dir)))
+
+
+def target_ramp(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.target_ramp(_priced(src), _clients(src))
+
+
+# Audits, distributions and samples ----------------------------------------
+
+def payment_status_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.payment_status_rates(Sources(spark, source_dir).payments)
+
+
+def receive_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.receive_amount_reconciliation(Sources(spark, source_dir).payments)
+
+
+def pre_onboarding_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return audits.pre_onboarding_payments(src.payments, src.client_accounts)
+
+
+def duplicate_registration_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_registration_candidates(Sources(spark, source_dir).client_accounts)
+
+
+def duplicate_payment_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_payment_suspects(Sources(spark, source_dir).payments)
+
+
+def client_payment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.client_payment_gaps(Sources(spark, source_dir).payments)
+
+
+def heavy_hitter_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.heavy_hitter_clients(Sources(spark, source_dir).payments)
+
+
+def fx_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.fx_rate_anomalies(Sources(spark, source_dir).payments)
+
+
+def approx_monthly_distinct_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.approx_monthly_distinct_clients(Sources(spark, source_dir).payments)
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.approx_amount_quantiles(Sources(spark, source_dir).payments)
+
+
+def stratified_payment_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.stratified_payment_sample(Sources(spark, source_dir).payments)
+
+
+def month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.month_spine(Sources(spark, source_dir).client_accounts)
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.preview_rows(Sources(spark, source_dir).payments)
