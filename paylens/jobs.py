@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens import policy as P
-from paylens.plans import analytics, audits, dashboards, marts, silver, staging
+from paylens.operators.loads import PaymentStore
+from paylens.plans import analytics, audits, dashboards, feed, loads, marts, refresh, silver, staging
+from paylens.session import run_folder
 from paylens.sources.tables import Sources
 
 
@@ -228,3 +230,75 @@ def month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.preview_rows(Sources(spark, source_dir).payments)
+
+
+# Loads and feed reports ----------------------------------------------------
+
+def _bronze(spark: SparkSession, name: str) -> str:
+    return f"{run_folder(spark, 'bronze')}/{name}"
+
+
+def completed_payment_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed payments to a fresh bronze snapshot; returns the written rows."""
+    snapshot, _ = loads.completed_payment_extract(spark, Sources(spark, source_dir).payments,
+                                                  _bronze(spark, "payments"))
+    return snapshot
+
+
+def client_snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    snapshot, _ = loads.client_snapshot_extract(spark, Sources(spark, source_dir).client_accounts,
+                                                _bronze(spark, "clients"))
+    return snapshot
+
+
+def workbook_target_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    snapshot, _ = loads.workbook_target_ingest(spark, Sources(spark, source_dir).plan_workbooks,
+                                               _bronze(spark, "revenue_targets"))
+    return snapshot
+
+
+def workbook_fee_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    snapshot, _ = loads.workbook_fee_ingest(spark, Sources(spark, source_dir).plan_workbooks,
+                                            _bronze(spark, "fx_fee_schedule"))
+    return snapshot
+
+
+def target_plan_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loads.target_plan_consolidation(Sources(spark, source_dir).plan_workbooks)
+
+
+def padded_batch_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.padded_batch_key(Sources(spark, source_dir).payment_feed)
+
+
+def feed_late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.feed_late_arrival_profile(Sources(spark, source_dir).payment_feed)
+
+
+def feed_batch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return feed.feed_batch_audit(src.payment_feed, src.payments)
+
+
+def payment_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feed into a store made of the payments table plus a fresh append folder."""
+    src = Sources(spark, source_dir)
+    store = PaymentStore(spark, src.payments, run_folder(spark, "payment_store"))
+    rows, _ = loads.payment_feed_merge(spark, store, src.payment_feed)
+    return rows
+
+
+def fee_schedule_replace(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, _ = refresh.fee_schedule_replace(spark, Sources(spark, source_dir).fee_schedule)
+    return table
+
+
+def revenue_target_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, _ = refresh.revenue_target_reload(spark, Sources(spark, source_dir).revenue_targets)
+    return table
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return refresh.full_refresh(spark, src.payments, src.client_accounts, src.revenue_targets,
+                                src.fee_schedule, P.REPORT_AS_OF, run_folder(spark, "refresh"))
