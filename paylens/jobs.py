@@ -12,6 +12,7 @@ from paylens import policy as P
 from paylens.operators.loads import PaymentStore
 from paylens.plans import analytics, audits, dashboards, feed, loads, marts, refresh, silver, staging
 from paylens.session import run_folder
+from paylens.streaming import feed as streams
 from paylens.sources.tables import Sources
 
 
@@ -302,3 +303,48 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return refresh.full_refresh(spark, src.payments, src.client_accounts, src.revenue_targets,
                                 src.fee_schedule, P.REPORT_AS_OF, run_folder(spark, "refresh"))
+
+
+# Streams over the feed -------------------------------------------------------
+# The feed table's file is the landing folder's only delivery here; each run
+# uses fresh checkpoint and output folders below the shared folder.
+
+FEED_FILE = "payment_feed.parquet"
+
+
+def _feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.feed_stream(spark, source_dir, FEED_FILE)
+
+
+def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows the feed stream appended to the store (payments plus an append folder)."""
+    work = run_folder(spark, "feed_stream_ingest")
+    store = PaymentStore(spark, Sources(spark, source_dir).payments, f"{work}/store")
+    streams.ingest_feed_stream(_feed_stream(spark, source_dir), store, f"{work}/checkpoint")
+    return store.appended().drop("batch")
+
+
+def feed_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = run_folder(spark, "feed_latest_status")
+    log = streams.latest_status_stream(spark, _feed_stream(spark, source_dir), f"{work}/changes",
+                                       f"{work}/checkpoint")
+    return streams.latest_status_table(log)
+
+
+def stream_hourly_corridor_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = run_folder(spark, "stream_hourly_corridor_volume")
+    deltas = streams.hourly_corridor_stream(spark, _feed_stream(spark, source_dir), work, f"{work}/checkpoint")
+    return streams.hourly_corridor_totals(deltas)
+
+
+def stream_client_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = run_folder(spark, "stream_client_sessions")
+    log = streams.first_lines_stream(spark, _feed_stream(spark, source_dir), f"{work}/first_lines",
+                                     f"{work}/checkpoint")
+    return streams.client_sessions(log.read())
+
+
+def stream_large_payment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = run_folder(spark, "stream_large_payment_alerts")
+    return streams.large_payment_alerts(spark, _feed_stream(spark, source_dir), f"{work}/alerts",
+                                        f"{work}/checkpoint")
