@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens import policy as P
 from paylens.operators.loads import PaymentStore
-from paylens.plans import analytics, audits, dashboards, feed, loads, marts, refresh, silver, staging
+from paylens.plans import analytics, audits, dashboards, feed, learning, loads, marts, refresh, silver, staging
 from paylens.session import run_folder
 from paylens.streaming import feed as streams
 from paylens.sources.tables import Sources
@@ -348,3 +348,23 @@ def stream_large_payment_alerts(spark: SparkSession, source_dir: str) -> DataFra
     work = run_folder(spark, "stream_large_payment_alerts")
     return streams.large_payment_alerts(spark, _feed_stream(spark, source_dir), f"{work}/alerts",
                                         f"{work}/checkpoint")
+
+
+# Learned models ------------------------------------------------------------------
+
+def client_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.client_value_segments(_priced(Sources(spark, source_dir)))
+
+
+def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return learning.payment_failure_model(src.payments, _clients(src))
+
+
+def client_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.client_churn_model(_priced(Sources(spark, source_dir)))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return learning.monthly_revenue_forecast(learning.segment_monthly_history(_priced(src), _clients(src)))

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> int:
-    """Write ``df`` and return the rows written, counted by an observation during the same job."""
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt).save(path)
-    return int(obs.get["rows"])
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` as Parquet and return the rows written.
+
+    The count is read back from the written files, whose footers carry row
+    counts, so the data is not scanned twice. (A ``DataFrame.observe``
+    metric would count during the write, but leaves the session unable to
+    serialise later ML stages in this Spark version.)
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def parquet_snapshot_sink(df: DataFrame, path: str) -> int:
