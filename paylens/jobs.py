@@ -368,3 +368,10 @@ def client_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return learning.monthly_revenue_forecast(learning.segment_monthly_history(_priced(src), _clients(src)))
+
+
+def payment_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    counts, _ = audits.payment_quality_audit(spark, src.payments, src.client_accounts, src.fee_schedule,
+                                             run_folder(spark, "payment_quality_audit"))
+    return counts

@@ -215,3 +215,21 @@ def rule_violation_counts(flagged: DataFrame) -> DataFrame:
     counts = flagged.agg(*[F.count(F.when(F.array_contains("rules", r), 1)).alias(r) for r in QUALITY_RULES])
     stack = ", ".join(f"'{r}', `{r}`" for r in QUALITY_RULES)
     return counts.selectExpr(f"stack({len(QUALITY_RULES)}, {stack}) as (rule, violations)")
+
+
+def payment_quality_audit(spark, payments: DataFrame, clients: DataFrame, fee_schedule: DataFrame,
+                          work_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Validate every stored payment; quarantine rows breaking any rule, keep the rest as validated.
+
+    The flagged rows are written once (cutting their lineage), and both
+    outputs and the per-rule counts read that copy, so quarantine plus
+    validated is exactly the input. Returns the counts and the row totals.
+    """
+    from paylens.sources.sinks import write_counted
+
+    flagged_path = f"{work_dir}/flagged"
+    write_counted(payment_rule_flags(payments, clients, fee_schedule), flagged_path)
+    flagged = spark.read.parquet(flagged_path)
+    quarantined = write_counted(flagged.where(F.size("rules") > 0), f"{work_dir}/quarantine")
+    validated = write_counted(flagged.where(F.size("rules") == 0).drop("rules"), f"{work_dir}/validated")
+    return rule_violation_counts(flagged), {"quarantined": quarantined, "validated": validated}

@@ -77,3 +77,24 @@ SELECT client_id, CAST(unnest(generate_series(date_trunc('month', onboarded_date
 FROM client_accounts WHERE onboarded_date IS NOT NULL AND date_trunc('month', onboarded_date) <= DATE '2024-06-01'"""
 
 PREVIEW_ROWS_SQL = "SELECT * FROM payments ORDER BY transaction_id LIMIT 3"
+
+_RULES = {
+    "no_client": "client_id IS NULL",
+    "unknown_client": "client_id IS NOT NULL AND c.client_id IS NULL",
+    "no_currency": "send_currency IS NULL OR receive_currency IS NULL",
+    "unscheduled_corridor": f"{S.corridor('send_currency', 'receive_currency')} IS NOT NULL AND f.corridor IS NULL",
+    "bad_amount": "send_amount IS NULL OR send_amount <= 0",
+    "no_fee": "processing_fee_pct IS NULL",
+    "bad_status": "status IS NULL OR status NOT IN ('completed', 'failed', 'refunded', 'pending')",
+    "after_as_of": "transaction_date >= TIMESTAMP '2024-07-01 00:00:00'",
+    "before_onboarding": "CAST(transaction_date AS DATE) < c.onboarded_date",
+}
+PAYMENT_QUALITY_AUDIT_SQL = f"""
+WITH j AS (SELECT p.*, c.client_id AS known_id, c.onboarded_date, f.corridor AS scheduled
+           FROM payments p
+           LEFT JOIN client_accounts c ON p.client_id = c.client_id
+           LEFT JOIN (SELECT DISTINCT corridor FROM fee_schedule WHERE corridor IS NOT NULL) f
+                  ON {S.corridor('p.send_currency', 'p.receive_currency')} = f.corridor)
+""" + " UNION ALL ".join(
+    f"SELECT '{rule}' AS rule, count(CASE WHEN {cond.replace('c.client_id', 'known_id').replace('c.onboarded_date', 'onboarded_date').replace('f.corridor', 'scheduled')} THEN 1 END) AS violations FROM j"
+    for rule, cond in _RULES.items())

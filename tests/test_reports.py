@@ -50,3 +50,18 @@ def test_report_matches_sql(spark, request, folder, name, sql):
     source_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, source_dir)
     assert_matches_sql(df, source_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_quality_audit_counts_and_splits(spark, request, folder):
+    from paylens.plans import audits
+    from paylens.session import run_folder
+    from paylens.sources.tables import Sources
+
+    source_dir = request.getfixturevalue(folder)
+    assert_matches_sql(jobs.payment_quality_audit(spark, source_dir), source_dir,
+                       audits_sql.PAYMENT_QUALITY_AUDIT_SQL)
+    src = Sources(spark, source_dir)
+    _, totals = audits.payment_quality_audit(spark, src.payments, src.client_accounts, src.fee_schedule,
+                                             run_folder(spark, "audit-test"))
+    assert totals["quarantined"] + totals["validated"] == src.payments.count()
