@@ -17,10 +17,36 @@ from pyspark.sql import functions as F
 from paylens.operators.joins import join_on_keys
 
 
+# Groups up to this many rows are ranked by one window task each.
+SINGLE_TASK_ROWS = 2_000_000
+
+
 def rank_within(df: DataFrame, by: list[str], value: str, name: str = "rank", *,
+                descending: bool = True, nulls_first: bool = True,
+                slices: int = 64, accuracy: int = 10_000,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add ``name`` = rank of ``value`` within ``by`` (ties share a rank, gaps follow).
+
+    The largest group is measured first. When every group has at most
+    ``single_task_rows`` rows a plain window ranks each group in one task;
+    beyond that bound the sliced plan below is used. Pass an input that is
+    cheap to read twice (an aggregate, a checkpoint).
+    """
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_rows:
+        if descending:
+            order = F.col(value).desc_nulls_first() if nulls_first else F.col(value).desc_nulls_last()
+        else:
+            order = F.col(value).asc_nulls_first() if nulls_first else F.col(value).asc_nulls_last()
+        return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(order)))
+    return sliced_rank(df, by, value, name, descending=descending, nulls_first=nulls_first,
+                       slices=slices, accuracy=accuracy)
+
+
+def sliced_rank(df: DataFrame, by: list[str], value: str, name: str = "rank", *,
                 descending: bool = True, nulls_first: bool = True,
                 slices: int = 64, accuracy: int = 10_000) -> DataFrame:
-    """Add ``name`` = rank of ``value`` within ``by`` (ties share a rank, gaps follow)."""
+    """The distributed form of ``rank_within``: no group is sorted in one task."""
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / slices for i in range(1, slices)]
     bounds = (counts.where(F.col(value).isNotNull())

@@ -104,12 +104,13 @@ def heavy_hitter_clients(payments: DataFrame, k: int = 20) -> DataFrame:
     """The k keys with most completed payments and their share; NULL client is its own key."""
     done = completed_filter(payments)
     per = done.groupBy("client_id").agg(F.count(F.lit(1)).alias("payments"))
-    total = done.agg(F.count(F.lit(1)).alias("_total"))
+    total = done.count()  # one number, read from the status column only
     top = per.orderBy(F.col("payments").desc(), F.col("client_id").asc_nulls_last()).limit(k)
     w = Window.orderBy(F.col("payments").desc(), F.col("client_id").asc_nulls_last())
-    return top.crossJoin(total).select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("position"), "client_id", "payments",
-        exact_ratio(F.col("payments") * dec(100), F.col("_total"), 4, 10, den_scale=0).alias("share_pct"))
+        exact_ratio(F.col("payments") * dec(100), F.lit(total).cast("bigint"), 4, 10, den_scale=0)
+        .alias("share_pct"))
 
 
 def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05") -> DataFrame:

@@ -15,6 +15,7 @@ from paylens.functions.decimals import dec, exact_mean, exact_ratio, round_to
 from paylens.operators import trends
 from paylens.operators.ranking import rank_within
 from paylens.plans.silver import CLIENT_ATTRIBUTES, join_clients
+from paylens.session import ensure_checkpoint_dir
 
 EXECUTIVE_COLUMNS = [
     "month_start", "year_month", "transaction_count", "active_clients", "total_volume",
@@ -119,6 +120,10 @@ def client_performance(priced: DataFrame, clients: DataFrame, as_of: dt.date = P
         exact_mean(F.col("fx_margin_pct"), 4, 9).alias("avg_fx_margin_pct"),
         F.max("transaction_date").alias("last_transaction_date"),
     )
+    # The ranking, totals and windows below read this aggregate several times;
+    # a reliable checkpoint computes it once and cuts the payments lineage.
+    ensure_checkpoint_dir(priced.sparkSession)
+    per_client = per_client.checkpoint()
     client_order = Window.partitionBy("client_id").orderBy(F.col("month_start").asc_nulls_last())
     client_all = Window.partitionBy("client_id")
     with_client = per_client.select(
