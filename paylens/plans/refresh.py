@@ -8,6 +8,7 @@ at it, so a failed run leaves the previous rows readable.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,8 +66,8 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
 
     The priced payments are written once to ``work_dir`` (a folder below the
     shared folder), which cuts their lineage; every mart reads that copy.
-    All three marts are written to new folders before any table is moved
-    onto them. Returns one row per model with its row count.
+    All three marts are written, concurrently, to new folders before any
+    table is moved onto them. Returns one row per model with its row count.
     """
     work_dir = work_dir or f"{shared_dir(spark)}/paylens/refresh"
     clean_txn = staging.clean_transactions(payments)
@@ -78,18 +79,25 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
     priced = spark.read.parquet(priced_path)
     enriched = silver.enriched_transactions(priced, clean_cli)
     summary = silver.monthly_summary(priced, clean_tgt)
-    built = {
-        "executive_summary": marts.executive_summary(summary),
-        "corridor_performance": marts.corridor_performance(priced),
-        "client_performance": marts.client_performance(priced, clean_cli, as_of),
-    }
     for name, df in [("clean_transactions", clean_txn), ("clean_clients", clean_cli),
                      ("clean_targets", clean_tgt), ("clean_fee_schedule", clean_fee),
                      ("enriched_transactions", enriched), ("monthly_summary", summary)]:
         sinks.view_publish(df, name)
+    builders = {
+        "executive_summary": lambda: marts.executive_summary(summary),
+        "corridor_performance": lambda: marts.corridor_performance(priced),
+        "client_performance": lambda: marts.client_performance(priced, clean_cli, as_of),
+    }
+    # The marts are independent: build and write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        writes = {name: pool.submit(lambda n=name, b=build: sinks.write_counted(b(), f"{work_dir}/{n}"))
+                  for name, build in builders.items()}
+        counts = {name: pool.submit(df.count) for name, df in
+                  [("clean_transactions", clean_txn), ("clean_clients", clean_cli),
+                   ("clean_targets", clean_tgt), ("clean_fee_schedule", clean_fee)]}
+        staged = {name: (f"{work_dir}/{name}", fut.result()) for name, fut in writes.items()}
+        counted = {name: fut.result() for name, fut in counts.items()}
     _database(spark, MARTS_DB)
-    staged = {name: (f"{work_dir}/{name}", sinks.write_counted(df, f"{work_dir}/{name}"))
-              for name, df in built.items()}
     for name, (path, _) in staged.items():
         table = MART_TABLES[name]
         if spark.catalog.tableExists(table):
@@ -97,11 +105,12 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
             spark.sql(f"REFRESH TABLE {table}")
         else:
             spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    counts = [
-        ("clean_transactions", clean_txn.count()), ("clean_clients", clean_cli.count()),
-        ("clean_targets", clean_tgt.count()), ("clean_fee_schedule", clean_fee.count()),
+    rows = [
+        *counted.items(),
         # Client ids are unique, so the client join keeps the priced row count.
-        ("enriched_transactions", priced_rows), ("monthly_summary", summary.count()),
-        *[(name, rows) for name, (_, rows) in staged.items()],
+        ("enriched_transactions", priced_rows),
+        # The executive summary has exactly one row per monthly summary row.
+        ("monthly_summary", staged["executive_summary"][1]),
+        *[(name, n) for name, (_, n) in staged.items()],
     ]
-    return spark.createDataFrame(counts, "model string, rows bigint")
+    return spark.createDataFrame(rows, "model string, rows bigint")
