@@ -12,6 +12,11 @@ def timestamp_to_date(ts: Column) -> Column:
     return ts.cast("date")
 
 
+def date_parts(ts: Column) -> tuple[Column, Column]:
+    """Calendar year and month as integers."""
+    return F.year(ts), F.month(ts)
+
+
 def month_floor(ts: Column) -> Column:
     """First day of the month, as a date."""
     return F.trunc(ts.cast("date"), "month")

@@ -32,6 +32,16 @@ def dec(value, precision: int | None = None, scale: int | None = None) -> Column
     return F.lit(d).cast(DecimalType(precision, scale))
 
 
+def decimal_cast(col: Column, precision: int, scale: int) -> Column:
+    """Exact decimal from a worksheet number: the shortest decimal form of the double, rounded half up."""
+    return col.cast(DecimalType(precision, scale))
+
+
+def safe_divide(num: Column, den: Column) -> Column:
+    """num / den, NULL when den is 0 or NULL (never an error)."""
+    return F.try_divide(num, den)
+
+
 def round_to(col: Column, scale: int, precision: int) -> Column:
     """Round half away from zero and fix the result type."""
     return F.round(col, scale).cast(DecimalType(precision, scale))
@@ -43,7 +53,7 @@ def exact_ratio(num: Column, den: Column, scale: int, precision: int,
 
     ``den_scale`` is the number of decimal places of ``den`` (0 for counts).
     """
-    q = F.try_divide(num, den)
+    q = safe_divide(num, den)
     r = F.round(q, scale)
     unit = Decimal(1).scaleb(-scale)
     doubled = F.abs(q) * dec(2 * 10 ** scale)

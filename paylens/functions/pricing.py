@@ -15,6 +15,11 @@ def corridor_key(send: Column, receive: Column) -> Column:
     return F.concat(send, F.lit(P.CORRIDOR_ARROW), receive)
 
 
+def padded_key(number: Column, prefix: str, width: int) -> Column:
+    """Prefix plus the number zero-padded to at least ``width`` digits (longer numbers are kept whole)."""
+    return F.format_string(f"{prefix}%0{width}d", number)
+
+
 def fee_revenue(amount: Column, fee: Column) -> Column:
     return round_to(amount * fee, 2, 18)
 

@@ -50,3 +50,31 @@ def with_group_total(df: DataFrame, by: list[str], col: str, name: str) -> DataF
     """
     totals = df.groupBy(*by).agg(F.sum(col).alias(name))
     return join_on_keys(df, totals, by, "left") if by else df.crossJoin(totals)
+
+
+def recency_days(date: str, by: list[str], as_of) -> Column:
+    """Days from the entity's latest ``date`` over all its rows to ``as_of`` (stamped on every row)."""
+    return F.datediff(F.lit(as_of), F.max(date).over(Window.partitionBy(*by)))
+
+
+def share_of_total(df: DataFrame, by: list[str], col: str, name: str, scale: int = 2,
+                   precision: int = 20) -> DataFrame:
+    """Add ``name`` = col as a percent of its group's total, NULL for a zero or NULL total."""
+    with_total = with_group_total(df, by, col, "_group_total")
+    share = exact_ratio(F.col(col) * dec(100), F.col("_group_total"), scale, precision)
+    return with_total.withColumn(name, share).drop("_group_total")
+
+
+def all_period_mean(col: str, by: list[str], scale: int = 8, precision: int = 13) -> Column:
+    """Unweighted mean of an entity's per-period values (each period counts once)."""
+    w = Window.partitionBy(*by)
+    return exact_ratio(F.sum(col).over(w), F.count(col).over(w), scale, precision, den_scale=0)
+
+
+def sort_by_period(df: DataFrame, month: str = "month_start", *then: Column) -> DataFrame:
+    """Ascending month with NULL months last, then any further keys."""
+    return df.orderBy(F.col(month).asc_nulls_last(), *then)
+
+
+def sort_by_period_rank(df: DataFrame, rank: str, month: str = "month_start") -> DataFrame:
+    return sort_by_period(df, month, F.col(rank).asc())

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from paylens import policy as P
 from paylens.functions import dates, pricing
-from paylens.functions.decimals import dec, exact_ratio, round_to
+from paylens.functions.decimals import dec, exact_ratio
 from paylens.functions.text import name_key
 from paylens.operators.joins import join_on_keys, lookup_join
+from paylens.operators.ranking import lower_median
 from paylens.operators.sequences import seconds_between, with_predecessor
 from paylens.plans.staging import completed_filter
 
@@ -116,20 +117,14 @@ def heavy_hitter_clients(payments: DataFrame, k: int = 20) -> DataFrame:
 def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05") -> DataFrame:
     """Completed payments whose rate strays more than the tolerance from the day's lower median.
 
-    The median is found from counts of distinct rates per (currency, day):
-    repeated rates collapse before any sort, and a running count over the
-    distinct rates locates rank ceil(n / 2).
+    The median comes from ``lower_median``: distinct rates are counted per
+    (currency, day), and a busy day is split into rate slices instead of
+    being sorted in one task.
     """
     rows = completed_filter(payments).where(F.col("send_currency").isNotNull()).select(
         "transaction_id", "send_currency", F.col("transaction_date").cast("date").alias("day"), "fx_rate_applied")
     keys = ["send_currency", "day"]
-    counts = (rows.where(F.col("fx_rate_applied").isNotNull())
-              .groupBy(*keys, "fx_rate_applied").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*keys).orderBy("fx_rate_applied").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.select("*", F.sum("_n").over(w).alias("_cum"), F.sum("_n").over(Window.partitionBy(*keys))
-                        .alias("_total"))
-    median = (cum.where(F.col("_cum") >= F.ceil(F.col("_total") / 2))
-              .groupBy(*keys).agg(F.min("fx_rate_applied").alias("median_rate")))
+    median = lower_median(rows, keys, "fx_rate_applied", "median_rate")
     joined = join_on_keys(rows, median, keys, "inner")
     diff = F.col("fx_rate_applied") - F.col("median_rate")
     return joined.where(F.abs(diff) > dec(tolerance) * F.col("median_rate")).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.joins import join_on_keys
+from paylens.functions.pricing import padded_key
 from paylens.operators.sequences import seconds_between
 
 
@@ -14,7 +14,7 @@ def padded_batch_key(feed: DataFrame, prefix: str = "BAT", width: int = 10) -> D
     return feed.groupBy("batch_id").agg(
         F.first("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines")).select(
-        "batch_id", F.format_string(f"{prefix}%0{width}d", F.col("batch_id")).alias("batch_key"),
+        "batch_id", padded_key(F.col("batch_id"), prefix, width).alias("batch_key"),
         "received_at", "lines")
 
 

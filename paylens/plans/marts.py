@@ -6,12 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from paylens import policy as P
+from paylens.functions import aggregates as A
 from paylens.functions import labels
 from paylens.functions.dates import format_month
-from paylens.functions.decimals import dec, exact_mean, exact_ratio, round_to
+from paylens.functions.decimals import dec, exact_ratio, round_to
 from paylens.operators import trends
 from paylens.operators.ranking import rank_within
 from paylens.plans.silver import CLIENT_ATTRIBUTES, join_clients
@@ -64,12 +64,12 @@ def corridor_performance(priced: DataFrame, revenue_col: str = "total_revenue")
     to rank corridors in HUF instead.
     """
     grouped = priced.groupBy(*CORRIDOR_KEYS).agg(
-        F.count("transaction_id").alias("transaction_count"),
-        F.count_distinct("client_id").alias("unique_clients"),
+        A.transaction_count().alias("transaction_count"),
+        A.distinct_clients().alias("unique_clients"),
         F.sum("send_amount").alias("_volume"),
         F.sum(revenue_col).alias("_revenue"),
-        round_to(F.sum("fee_revenue"), 2, 28).alias("total_fee_revenue"),
-        round_to(F.sum("fx_revenue"), 2, 28).alias("total_fx_revenue"),
+        A.rounded_sum("fee_revenue").alias("total_fee_revenue"),
+        A.rounded_sum("fx_revenue").alias("total_fx_revenue"),
         F.sum("fx_margin_pct").alias("_margin_sum"),
         F.count("fx_margin_pct").alias("_margin_n"),
     )
@@ -85,13 +85,10 @@ def corridor_performance(priced: DataFrame, revenue_col: str = "total_revenue")
     )
     # Corridors per month and months per corridor are both small, bounded sets.
     by_month = Window.partitionBy("month_start").orderBy(F.col("total_revenue").desc_nulls_first())
-    by_corridor = Window.partitionBy("corridor")
     return grouped.select(
         "*",
         F.rank().over(by_month).alias("revenue_rank"),
-        exact_ratio(F.sum("avg_fx_margin_pct").over(by_corridor),
-                    F.count("avg_fx_margin_pct").over(by_corridor), 8, 13, den_scale=0)
-        .alias("corridor_avg_margin_all_months"),
+        trends.all_period_mean("avg_fx_margin_pct", ["corridor"]).alias("corridor_avg_margin_all_months"),
     )
 
 
@@ -114,30 +111,28 @@ def client_performance(priced: DataFrame, clients: DataFrame, as_of: dt.date = P
     has to fit in one task; per-client windows hold one row per active month.
     """
     per_client = priced.groupBy("month_start", "client_id").agg(
-        F.count("transaction_id").alias("transaction_count"),
-        round_to(F.sum("send_amount"), 2, 28).alias("total_volume"),
-        round_to(F.sum(revenue_col), 2, 28).alias("total_revenue"),
-        exact_mean(F.col("fx_margin_pct"), 4, 9).alias("avg_fx_margin_pct"),
-        F.max("transaction_date").alias("last_transaction_date"),
+        A.transaction_count().alias("transaction_count"),
+        A.rounded_sum("send_amount").alias("total_volume"),
+        A.rounded_sum(revenue_col).alias("total_revenue"),
+        A.rounded_mean("fx_margin_pct").alias("avg_fx_margin_pct"),
+        A.last_activity().alias("last_transaction_date"),
     )
     # The ranking, totals and windows below read this aggregate several times;
     # a reliable checkpoint computes it once and cuts the payments lineage.
     ensure_checkpoint_dir(priced.sparkSession)
     per_client = per_client.checkpoint()
-    client_order = Window.partitionBy("client_id").orderBy(F.col("month_start").asc_nulls_last())
-    client_all = Window.partitionBy("client_id")
     with_client = per_client.select(
         "*",
-        F.lag("total_revenue").over(client_order).alias("prior_month_revenue"),
-        F.datediff(F.lit(as_of), F.max("last_transaction_date").over(client_all)).alias("days_since_last_txn"),
+        trends.prior_value("total_revenue", [F.col("month_start").asc_nulls_last()], ["client_id"])
+        .alias("prior_month_revenue"),
+        trends.recency_days("last_transaction_date", ["client_id"], as_of).alias("days_since_last_txn"),
     )
-    with_total = trends.with_group_total(with_client, ["month_start"], "total_revenue", "_month_total")
-    ranked = rank_within(with_total, ["month_start"], "total_revenue", "monthly_revenue_rank",
+    with_share = trends.share_of_total(with_client, ["month_start"], "total_revenue", "revenue_share_pct")
+    ranked = rank_within(with_share, ["month_start"], "total_revenue", "monthly_revenue_rank",
                          descending=True, nulls_first=True)
     growth = trends.growth_pct(F.col("total_revenue"), F.col("prior_month_revenue"))
     scored = ranked.select(
         "*",
-        exact_ratio(F.col("total_revenue") * dec(100), F.col("_month_total"), 2, 20).alias("revenue_share_pct"),
         labels.outlier_mask(growth, policy.growth_outlier_limit).alias("client_revenue_mom_pct"),
         labels.client_health(F.col("days_since_last_txn"), growth, policy.churn_days,
                              policy.risk_days, policy.decline_pct).alias("client_health"),

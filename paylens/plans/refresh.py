@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens import policy as P
 from paylens.plans import marts, silver, staging
-from paylens.schemas import FEE_SCHEDULE, REVENUE_TARGETS
+from paylens.schemas import REVENUE_TARGETS
 from paylens.session import shared_dir
 from paylens.sources import sinks
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions import labels, pricing
-from paylens.functions.decimals import exact_mean, round_to
+from paylens.functions import aggregates as A
 from paylens.operators.joins import lookup_join
 
 CLIENT_ATTRIBUTES = ["company_name", "country", "segment"]
@@ -20,6 +20,23 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def column_projection(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
+    """Select, rename and order columns: a list keeps names, a dict maps output name to source column."""
+    if isinstance(columns, dict):
+        return df.select(*[F.col(src).alias(out) for out, src in columns.items()])
+    return df.select(*columns)
+
+
+def join_fee_schedule(payments: DataFrame, fee_schedule: DataFrame) -> DataFrame:
+    """Add the markup band by corridor; a corridor listed twice repeats its payments."""
+    return lookup_join(payments, fee_schedule, "corridor", "left")
+
+
+def join_targets(monthly: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the month's revenue target after aggregation; a repeated month repeats the row."""
+    return lookup_join(monthly, targets, "month_start", "left")
+
+
 def priced_payments(clean_txn: DataFrame, fee_schedule: DataFrame, rates: dict | None = None) -> DataFrame:
     """Completed payments priced against the fee schedule (no client attributes).
 
@@ -29,7 +46,7 @@ def priced_payments(clean_txn: DataFrame, fee_schedule: DataFrame, rates: dict |
     """
     amount, fee = F.col("send_amount"), F.col("processing_fee_pct")
     target = F.col("target_markup_pct")
-    joined = lookup_join(clean_txn, fee_schedule, "corridor", "left")
+    joined = join_fee_schedule(clean_txn, fee_schedule)
     return joined.select(
         *clean_txn.columns, "target_markup_pct", "min_markup_pct", "max_markup_pct",
         pricing.fx_margin_pct(fee).alias("fx_margin_pct"),
@@ -63,15 +80,15 @@ def monthly_summary(priced: DataFrame, targets: DataFrame) -> DataFrame:
     with two target rows yields two rows.
     """
     monthly = priced.groupBy("month_start").agg(
-        F.count("transaction_id").alias("transaction_count"),
-        F.count_distinct("client_id").alias("active_clients"),
-        round_to(F.sum("send_amount"), 2, 28).alias("total_volume"),
-        round_to(F.sum("total_revenue_huf"), 2, 38).alias("total_revenue"),
-        exact_mean(F.col("fx_margin_pct"), 4, 9).alias("avg_fx_margin_pct"),
-        round_to(F.sum("fee_revenue"), 2, 28).alias("total_fee_revenue"),
-        round_to(F.sum("fx_revenue"), 2, 28).alias("total_fx_revenue"),
+        A.transaction_count().alias("transaction_count"),
+        A.distinct_clients().alias("active_clients"),
+        A.rounded_sum("send_amount").alias("total_volume"),
+        A.rounded_sum("total_revenue_huf", 2, 38).alias("total_revenue"),
+        A.rounded_mean("fx_margin_pct").alias("avg_fx_margin_pct"),
+        A.rounded_sum("fee_revenue").alias("total_fee_revenue"),
+        A.rounded_sum("fx_revenue").alias("total_fx_revenue"),
     )
-    joined = lookup_join(monthly, targets, "month_start", "left")
+    joined = join_targets(monthly, targets)
     revenue, target = F.col("total_revenue"), F.col("revenue_target_huf")
     return joined.select(
         "month_start", "transaction_count", "active_clients", "total_volume", "total_revenue",

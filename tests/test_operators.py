@@ -99,3 +99,19 @@ def test_title_case_runs(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(title_case(F.col("n"))).collect()]
     assert got == ["Smith-Jones Llc", "O'Neil, 3m Co", "Árvíz_Tűrő Kft.", None, "", "  Double  Space "]
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 10_000])
+def test_lower_median_equals_brute_force(spark, single_task_rows):
+    from paylens.operators.ranking import lower_median
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["x", "y", None]), rnd.choice([None] + [Decimal(rnd.randint(1, 60)) for _ in range(5)]))
+            for _ in range(700)]
+    df = spark.createDataFrame(rows, "g string, v decimal(10,0)")
+    got = {r.g: r.median for r in lower_median(df, ["g"], "v", slices=6, single_task_rows=single_task_rows).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(r[1] for r in rows if r[0] == g and r[1] is not None)
+        want[g] = vals[-(-len(vals) // 2) - 1]
+    assert got == want
