@@ -375,3 +375,7 @@ def payment_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     counts, _ = audits.payment_quality_audit(spark, src.payments, src.client_accounts, src.fee_schedule,
                                              run_folder(spark, "payment_quality_audit"))
     return counts
+
+
+def corridor_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.corridor_rate_drift(_priced(Sources(spark, source_dir)))

@@ -246,3 +246,22 @@ def target_ramp(priced: DataFrame, clients: DataFrame, step: Decimal = Decimal("
     plan = F.col("base") * (dec(1) + dec(step) * F.col("month_index").cast("decimal(10,0)"))
     return spine.select("segment", "month_start", F.col("month_index").cast("int"),
                         half_even_thousands(plan).alias("plan_huf"))
+
+
+def corridor_rate_drift(priced: DataFrame) -> DataFrame:
+    """Per corridor and month: mean applied FX rate and its change against the corridor's previous month.
+
+    A rate that moves while the fee schedule stays put points at pricing
+    outside the schedule. Months without payments are skipped, not filled.
+    """
+    g = (priced.where(F.col("corridor").isNotNull() & F.col("month_start").isNotNull())
+         .groupBy("corridor", "month_start")
+         .agg(F.count(F.lit(1)).alias("payments"),
+              exact_ratio(F.sum("fx_rate_applied"), F.count("fx_rate_applied"), 6, 12, den_scale=0)
+              .alias("mean_rate")))
+    w = Window.partitionBy("corridor").orderBy("month_start")
+    rows = g.withColumn("prior_mean_rate", F.lag("mean_rate").over(w))
+    change = exact_ratio((F.col("mean_rate") - F.col("prior_mean_rate")) * dec(100), F.col("prior_mean_rate"),
+                         2, 20, den_scale=6)
+    return rows.select("corridor", "month_start", "payments", "mean_rate", "prior_mean_rate",
+                       change.alias("rate_change_pct"))

@@ -137,3 +137,11 @@ SELECT segment, month_start, month_index,
                  WHEN abs(plan) % 1000 = 500 THEN sign(plan) * (floor(abs(plan) / 1000) + 1) * 1000
                  ELSE round(plan, -3) END AS DECIMAL(38,0)) AS plan_huf
 FROM p"""
+
+CORRIDOR_RATE_DRIFT_SQL = f"""
+WITH g AS (SELECT corridor, month_start, count(*) AS payments,
+                  {S.ratio('sum(fx_rate_applied)', 6, 'count(fx_rate_applied)', 0, 6, 12)} AS mean_rate
+           FROM {E} WHERE corridor IS NOT NULL AND month_start IS NOT NULL GROUP BY corridor, month_start),
+w AS (SELECT *, lag(mean_rate) OVER (PARTITION BY corridor ORDER BY month_start) AS prior_mean_rate FROM g)
+SELECT *, {S.ratio('(mean_rate - prior_mean_rate) * 100', 6, 'prior_mean_rate', 6, 2, 20)} AS rate_change_pct
+FROM w"""
