@@ -8,6 +8,7 @@ at it, so a failed run leaves the previous rows readable.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,9 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
     All three marts are written, concurrently, to new folders before any
     table is moved onto them. Returns one row per model with its row count.
     """
-    work_dir = work_dir or f"{shared_dir(spark)}/paylens/refresh"
+    # Every run writes below its own version folder, so the folders the live
+    # tables point at are never overwritten.
+    work_dir = f"{work_dir or shared_dir(spark) + '/paylens/refresh'}/run={uuid.uuid4().hex}"
     clean_txn = staging.clean_transactions(payments)
     clean_cli = staging.clean_clients(clients, as_of)
     clean_tgt = staging.clean_targets(targets)

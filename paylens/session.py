@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     Snapshots, published tables, stream checkpoints and lineage cuts are
     written below it, so every executor can reach them. The setting is read
-    from the session and never invented here: a job that needs it fails with
-    a clear message when it is unset.
+    from the session. On a cluster a job that needs it fails with a clear
+    message when it is unset; only a single-machine (``local``) session gets
+    a fresh folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # A single-machine session: every task runs here, so a fresh local folder is shared.
+        value = tempfile.mkdtemp(prefix="paylens-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 

@@ -51,3 +51,18 @@ def test_feed_merge_is_idempotent(spark, small):
     assert added > 0 and added_again == 0
     assert again.count() == rows.count() == src.payments.count() + added
     assert again.select("transaction_id").distinct().count() == again.count()
+
+
+def test_failed_refresh_keeps_previous_marts(spark, small):
+    from paylens.plans import refresh
+    from paylens.sources.tables import Sources
+
+    src = Sources(spark, small)
+    refresh.full_refresh(spark, src.payments, src.client_accounts, src.revenue_targets, src.fee_schedule)
+    before = {t: sorted(map(tuple, spark.table(t).collect()), key=str) for t in refresh.MART_TABLES.values()}
+    # A month text that cannot be parsed must fail the run (made-up bad row for the test).
+    bad = src.revenue_targets.union(spark.createDataFrame([("2024-13x", 1.0)], src.revenue_targets.schema))
+    with pytest.raises(Exception):
+        refresh.full_refresh(spark, src.payments, src.client_accounts, bad, src.fee_schedule)
+    after = {t: sorted(map(tuple, spark.table(t).collect()), key=str) for t in refresh.MART_TABLES.values()}
+    assert after == before and all(before.values())

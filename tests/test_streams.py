@@ -59,3 +59,66 @@ def test_ingest_survives_restart(spark, odd):
     assert 0 < first_part < len(resumed)
     assert sorted(resumed, key=str) == sorted(one_shot, key=str)
     assert len({r[0] for r in resumed}) == len(resumed)
+
+
+def _split_landing(spark, feed, work):
+    """Deliveries in two waves of day files: (landing folder, callable that lands the second wave)."""
+    days = sorted(r[0] for r in feed.select(F.col("received_at").cast("date")).distinct().collect())
+    landing = os.path.join(work, "landing")
+    half = len(days) // 2
+    for i in range(0, half, 7):
+        _land(feed, landing, days[i:min(i + 7, half)])
+
+    def second_wave():
+        for i in range(half, len(days), 7):
+            _land(feed, landing, days[i:i + 7])
+
+    return landing, second_wave
+
+
+def _restarted(spark, feed, run):
+    """Run a stream on the first wave, land the rest, run again on the same checkpoint."""
+    work = tempfile.mkdtemp(prefix="paylens-restart-")
+    landing, second_wave = _split_landing(spark, feed, work)
+
+    def stream():
+        return streams.feed_stream(spark, landing, "*.parquet", files_per_trigger=2)
+
+    run(stream(), work)
+    second_wave()
+    return run(stream(), work)
+
+
+def test_latest_status_survives_restart(spark, odd):
+    feed = Sources(spark, odd).payment_feed
+
+    def run(stream, work):
+        log = streams.latest_status_stream(spark, stream, os.path.join(work, "changes"),
+                                           os.path.join(work, "ckpt"))
+        return streams.latest_status_table(log)
+
+    resumed = rows_of(_restarted(spark, feed, run))
+    assert sorted(resumed, key=str) == sorted(rows_of(jobs.feed_latest_status(spark, odd)), key=str)
+
+
+def test_hourly_totals_survive_restart(spark, odd):
+    feed = Sources(spark, odd).payment_feed
+
+    def run(stream, work):
+        deltas = streams.hourly_corridor_stream(spark, stream, work, os.path.join(work, "ckpt"))
+        return streams.hourly_corridor_totals(deltas)
+
+    resumed = rows_of(_restarted(spark, feed, run))
+    assert sorted(resumed, key=str) == sorted(rows_of(jobs.stream_hourly_corridor_volume(spark, odd)), key=str)
+
+
+def test_alerts_fire_once_across_restart(spark, odd):
+    feed = Sources(spark, odd).payment_feed
+
+    def run(stream, work):
+        return streams.large_payment_alerts(spark, stream, os.path.join(work, "alerts"),
+                                            os.path.join(work, "ckpt"))
+
+    resumed = rows_of(_restarted(spark, feed, run))
+    assert len({r[0] for r in resumed}) == len(resumed)
+    assert sorted(resumed, key=str) == sorted(rows_of(jobs.stream_large_payment_alerts(spark, odd)), key=str)
