@@ -11,7 +11,7 @@ from paylens import policy as P
 from paylens.functions import dates, pricing
 from paylens.functions.decimals import dec, exact_ratio
 from paylens.functions.text import name_key
-from paylens.operators.joins import join_on_keys, lookup_join
+from paylens.operators.joins import join_on_keys, lookup_join, skew_split_join
 from paylens.operators.ranking import lower_median
 from paylens.operators.sequences import seconds_between, with_predecessor
 from paylens.plans.staging import completed_filter
@@ -50,7 +50,8 @@ def pre_onboarding_payments(payments: DataFrame, clients: DataFrame) -> DataFram
     day = F.col("transaction_date").cast("date")
     onboard = clients.where(F.col("onboarded_date").isNotNull()).select("client_id", "onboarded_date")
     rows = completed_filter(payments).select("transaction_id", "client_id", day.alias("transaction_date"))
-    return rows.join(onboard, "client_id").where(F.col("transaction_date") < F.col("onboarded_date")).select(
+    joined = skew_split_join(rows, onboard, "client_id", "inner")
+    return joined.where(F.col("transaction_date") < F.col("onboarded_date")).select(
         "transaction_id", "client_id", "transaction_date", "onboarded_date",
         F.datediff("onboarded_date", "transaction_date").alias("days_before"))
 
@@ -188,7 +189,7 @@ def payment_rule_flags(payments: DataFrame, clients: DataFrame, fee_schedule: Da
     corridor = pricing.corridor_key(F.col("send_currency"), F.col("receive_currency"))
     rows = lookup_join(payments.withColumn("_corridor", corridor),
                        corridors.withColumnRenamed("corridor", "_corridor"), "_corridor", "left")
-    rows = rows.join(known, "client_id", "left")
+    rows = skew_split_join(rows, known, "client_id", "left")
     checks = {
         "no_client": F.col("client_id").isNull(),
         "unknown_client": F.col("client_id").isNotNull() & F.col("_known").isNull(),

@@ -80,7 +80,7 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
     priced_path = f"{work_dir}/priced_payments"
     priced_rows = sinks.write_counted(silver.priced_payments(clean_txn, clean_fee), priced_path)
     priced = spark.read.parquet(priced_path)
-    enriched = silver.enriched_transactions(priced, clean_cli)
+    enriched = silver.enriched_transactions(priced, clean_cli, split_heavy=False)
     summary = silver.monthly_summary(priced, clean_tgt)
     for name, df in [("clean_transactions", clean_txn), ("clean_clients", clean_cli),
                      ("clean_targets", clean_tgt), ("clean_fee_schedule", clean_fee),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions import labels, pricing
 from paylens.functions import aggregates as A
-from paylens.operators.joins import lookup_join
+from paylens.operators.joins import lookup_join, skew_split_join
 
 CLIENT_ATTRIBUTES = ["company_name", "country", "segment"]
 
@@ -58,19 +58,28 @@ def priced_payments(clean_txn: DataFrame, fee_schedule: DataFrame, rates: dict |
     )
 
 
-def join_clients(payments: DataFrame, clients: DataFrame) -> DataFrame:
+def join_clients(payments: DataFrame, clients: DataFrame, split_heavy: bool = False) -> DataFrame:
     """Add company name, country and segment; payments of unknown clients are kept.
 
-    Client ids are unique, so the join never multiplies payments. The
-    optimizer picks the method; a hot client is split by adaptive skew-join
-    handling rather than landing in one task.
+    Client ids are unique, so the join never multiplies payments. For
+    per-payment facts pass ``split_heavy``: clients holding a large share
+    of the payments are joined by broadcast apart from the rest
+    (``skew_split_join``). Aggregated facts (one row per client and period)
+    need no split.
     """
-    return payments.join(clients.select("client_id", *CLIENT_ATTRIBUTES), "client_id", "left")
+    register = clients.select("client_id", *CLIENT_ATTRIBUTES)
+    if split_heavy:
+        return skew_split_join(payments, register, "client_id", "left")
+    return payments.join(register, "client_id", "left")
 
 
-def enriched_transactions(priced: DataFrame, clients: DataFrame) -> DataFrame:
-    """The priced payment fact with client attributes, in its published column order."""
-    return join_clients(priced, clients).select(*ENRICHED_COLUMNS)
+def enriched_transactions(priced: DataFrame, clients: DataFrame, split_heavy: bool = True) -> DataFrame:
+    """The priced payment fact with client attributes, in its published column order.
+
+    ``split_heavy`` finds heavy clients first (an eager pass); a lazily
+    published view passes False and leaves skew to adaptive execution.
+    """
+    return join_clients(priced, clients, split_heavy=split_heavy).select(*ENRICHED_COLUMNS)
 
 
 def monthly_summary(priced: DataFrame, targets: DataFrame) -> DataFrame:

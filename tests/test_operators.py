@@ -115,3 +115,20 @@ def test_lower_median_equals_brute_force(spark, single_task_rows):
         vals = sorted(r[1] for r in rows if r[0] == g and r[1] is not None)
         want[g] = vals[-(-len(vals) // 2) - 1]
     assert got == want
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from paylens.operators.joins import heavy_keys, skew_split_join
+
+    rnd = random.Random(2)
+    # One made-up key holds most rows; NULL keys and keys missing from the dimension are included.
+    fact = [(i, rnd.choice(["hot"] * 6 + ["k1", "k2", "k3", None, "gone"])) for i in range(500)]
+    dim = [("hot", "H"), ("k1", "A"), ("k2", "B"), ("k3", "C"), ("unused", "Z")]
+    f = spark.createDataFrame(fact, "id int, key string")
+    d = spark.createDataFrame(dim, "key string, attr string")
+    assert heavy_keys(f, "key", 0.3) == ["hot"]
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, skew_split_join(f, d, "key", how, min_share=0.3).select("id", "key", "attr")
+                         .collect()), key=str)
+        want = sorted(map(tuple, f.join(d, "key", how).select("id", "key", "attr").collect()), key=str)
+        assert got == want
