@@ -48,8 +48,10 @@ def with_group_total(df: DataFrame, by: list[str], col: str, name: str) -> DataF
     Unlike a window partitioned by ``by``, the total is computed with a
     map-side partial aggregate, and no group has to fit in one task.
     """
+    if not by:
+        raise ValueError("with_group_total needs at least one grouping column")
     totals = df.groupBy(*by).agg(F.sum(col).alias(name))
-    return join_on_keys(df, totals, by, "left") if by else df.crossJoin(totals)
+    return join_on_keys(df, totals, by, "left")
 
 
 def recency_days(date: str, by: list[str], as_of) -> Column:
