@@ -26,44 +26,54 @@ def _clients(src: Sources) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed payments, typed, with date parts, corridor and fee revenue."""
     return staging.clean_transactions(Sources(spark, source_dir).payments)
 
 
 def clean_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client register with title-cased names and tenure to the reporting date."""
     return _clients(Sources(spark, source_dir))
 
 
 def clean_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue targets with parsed months and exact amounts; a bad month text fails the job."""
     return staging.clean_targets(Sources(spark, source_dir).revenue_targets)
 
 
 def clean_fee_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corridor price list with markups as exact decimals."""
     return staging.clean_fee_schedule(Sources(spark, source_dir).fee_schedule)
 
 
 def fee_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each corridor's markup band recomputed as its target plus and minus the tolerance."""
     return staging.fee_band(Sources(spark, source_dir).fee_schedule)
 
 
 def enriched_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priced completed payments with client attributes (heavy clients joined apart)."""
     src = Sources(spark, source_dir)
     return silver.enriched_transactions(_priced(src), _clients(src))
 
 
 def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per active month: counts, volume, HUF revenue, mean fee margin, target achievement."""
     src = Sources(spark, source_dir)
     return silver.monthly_summary(_priced(src), staging.clean_targets(src.revenue_targets))
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly summary with prior-row growth, three-row mean and year-to-date revenue."""
     return marts.executive_summary(monthly_summary(spark, source_dir))
 
 
 def corridor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and corridor: volume, revenue, margins, health label, rank, all-month margin."""
     return marts.corridor_performance(_priced(Sources(spark, source_dir)))
 
 
 def client_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and client: revenue, rank, share, growth, recency and health label."""
     src = Sources(spark, source_dir)
     return marts.client_performance(_priced(src), _clients(src), P.REPORT_AS_OF)
 
@@ -71,109 +81,134 @@ def client_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 # Dashboard datasets --------------------------------------------------------
 
 def revenue_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly HUF revenue beside its target, the gap and the achievement."""
     return dashboards.revenue_vs_target(executive_summary(spark, source_dir))
 
 
 def growth_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month revenue and volume growth."""
     return dashboards.growth_series(executive_summary(spark, source_dir))
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with its three-month mean and year-to-date total."""
     return dashboards.revenue_trend(executive_summary(spark, source_dir))
 
 
 def monthly_status_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, in month order: counts, achievement and status label."""
     return dashboards.monthly_status_table(executive_summary(spark, source_dir))
 
 
 def fx_revenue_by_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-time markup revenue per corridor, in the send currency."""
     return dashboards.fx_revenue_by_corridor(corridor_performance(spark, source_dir))
 
 
 def volume_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per corridor: volume, revenue and revenue as a percent of volume."""
     return dashboards.volume_vs_margin(corridor_performance(spark, source_dir))
 
 
 def margin_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month by corridor matrix of the mean fee margin."""
     return dashboards.margin_heatmap(corridor_performance(spark, source_dir))
 
 
 def client_health_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients per health label, from each client's latest month."""
     return dashboards.client_health_kpis(client_performance(spark, source_dir))
 
 
 def health_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each client's latest recency, growth and health label."""
     return dashboards.health_signals(client_performance(spark, source_dir))
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart revenue and distinct clients per client segment."""
     return dashboards.revenue_by_segment(client_performance(spark, source_dir))
 
 
 def top_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten clients with the highest all-time revenue."""
     return dashboards.top_clients(client_performance(spark, source_dir))
 
 
 def corridor_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per corridor, month-over-month growth of volume and revenue."""
     return analytics.corridor_monthly_growth(corridor_performance(spark, source_dir))
 
 
 # Revenue analytics ---------------------------------------------------------
 
 def segment_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly HUF revenue, payments, active clients and share per segment."""
     src = Sources(spark, source_dir)
     return analytics.segment_monthly_revenue(_priced(src), _clients(src))
 
 
 def country_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client countries ranked by HUF revenue within each month."""
     src = Sources(spark, source_dir)
     return analytics.country_revenue_rank(_priced(src), _clients(src))
 
 
 def client_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client: payments, HUF revenue, active months, first and last payment."""
     src = Sources(spark, source_dir)
     return analytics.client_lifetime_value(_priced(src), _clients(src))
 
 
 def new_vs_returning_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: first-time versus returning clients and their HUF revenue."""
     return analytics.new_vs_returning_clients(_priced(Sources(spark, source_dir)))
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the clients first paying in a month, how many pay again k months later."""
     return analytics.cohort_retention(staging.completed_filter(Sources(spark, source_dir).payments))
 
 
 def yoy_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly HUF revenue against the same calendar month a year earlier."""
     return analytics.yoy_monthly_revenue(_priced(Sources(spark, source_dir)))
 
 
 def client_top_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each client's main corridor by all-time HUF revenue."""
     return analytics.client_top_corridor(_priced(Sources(spark, source_dir)))
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HUF revenue by year, segment and corridor with subtotals at every level."""
     src = Sources(spark, source_dir)
     return analytics.revenue_rollup(_priced(src), _clients(src))
 
 
 def daily_revenue_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily HUF revenue with a trailing seven-calendar-day total."""
     return analytics.daily_revenue_rolling(_priced(Sources(spark, source_dir)))
 
 
 def margin_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and corridor: payments above target, within range and below the band."""
     return analytics.margin_status_mix(_priced(Sources(spark, source_dir)))
 
 
 def amount_size_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, HUF volume and HUF revenue per segment and HUF size band."""
     src = Sources(spark, source_dir)
     return analytics.amount_size_bands(_priced(src), _clients(src))
 
 
 def fee_band_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and corridor: share of payments whose fee lies inside the band."""
     return analytics.fee_band_compliance(_priced(Sources(spark, source_dir)))
 
 
 def target_ramp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A linear monthly HUF plan per segment from its first month's revenue."""
     src = Sources(spark, source_dir)
     return analytics.target_ramp(_priced(src), _clients(src))
 
@@ -181,55 +216,68 @@ def target_ramp(spark: SparkSession, source_dir: str) -> DataFrame:
 # Audits, distributions and samples ----------------------------------------
 
 def payment_status_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and corridor: attempts by outcome, failure and refund rates."""
     return audits.payment_status_rates(Sources(spark, source_dir).payments)
 
 
 def receive_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed payments whose received amount disagrees with amount x rate."""
     return audits.receive_amount_reconciliation(Sources(spark, source_dir).payments)
 
 
 def pre_onboarding_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed payments dated before the client's onboarding."""
     src = Sources(spark, source_dir)
     return audits.pre_onboarding_payments(src.payments, src.client_accounts)
 
 
 def duplicate_registration_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients registered more than once under a normalised name."""
     return audits.duplicate_registration_candidates(Sources(spark, source_dir).client_accounts)
 
 
 def duplicate_payment_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed payments repeating client, currency and amount within ten minutes."""
     return audits.duplicate_payment_suspects(Sources(spark, source_dir).payments)
 
 
 def client_payment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client: the longest silence between payment days, an early churn signal."""
     return audits.client_payment_gaps(Sources(spark, source_dir).payments)
 
 
 def heavy_hitter_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty clients with most completed payments and their share."""
     return audits.heavy_hitter_clients(Sources(spark, source_dir).payments)
 
 
 def fx_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed payments whose rate strays over 5% from the day's median rate."""
     return audits.fx_rate_anomalies(Sources(spark, source_dir).payments)
 
 
 def approx_monthly_distinct_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct paying clients per month and corridor."""
     return audits.approx_monthly_distinct_clients(Sources(spark, source_dir).payments)
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of completed amounts per currency."""
     return audits.approx_amount_quantiles(Sources(spark, source_dir).payments)
 
 
 def stratified_payment_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible 1% sample of completed payments, by transaction-id hash."""
     return audits.stratified_payment_sample(Sources(spark, source_dir).payments)
 
 
 def month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every month of each client's relationship up to the reporting month."""
     return audits.month_spine(Sources(spark, source_dir).client_accounts)
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three stored payments with the smallest ids, a quick look at a load."""
     return audits.preview_rows(Sources(spark, source_dir).payments)
 
 
@@ -247,36 +295,43 @@ def completed_payment_extract(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def client_snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole client register to a fresh bronze snapshot; returns the written rows."""
     snapshot, _ = loads.client_snapshot_extract(spark, Sources(spark, source_dir).client_accounts,
                                                 _bronze(spark, "clients"))
     return snapshot
 
 
 def workbook_target_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue_Targets rows of every workbook to a bronze table; returns the written rows."""
     snapshot, _ = loads.workbook_target_ingest(spark, Sources(spark, source_dir).plan_workbooks,
                                                _bronze(spark, "revenue_targets"))
     return snapshot
 
 
 def workbook_fee_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """FX_Fee_Schedule rows of every workbook to a bronze table; returns the written rows."""
     snapshot, _ = loads.workbook_fee_ingest(spark, Sources(spark, source_dir).plan_workbooks,
                                             _bronze(spark, "fx_fee_schedule"))
     return snapshot
 
 
 def target_plan_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One monthly plan total over business units, newest workbook per unit."""
     return loads.target_plan_consolidation(Sources(spark, source_dir).plan_workbooks)
 
 
 def padded_batch_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feed delivery with a fixed-width text key and its line count."""
     return feed.padded_batch_key(Sources(spark, source_dir).payment_feed)
 
 
 def feed_late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day, feed lines by how late they arrived."""
     return feed.feed_late_arrival_profile(Sources(spark, source_dir).payment_feed)
 
 
 def feed_batch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery: new, re-sent, repeated-id and duplicate lines."""
     src = Sources(spark, source_dir)
     return feed.feed_batch_audit(src.payment_feed, src.payments)
 
@@ -290,16 +345,19 @@ def payment_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fee_schedule_replace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop and recreate the staged fee schedule from bronze; returns the table."""
     table, _ = refresh.fee_schedule_replace(spark, Sources(spark, source_dir).fee_schedule)
     return table
 
 
 def revenue_target_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Atomically replace the staged targets' rows, keeping table and views."""
     table, _ = refresh.revenue_target_reload(spark, Sources(spark, source_dir).revenue_targets)
     return table
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every model, publish views and the three marts; returns rows per model."""
     src = Sources(spark, source_dir)
     return refresh.full_refresh(spark, src.payments, src.client_accounts, src.revenue_targets,
                                 src.fee_schedule, P.REPORT_AS_OF, run_folder(spark, "refresh"))
@@ -325,6 +383,7 @@ def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest line and delivery count of every payment in the feed (streamed upsert)."""
     work = run_folder(spark, "feed_latest_status")
     log = streams.latest_status_stream(spark, _feed_stream(spark, source_dir), f"{work}/changes",
                                        f"{work}/checkpoint")
@@ -332,12 +391,14 @@ def feed_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_corridor_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming totals of new completed payments per event hour and corridor."""
     work = run_folder(spark, "stream_hourly_corridor_volume")
     deltas = streams.hourly_corridor_stream(spark, _feed_stream(spark, source_dir), work, f"{work}/checkpoint")
     return streams.hourly_corridor_totals(deltas)
 
 
 def stream_client_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each client's feed payments grouped into sessions split by 30 idle minutes."""
     work = run_folder(spark, "stream_client_sessions")
     log = streams.first_lines_stream(spark, _feed_stream(spark, source_dir), f"{work}/first_lines",
                                      f"{work}/checkpoint")
@@ -345,6 +406,7 @@ def stream_client_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_large_payment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per new payment reaching 100 million HUF, across restarts."""
     work = run_folder(spark, "stream_large_payment_alerts")
     return streams.large_payment_alerts(spark, _feed_stream(spark, source_dir), f"{work}/alerts",
                                         f"{work}/checkpoint")
@@ -353,24 +415,29 @@ def stream_large_payment_alerts(spark: SparkSession, source_dir: str) -> DataFra
 # Learned models ------------------------------------------------------------------
 
 def client_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients clustered on recency, frequency and HUF revenue (k-means, k=4)."""
     return learning.client_value_segments(_priced(Sources(spark, source_dir)))
 
 
 def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A logistic failure model trained on a hashed share; every attempt scored."""
     src = Sources(spark, source_dir)
     return learning.payment_failure_model(src.payments, _clients(src))
 
 
 def client_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A churn model from monthly activity; current clients scored for 60-day lapse."""
     return learning.client_churn_model(_priced(Sources(spark, source_dir)))
 
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next three months of HUF revenue per segment from a least-squares trend."""
     src = Sources(spark, source_dir)
     return learning.monthly_revenue_forecast(learning.segment_monthly_history(_priced(src), _clients(src)))
 
 
 def payment_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per rule; failing rows quarantined, the rest written as validated."""
     src = Sources(spark, source_dir)
     counts, _ = audits.payment_quality_audit(spark, src.payments, src.client_accounts, src.fee_schedule,
                                              run_folder(spark, "payment_quality_audit"))
@@ -378,4 +445,5 @@ def payment_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def corridor_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per corridor and month: mean applied rate and its change against the month before."""
     return analytics.corridor_rate_drift(_priced(Sources(spark, source_dir)))
