@@ -198,7 +198,7 @@ def payment_rule_flags(payments: DataFrame, clients: DataFrame, fee_schedule: Da
         "bad_amount": F.col("send_amount").isNull() | (F.col("send_amount") <= 0),
         "no_fee": F.col("processing_fee_pct").isNull(),
         "bad_status": F.col("status").isNull() | ~F.col("status").isin(*KNOWN_STATUSES),
-        "after_as_of": F.col("transaction_date") >= F.lit(dt.datetime.combine(first_day_after, dt.time()))
+        "after_as_of": F.col("transaction_date") >= F.lit(f"{first_day_after.isoformat()} 00:00:00")
         .cast("timestamp_ntz"),
         "before_onboarding": F.col("transaction_date").cast("date") < F.col("onboarded_date"),
     }
