@@ -22,6 +22,28 @@ def month_floor(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, from its wall-clock parts.
+
+    Built from the date, hour, minute and fractional second, so no session
+    time zone (and no daylight-saving gap) is involved.
+    """
+    days = F.datediff(ts.cast("date"), F.lit(dt.date(1970, 1, 1))).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (days * 86_400_000_000 + F.hour(ts).cast("long") * 3_600_000_000
+            + F.minute(ts).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from ``earlier`` to ``later``, truncated toward zero."""
+    return ((epoch_micros(later) - epoch_micros(earlier)) / 1_000_000).cast("long")
+
+
+def hour_floor(ts: Column) -> Column:
+    """A zone-free timestamp truncated to its hour."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def format_month(date: Column) -> Column:
     """``yyyy-MM`` label."""
     return F.date_format(date, "yyyy-MM")

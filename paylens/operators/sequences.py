@@ -14,25 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.functions.dates import epoch_micros
 from paylens.operators.joins import join_on_keys
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 of a zone-free timestamp (no session time zone involved)."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
-
-
-def seconds_between(earlier: Column, later: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later``, truncated."""
-    return F.timestamp_diff("SECOND", earlier, later)
-
-
 def with_predecessor(df: DataFrame, keys: list[str], ts: str, tiebreak: str, horizon_seconds: int,
                      carry: list[str]) -> DataFrame:
     """Add ``_prev_<c>`` for c in ``carry`` + [ts, tiebreak]: the previous row of the same key
     in (ts, tiebreak) order, filled only when it lies at most ``horizon_seconds`` earlier.
     """
     cols = [ts, tiebreak, *[c for c in carry if c not in (ts, tiebreak)]]
-    b = F.floor(epoch_seconds(F.col(ts)) / horizon_seconds).cast("bigint")
+    b = F.floor(epoch_micros(F.col(ts)) / (horizon_seconds * 1_000_000)).cast("bigint")
     rows = df.withColumn("_bucket", b)
     order = [F.col(ts).asc(), F.col(tiebreak).asc()]
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
@@ -44,10 +35,12 @@ def with_predecessor(df: DataFrame, keys: list[str], ts: str, tiebreak: str, hor
                     *[F.col("_last")[c].alias(f"_pb_{c}") for c in cols]))
     rows = join_on_keys(rows, last, [*keys, "_bucket"], "left")
     first_in_bucket = F.col(f"_in_{ts}").isNull() & F.col(f"_in_{tiebreak}").isNull()
-    gap = seconds_between(F.when(first_in_bucket, F.col(f"_pb_{ts}")).otherwise(F.col(f"_in_{ts}")), F.col(ts))
+    prev_ts = F.when(first_in_bucket, F.col(f"_pb_{ts}")).otherwise(F.col(f"_in_{ts}"))
+    # Exact microseconds: 600.5 s is more than a 600 s horizon.
+    gap_micros = epoch_micros(F.col(ts)) - epoch_micros(prev_ts)
     for c in cols:
         prev = F.when(first_in_bucket, F.col(f"_pb_{c}")).otherwise(F.col(f"_in_{c}"))
-        rows = rows.withColumn(f"_prev_{c}", F.when(gap <= horizon_seconds, prev))
+        rows = rows.withColumn(f"_prev_{c}", F.when(gap_micros <= horizon_seconds * 1_000_000, prev))
     return rows.drop("_bucket", *[f"_in_{c}" for c in cols], *[f"_pb_{c}" for c in cols])
 
 
@@ -61,7 +54,7 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_secon
     """
     rows = with_predecessor(df, keys, ts, tiebreak, gap_seconds, [])
     rows = rows.withColumn("_start", F.when(F.col(f"_prev_{ts}").isNull(), F.col(ts)))
-    rows = rows.withColumn("_bucket", F.floor(epoch_seconds(F.col(ts)) / gap_seconds).cast("bigint"))
+    rows = rows.withColumn("_bucket", F.floor(epoch_micros(F.col(ts)) / (gap_seconds * 1_000_000)).cast("bigint"))
     in_bucket = (Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts), F.col(tiebreak))
                  .rowsBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("_run", F.max("_start").over(in_bucket))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from paylens import policy as P
 from paylens.functions import dates, pricing
+from paylens.functions.dates import seconds_between
 from paylens.functions.decimals import dec, exact_ratio
 from paylens.functions.text import name_key
 from paylens.operators.joins import join_on_keys, lookup_join, skew_split_join
 from paylens.operators.ranking import lower_median
-from paylens.operators.sequences import seconds_between, with_predecessor
+from paylens.operators.sequences import with_predecessor
 from paylens.plans.staging import completed_filter
 
 

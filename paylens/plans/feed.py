@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.dates import seconds_between
 from paylens.functions.pricing import padded_key
-from paylens.operators.sequences import seconds_between
 
 
 def padded_batch_key(feed: DataFrame, prefix: str = "BAT", width: int = 10) -> DataFrame:

@@ -46,6 +46,9 @@ def test_predecessor_within_horizon_matches_brute_force(spark):
     rows = [(f"T{i:04d}", rnd.choice(["c1", "c2"]), base + dt.timedelta(seconds=rnd.randint(0, 20_000)))
             for i in range(400)]
     rows.append(("T9998", "c1", rows[0][2]))  # an exact tie in time
+    rows.append(("T9997", "c2", base + dt.timedelta(seconds=30_000)))
+    rows.append(("T9996", "c2", base + dt.timedelta(seconds=30_600, microseconds=500_000)))  # just over the horizon
+    rows.append(("T9995", "c2", base + dt.timedelta(seconds=31_200, microseconds=500_000)))  # exactly on it
     df = spark.createDataFrame(rows, "id string, c string, ts timestamp_ntz")
     got = {r.id: r._prev_id for r in with_predecessor(df, ["c"], "ts", "id", 600, []).collect()}
     want = {}
@@ -132,3 +135,36 @@ def test_skew_split_join_equals_plain_join(spark):
                          .collect()), key=str)
         want = sorted(map(tuple, f.join(d, "key", how).select("id", "key", "attr").collect()), key=str)
         assert got == want
+
+
+def test_hour_floor_ignores_the_session_time_zone(spark):
+    from paylens.functions.dates import hour_floor
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 2, 45, 10),), (dt.datetime(1969, 12, 31, 23, 30),),
+                                (None,)], "ts timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "Europe/Budapest"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(hour_floor(F.col("ts"))).collect()]
+            assert got == [dt.datetime(2024, 3, 31, 2), dt.datetime(1969, 12, 31, 23), None], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_second_gaps_ignore_the_session_time_zone(spark):
+    from paylens.functions.dates import seconds_between
+
+    # Spans across the spring-forward gap and the autumn fall-back in Budapest.
+    pairs = [(dt.datetime(2024, 3, 31, 1, 59, 59, 500000), dt.datetime(2024, 3, 31, 3, 0, 0)),
+             (dt.datetime(2024, 10, 27, 2, 30), dt.datetime(2024, 10, 27, 2, 40, 0, 999999)),
+             (dt.datetime(2024, 1, 1, 0, 0, 1), dt.datetime(2024, 1, 1, 0, 0, 0, 500000))]
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Budapest"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(seconds_between(F.col("a"), F.col("b"))).collect()]
+            assert got == [3600, 600, 0], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
