@@ -447,3 +447,8 @@ def payment_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def corridor_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per corridor and month: mean applied rate and its change against the month before."""
     return analytics.corridor_rate_drift(_priced(Sources(spark, source_dir)))
+
+
+def client_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: the share of HUF revenue held by the top 1%, 5% and 10% of paying clients."""
+    return analytics.client_concentration(_priced(Sources(spark, source_dir)))

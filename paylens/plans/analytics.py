@@ -19,6 +19,7 @@ from paylens.functions import pricing
 from paylens.functions.dates import months_between_starts
 from paylens.functions.decimals import dec, exact_ratio, half_even_thousands, round_to
 from paylens.operators.joins import join_on_keys
+from paylens.operators.ranking import rank_within
 from paylens.plans.silver import join_clients
 
 HUF = "total_revenue_huf"
@@ -265,3 +266,29 @@ def corridor_rate_drift(priced: DataFrame) -> DataFrame:
                          2, 20, den_scale=6)
     return rows.select("corridor", "month_start", "payments", "mean_rate", "prior_mean_rate",
                        change.alias("rate_change_pct"))
+
+
+CONCENTRATION_LEVELS = {"top1_share_pct": 0.01, "top5_share_pct": 0.05, "top10_share_pct": 0.10}
+
+
+def client_concentration(priced: DataFrame, levels: dict[str, float] | None = None) -> DataFrame:
+    """Per month: how much HUF revenue the largest clients hold.
+
+    Clients with a known id and non-NULL monthly revenue are ranked by it
+    (ties share a rank); for each level p the clients ranked within
+    ceil(p x clients) count as the top p, and their revenue is given as a
+    percent of the month's total. Dependence on a few clients shows up as
+    a high top-1% share.
+    """
+    levels = CONCENTRATION_LEVELS if levels is None else levels
+    facts = (client_month_facts(priced.where(F.col("client_id").isNotNull() & F.col("month_start").isNotNull()))
+             .where(F.col("revenue_huf").isNotNull()))
+    ranked = rank_within(facts, ["month_start"], "revenue_huf", "_rank", descending=True, nulls_first=False)
+    sized = join_on_keys(ranked, facts.groupBy("month_start").agg(F.count(F.lit(1)).alias("_clients")),
+                         ["month_start"], "inner")
+    total = F.sum("revenue_huf")
+    return sized.groupBy("month_start").agg(
+        F.first("_clients").alias("clients"),
+        total.cast("decimal(38,2)").alias("revenue_huf"),
+        *[exact_ratio(F.sum(F.when(F.col("_rank") <= F.ceil(F.col("_clients") * F.lit(p)), F.col("revenue_huf")))
+                      * dec(100), total, 2, 20).alias(name) for name, p in levels.items()])

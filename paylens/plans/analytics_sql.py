@@ -145,3 +145,15 @@ WITH g AS (SELECT corridor, month_start, count(*) AS payments,
 w AS (SELECT *, lag(mean_rate) OVER (PARTITION BY corridor ORDER BY month_start) AS prior_mean_rate FROM g)
 SELECT *, {S.ratio('(mean_rate - prior_mean_rate) * 100', 6, 'prior_mean_rate', 6, 2, 20)} AS rate_change_pct
 FROM w"""
+
+CLIENT_CONCENTRATION_SQL = f"""
+WITH f AS (SELECT month_start, client_id, sum(total_revenue_huf) AS r FROM {E}
+           WHERE client_id IS NOT NULL AND month_start IS NOT NULL GROUP BY month_start, client_id
+           HAVING sum(total_revenue_huf) IS NOT NULL),
+k AS (SELECT *, rank() OVER (PARTITION BY month_start ORDER BY r DESC) AS rk,
+             count(*) OVER (PARTITION BY month_start) AS n FROM f)
+SELECT month_start, max(n) AS clients, CAST(sum(r) AS DECIMAL(38,2)) AS revenue_huf,
+       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.01) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS top1_share_pct,
+       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.05) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS top5_share_pct,
+       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.10) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS top10_share_pct
+FROM k GROUP BY month_start"""

@@ -33,6 +33,7 @@ CASES = [
     ("fee_band_compliance", analytics_sql.FEE_BAND_COMPLIANCE_SQL),
     ("target_ramp", analytics_sql.TARGET_RAMP_SQL),
     ("corridor_rate_drift", analytics_sql.CORRIDOR_RATE_DRIFT_SQL),
+    ("client_concentration", analytics_sql.CLIENT_CONCENTRATION_SQL),
     ("payment_status_rates", audits_sql.PAYMENT_STATUS_RATES_SQL),
     ("receive_amount_reconciliation", audits_sql.RECEIVE_AMOUNT_RECONCILIATION_SQL),
     ("pre_onboarding_payments", audits_sql.PRE_ONBOARDING_PAYMENTS_SQL),
