@@ -66,3 +66,20 @@ def test_failed_refresh_keeps_previous_marts(spark, small):
         refresh.full_refresh(spark, src.payments, src.client_accounts, bad, src.fee_schedule)
     after = {t: sorted(map(tuple, spark.table(t).collect()), key=str) for t in refresh.MART_TABLES.values()}
     assert after == before and all(before.values())
+
+
+def test_failed_reload_leaves_previous_rows(spark, small, odd):
+    from pyspark.sql import functions as F
+
+    from paylens.plans import refresh
+    from paylens.sources.tables import Sources
+
+    loaded = jobs.revenue_target_reload(spark, small)
+    spark.sql("CREATE OR REPLACE TEMP VIEW staged_targets_check AS SELECT * FROM paylens_staging.revenue_targets")
+    before = sorted(rows_of(loaded), key=str)
+    # Made-up failure for the test: the write breaks while rows are being produced.
+    broken = Sources(spark, odd).revenue_targets.withColumn(
+        "month", F.when(F.col("month").isNotNull(), F.raise_error(F.lit("disk gone"))).otherwise(F.col("month")))
+    with pytest.raises(Exception):
+        refresh.revenue_target_reload(spark, broken)
+    assert sorted(rows_of(spark.table("staged_targets_check")), key=str) == before
