@@ -4,22 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from paylens.functions.dates import parse_month
 from paylens.operators.loads import PaymentStore
 from paylens.sources import sinks, workbooks
 from paylens.plans.staging import completed_filter
+from paylens.schemas import PAYMENTS
 
 FEED_ORDER = ["received_at", "batch_id", "line_no"]
 
 
-def completed_payment_extract(spark: SparkSession, payments: DataFrame, bronze_path: str) -> tuple[DataFrame, int]:
-    """Completed payments to a bronze snapshot (status filter pushed into the scan)."""
-    rows = sinks.parquet_snapshot_sink(completed_filter(payments), bronze_path)
+BRONZE_MONTH = "payment_month"
+
+
+def completed_payment_extract(spark: SparkSession, payments: DataFrame, bronze_path: str,
+                              partition_by_month: bool = False) -> tuple[DataFrame, int]:
+    """Completed payments to a bronze snapshot (status filter pushed into the scan).
+
+    With ``partition_by_month`` the snapshot is laid out in one folder per
+    payment month (``payment_month=yyyy-MM``), so readers that ask for some
+    months list and read only those folders. Rows are sorted by month within
+    each task before writing, which keeps the file count near one per task
+    and month without shuffling the snapshot.
+    """
+    done = completed_filter(payments)
+    if partition_by_month:
+        month = F.date_format(F.col("transaction_date"), "yyyy-MM")
+        done = done.withColumn(BRONZE_MONTH, month).sortWithinPartitions(BRONZE_MONTH)
+        done.write.mode("overwrite").partitionBy(BRONZE_MONTH).parquet(bronze_path)
+        snapshot = bronze_payments(spark, bronze_path)
+        return snapshot, snapshot.count()
+    rows = sinks.parquet_snapshot_sink(done, bronze_path)
     return spark.read.parquet(bronze_path), rows
 
 
+def bronze_payments(spark: SparkSession, bronze_path: str, months: list[str] | None = None) -> DataFrame:
+    """Read a month-partitioned bronze snapshot; ``months`` ('yyyy-MM') prunes the folders read."""
+    df = spark.read.schema(StructType([*PAYMENTS.fields, StructField(BRONZE_MONTH, StringType())])) \
+        .parquet(bronze_path)
+    if months is not None:
+        df = df.where(F.col(BRONZE_MONTH).isin(*months))
+    return df.select(*PAYMENTS.fieldNames())
+
+
 def client_snapshot_extract(spark: SparkSession, clients: DataFrame, bronze_path: str) -> tuple[DataFrame, int]:
     """The whole client register to a bronze snapshot, unchanged."""
     rows = sinks.parquet_snapshot_sink(clients, bronze_path)

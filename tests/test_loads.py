@@ -83,3 +83,21 @@ def test_failed_reload_leaves_previous_rows(spark, small, odd):
     with pytest.raises(Exception):
         refresh.revenue_target_reload(spark, broken)
     assert sorted(rows_of(spark.table("staged_targets_check")), key=str) == before
+
+
+def test_month_partitioned_extract_round_trips_and_prunes(spark, odd):
+    import tempfile
+
+    from paylens.plans import loads
+    from paylens.sources.tables import Sources
+
+    path = tempfile.mkdtemp(prefix="paylens-bronze-") + "/payments"
+    payments = Sources(spark, odd).payments
+    snapshot, rows = loads.completed_payment_extract(spark, payments, path, partition_by_month=True)
+    expected = payments.where("status = 'completed'")
+    assert rows == expected.count()
+    assert sorted(rows_of(snapshot), key=str) == sorted(rows_of(expected), key=str)
+    june = loads.bronze_payments(spark, path, ["2024-06"])
+    plan = june._jdf.queryExecution().toString()
+    assert "PartitionFilters: [" in plan and "payment_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert {r.transaction_date.strftime("%Y-%m") for r in june.collect()} == {"2024-06"}
