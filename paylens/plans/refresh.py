@@ -102,12 +102,7 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
         counted = {name: fut.result() for name, fut in counts.items()}
     _database(spark, MARTS_DB)
     for name, (path, _) in staged.items():
-        table = MART_TABLES[name]
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {table}")
-        else:
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        sinks.point_table_at(spark, MART_TABLES[name], path)
     rows = [
         *counted.items(),
         # Client ids are unique, so the client join keeps the priced row count.

@@ -61,11 +61,19 @@ def table_truncate_reload(spark: SparkSession, df: DataFrame, table: str, root:
     aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
     path = f"{root}/{table.replace('.', '/')}/v={uuid.uuid4().hex}"
     rows = write_counted(aligned, path)
-    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {_quote(table)}")
+    point_table_at(spark, table, path)
     return rows
 
 
+def point_table_at(spark: SparkSession, table: str, path: str) -> None:
+    """Make ``table`` read the Parquet files at ``path``: one catalog update for an existing table."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {_quote(table)}")
+    else:
+        spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{path}'")
+
+
 def mart_materialize(spark: SparkSession, df: DataFrame, table: str, root: str) -> int:
     """Rebuild a mart in full: new rows in a new folder, then swap the table onto it."""
     if spark.catalog.tableExists(table):

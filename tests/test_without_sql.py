@@ -187,3 +187,24 @@ def test_forecast_extends_an_exact_linear_history(spark):
     assert got == {("SME", "2024-03-01"): Decimal("1700.00"), ("SME", "2024-04-01"): Decimal("1750.00"),
                    ("SME", "2024-05-01"): Decimal("1800.00"), (None, "2024-03-01"): Decimal("3400.00"),
                    (None, "2024-04-01"): Decimal("3500.00"), (None, "2024-05-01"): Decimal("3600.00")}
+
+
+def test_workbooks_from_a_folder(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="paylens-books-")
+    os.makedirs(os.path.join(folder, "unit_a"))
+    # Made-up workbook for the test.
+    book = _xlsx({"FX_Fee_Schedule": '<row r="1"><c r="A1" t="inlineStr"><is><t>corridor</t></is></c>'
+                  '<c r="B1" t="inlineStr"><is><t>target_markup_pct</t></is></c></row>'
+                  '<row r="2"><c r="A2" t="inlineStr"><is><t>EUR→HUF</t></is></c><c r="B2"><v>0.0145</v></c></row>'})
+    with open(os.path.join(folder, "unit_a", "plan.xlsx"), "wb") as f:
+        f.write(book)
+    with open(os.path.join(folder, "unit_a", "notes.txt"), "w") as f:
+        f.write("not a workbook")
+    books = workbooks.workbook_files(spark, folder + "/*/")
+    rows = workbooks.workbook_sheet_scan(books, "FX_Fee_Schedule", workbooks.FEE_COLUMNS).collect()
+    assert [(r.sheet_row, r.corridor, r.target_markup_pct, r.max_markup_pct) for r in rows] == [
+        (2, "EUR→HUF", 0.0145, None)]
+    assert rows[0].file_path.endswith("unit_a/plan.xlsx")
