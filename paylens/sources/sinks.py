@@ -75,10 +75,16 @@ def point_table_at(spark: SparkSession, table: str, path: str) -> None:
 
 
 def mart_materialize(spark: SparkSession, df: DataFrame, table: str, root: str) -> int:
-    """Rebuild a mart in full: new rows in a new folder, then swap the table onto it."""
-    if spark.catalog.tableExists(table):
-        return table_truncate_reload(spark, df, table, root)
-    return table_replace(spark, df, table, root)
+    """Rebuild a mart in full: new rows in a new folder, then swap the table onto it.
+
+    If the mart's columns changed, the table is recreated with the new ones.
+    """
+    path = f"{root}/{table.replace('.', '/')}/v={uuid.uuid4().hex}"
+    rows = write_counted(df, path)
+    if spark.catalog.tableExists(table) and spark.table(table).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE {_quote(table)}")
+    point_table_at(spark, table, path)
+    return rows
 
 
 def view_publish(df: DataFrame, name: str) -> None:

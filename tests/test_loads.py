@@ -101,3 +101,17 @@ def test_month_partitioned_extract_round_trips_and_prunes(spark, odd):
     plan = june._jdf.queryExecution().toString()
     assert "PartitionFilters: [" in plan and "payment_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert {r.transaction_date.strftime("%Y-%m") for r in june.collect()} == {"2024-06"}
+
+
+def test_mart_materialize_rebuilds_and_follows_new_columns(spark, small):
+    from paylens.session import run_folder
+    from paylens.sources import sinks
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS paylens_scratch")
+    root = run_folder(spark, "mart-test")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert sinks.mart_materialize(spark, first, "paylens_scratch.mart", root) == 2
+    second = spark.createDataFrame([(3, "c", 1.5)], "k int, v string, w double")
+    assert sinks.mart_materialize(spark, second, "paylens_scratch.mart", root) == 1
+    got = spark.table("paylens_scratch.mart")
+    assert got.columns == ["k", "v", "w"] and [tuple(r) for r in got.collect()] == [(3, "c", 1.5)]
