@@ -268,7 +268,7 @@ def corridor_rate_drift(priced: DataFrame) -> DataFrame:
                        change.alias("rate_change_pct"))
 
 
-CONCENTRATION_LEVELS = {"top1_share_pct": 0.01, "top5_share_pct": 0.05, "top10_share_pct": 0.10}
+CONCENTRATION_LEVELS = {"share_top_1pct": 0.01, "share_top_5pct": 0.05, "share_top_10pct": 0.10}
 
 
 def client_concentration(priced: DataFrame, levels: dict[str, float] | None = None) -> DataFrame:

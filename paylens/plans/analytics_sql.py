@@ -153,7 +153,7 @@ WITH f AS (SELECT month_start, client_id, sum(total_revenue_huf) AS r FROM {E}
 k AS (SELECT *, rank() OVER (PARTITION BY month_start ORDER BY r DESC) AS rk,
              count(*) OVER (PARTITION BY month_start) AS n FROM f)
 SELECT month_start, max(n) AS clients, CAST(sum(r) AS DECIMAL(38,2)) AS revenue_huf,
-       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.01) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS top1_share_pct,
-       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.05) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS top5_share_pct,
-       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.10) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS top10_share_pct
+       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.01) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS share_top_1pct,
+       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.05) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS share_top_5pct,
+       {S.ratio('sum(CASE WHEN rk <= ceil(n * 0.10) THEN r END) * 100', 2, 'sum(r)', 2, 2, 20)} AS share_top_10pct
 FROM k GROUP BY month_start"""
