@@ -115,3 +115,11 @@ def test_mart_materialize_rebuilds_and_follows_new_columns(spark, small):
     assert sinks.mart_materialize(spark, second, "paylens_scratch.mart", root) == 1
     got = spark.table("paylens_scratch.mart")
     assert got.columns == ["k", "v", "w"] and [tuple(r) for r in got.collect()] == [(3, "c", 1.5)]
+
+
+def test_replaced_fee_schedule_is_what_views_see(spark, small, odd):
+    jobs.fee_schedule_replace(spark, small)
+    spark.sql("CREATE OR REPLACE TEMP VIEW staged_fees_check AS SELECT * FROM paylens_staging.fx_fee_schedule")
+    replaced = jobs.fee_schedule_replace(spark, odd)
+    assert sorted(rows_of(spark.table("staged_fees_check")), key=str) == sorted(rows_of(replaced), key=str)
+    assert spark.table("staged_fees_check").count() == spark.read.parquet(f"{odd}/fee_schedule.parquet").count()
