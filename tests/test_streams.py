@@ -122,3 +122,18 @@ def test_alerts_fire_once_across_restart(spark, odd):
     resumed = rows_of(_restarted(spark, feed, run))
     assert len({r[0] for r in resumed}) == len(resumed)
     assert sorted(resumed, key=str) == sorted(rows_of(jobs.stream_large_payment_alerts(spark, odd)), key=str)
+
+
+def test_latest_status_compaction_keeps_the_table(spark, odd):
+    feed = Sources(spark, odd).payment_feed
+    state = {}
+
+    def run(stream, work):
+        log = streams.latest_status_stream(spark, stream, os.path.join(work, "changes"), os.path.join(work, "ckpt"))
+        if "compacted" not in state:
+            state["compacted"] = streams.compact_latest_status(log)
+        return streams.latest_status_table(log)
+
+    resumed = rows_of(_restarted(spark, feed, run))
+    assert state["compacted"] >= 0
+    assert sorted(resumed, key=str) == sorted(rows_of(jobs.feed_latest_status(spark, odd)), key=str)
