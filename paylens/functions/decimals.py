@@ -59,8 +59,9 @@ def exact_ratio(num: Column, den: Column, scale: int, precision: int,
     doubled = F.abs(q) * dec(2 * 10 ** scale)
     is_tie = (doubled == F.floor(doubled)) & (F.pmod(F.floor(doubled), F.lit(2)) == 1)
     # q is exactly a tie: compare |num| with |q * den| without dividing.
-    q_narrow = F.abs(q).try_cast(DecimalType(11, scale + 1))
-    den_narrow = F.abs(den).try_cast(DecimalType(26, den_scale))
+    # Operand types chosen so the product fits 38 digits exactly (18 + 19 + 1).
+    q_narrow = F.abs(q).try_cast(DecimalType(18, scale + 1))
+    den_narrow = F.abs(den).try_cast(DecimalType(19, den_scale))
     below = F.abs(num) < q_narrow * den_narrow
     toward_zero = r - F.signum(q).cast(DecimalType(1, 0)) * dec(unit)
     settled = F.when(is_tie & below, toward_zero).otherwise(r)

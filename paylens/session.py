@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Reliable checkpoint files are deleted once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (one row per payment id) lives in RocksDB, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

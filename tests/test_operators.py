@@ -168,3 +168,16 @@ def test_second_gaps_ignore_the_session_time_zone(spark):
             assert got == [3600, 600, 0], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_exact_ratio_settles_ties_of_large_quotients(spark):
+    # 0.015 / 0.00000002 style: huge growth percentages whose 6-place quotient is a tie.
+    cases = [(Decimal("123456789012.345"), Decimal("1.00")), (Decimal("-2469135780.25"), Decimal("0.02")),
+             (Decimal("1000000000000.01"), Decimal("8.00"))]
+    df = spark.createDataFrame(cases, "n decimal(30,3), d decimal(20,2)")
+    got = [r[0] for r in df.select(exact_ratio(F.col("n"), F.col("d"), 2, 38)).collect()]
+    for (n, d), g in zip(cases, got):
+        a, b = abs(n) * 100, abs(d)
+        whole = (2 * a + b) // (2 * b)
+        want = (-1 if (n < 0) != (d < 0) else 1) * whole / Decimal(100)
+        assert g == want, (n, d, g, want)
