@@ -79,7 +79,7 @@ def enriched_transactions(priced: DataFrame, clients: DataFrame, split_heavy: bo
     ``split_heavy`` finds heavy clients first (an eager pass); a lazily
     published view passes False and leaves skew to adaptive execution.
     """
-    return join_clients(priced, clients, split_heavy=split_heavy).select(*ENRICHED_COLUMNS)
+    return column_projection(join_clients(priced, clients, split_heavy=split_heavy), ENRICHED_COLUMNS)
 
 
 def monthly_summary(priced: DataFrame, targets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from paylens import policy as P
 from paylens.functions import dates, pricing
-from paylens.functions.decimals import dec
+from paylens.functions.decimals import dec, decimal_cast
 from paylens.functions.text import title_case
 
 FRACTION = DecimalType(7, 6)
@@ -25,11 +25,12 @@ def completed_filter(payments: DataFrame, status: str = P.COMPLETED) -> DataFram
 def clean_transactions(payments: DataFrame, status: str = P.COMPLETED) -> DataFrame:
     """One typed row per completed payment, with date parts, corridor and fee revenue."""
     d = dates.timestamp_to_date(F.col("transaction_date"))
+    year, month = dates.date_parts(d)
     return completed_filter(payments, status).select(
         "transaction_id", "client_id",
         d.alias("transaction_date"),
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
+        year.alias("year"),
+        month.alias("month"),
         dates.month_floor(F.col("transaction_date")).alias("month_start"),
         "send_currency", "receive_currency",
         pricing.corridor_key(F.col("send_currency"), F.col("receive_currency")).alias("corridor"),
@@ -53,7 +54,7 @@ def clean_targets(targets: DataFrame) -> DataFrame:
     """Monthly targets: parsed month, exact decimal amount. Repeated months stay repeated."""
     return targets.select(
         dates.parse_month(F.col("month")).alias("month_start"),
-        F.col("revenue_target_huf").cast(DecimalType(20, 2)).alias("revenue_target_huf"),
+        decimal_cast(F.col("revenue_target_huf"), 20, 2).alias("revenue_target_huf"),
     )
 
 
@@ -61,7 +62,7 @@ def clean_fee_schedule(fees: DataFrame) -> DataFrame:
     """Corridor price list with markups as decimal(7,6); float noise is rounded away."""
     return fees.select(
         "corridor",
-        *[F.col(c).cast(FRACTION).alias(c) for c in ("target_markup_pct", "min_markup_pct", "max_markup_pct")],
+        *[decimal_cast(F.col(c), 7, 6).alias(c) for c in ("target_markup_pct", "min_markup_pct", "max_markup_pct")],
     )
 
 
