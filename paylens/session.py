@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     # Streaming state (one row per payment id) lives in RocksDB, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Jobs run short streams that stop when caught up; unload their state stores soon after.
+    "spark.sql.streaming.stateStore.maintenanceInterval": "15s",
 }
 
 
