@@ -123,3 +123,18 @@ def test_replaced_fee_schedule_is_what_views_see(spark, small, odd):
     replaced = jobs.fee_schedule_replace(spark, odd)
     assert sorted(rows_of(spark.table("staged_fees_check")), key=str) == sorted(rows_of(replaced), key=str)
     assert spark.table("staged_fees_check").count() == spark.read.parquet(f"{odd}/fee_schedule.parquet").count()
+
+
+def test_rerun_extracts_replace_their_snapshots(spark, odd):
+    import tempfile
+
+    from paylens.plans import loads
+    from paylens.sources.tables import Sources
+
+    src = Sources(spark, odd)
+    folder = tempfile.mkdtemp(prefix="paylens-rerun-")
+    for _ in range(2):
+        payments, paid = loads.completed_payment_extract(spark, src.payments, f"{folder}/payments")
+        clients, registered = loads.client_snapshot_extract(spark, src.client_accounts, f"{folder}/clients")
+    assert paid == payments.count() == src.payments.where("status = 'completed'").count()
+    assert registered == clients.count() == src.client_accounts.count()
