@@ -13,7 +13,7 @@ from paylens.functions.dates import seconds_between
 from paylens.functions.decimals import dec, exact_ratio
 from paylens.functions.text import name_key
 from paylens.operators.joins import join_on_keys, lookup_join, skew_split_join
-from paylens.operators.ranking import lower_median
+from paylens.operators.ranking import SINGLE_TASK_ROWS, lower_median
 from paylens.operators.sequences import with_predecessor
 from paylens.plans.staging import completed_filter
 
@@ -116,7 +116,8 @@ def heavy_hitter_clients(payments: DataFrame, k: int = 20) -> DataFrame:
         .alias("share_pct"))
 
 
-def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05") -> DataFrame:
+def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05",
+                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Completed payments whose rate strays more than the tolerance from the day's lower median.
 
     The median comes from ``lower_median``: distinct rates are counted per
@@ -126,7 +127,7 @@ def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05") -> DataFrame
     rows = completed_filter(payments).where(F.col("send_currency").isNotNull()).select(
         "transaction_id", "send_currency", F.col("transaction_date").cast("date").alias("day"), "fx_rate_applied")
     keys = ["send_currency", "day"]
-    median = lower_median(rows, keys, "fx_rate_applied", "median_rate")
+    median = lower_median(rows, keys, "fx_rate_applied", "median_rate", single_task_rows=single_task_rows)
     joined = join_on_keys(rows, median, keys, "inner")
     diff = F.col("fx_rate_applied") - F.col("median_rate")
     return joined.where(F.abs(diff) > dec(tolerance) * F.col("median_rate")).select(

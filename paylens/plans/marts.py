@@ -13,7 +13,7 @@ from paylens.functions import labels
 from paylens.functions.dates import format_month
 from paylens.functions.decimals import dec, exact_ratio, round_to
 from paylens.operators import trends
-from paylens.operators.ranking import rank_within
+from paylens.operators.ranking import SINGLE_TASK_ROWS, rank_within
 from paylens.plans.silver import CLIENT_ATTRIBUTES, join_clients
 from paylens.session import ensure_checkpoint_dir
 
@@ -101,7 +101,8 @@ CLIENT_COLUMNS = [
 
 
 def client_performance(priced: DataFrame, clients: DataFrame, as_of: dt.date = P.REPORT_AS_OF,
-                       revenue_col: str = "total_revenue", policy: P.Policy = P.DEFAULT) -> DataFrame:
+                       revenue_col: str = "total_revenue", policy: P.Policy = P.DEFAULT,
+                       single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """One row per month and client with rank, share, growth, recency and health.
 
     Payments are aggregated per (month, client) before client attributes are
@@ -129,7 +130,7 @@ def client_performance(priced: DataFrame, clients: DataFrame, as_of: dt.date = P
     )
     with_share = trends.share_of_total(with_client, ["month_start"], "total_revenue", "revenue_share_pct")
     ranked = rank_within(with_share, ["month_start"], "total_revenue", "monthly_revenue_rank",
-                         descending=True, nulls_first=True)
+                         descending=True, nulls_first=True, single_task_rows=single_task_rows)
     growth = trends.growth_pct(F.col("total_revenue"), F.col("prior_month_revenue"))
     scored = ranked.select(
         "*",

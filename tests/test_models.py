@@ -26,3 +26,12 @@ def test_model_matches_sql(spark, request, folder, name, sql):
     source_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, source_dir)
     assert assert_matches_sql(df, source_dir, sql) > 0
+
+
+def test_client_mart_with_sliced_ranking_matches_sql(spark, odd):
+    from paylens.plans import marts
+    from paylens.sources.tables import Sources
+
+    src = Sources(spark, odd)
+    mart = marts.client_performance(jobs._priced(src), jobs._clients(src), single_task_rows=0)
+    assert_matches_sql(mart, odd, marts_sql.CLIENT_PERFORMANCE_SQL)

@@ -67,3 +67,11 @@ def test_quality_audit_counts_and_splits(spark, request, folder):
     _, totals = audits.payment_quality_audit(spark, src.payments, src.client_accounts, src.fee_schedule,
                                              run_folder(spark, "audit-test"))
     assert totals["quarantined"] + totals["validated"] == src.payments.count()
+
+
+def test_rate_anomalies_with_sliced_median_match_sql(spark, odd):
+    from paylens.plans import audits
+    from paylens.sources.tables import Sources
+
+    report = audits.fx_rate_anomalies(Sources(spark, odd).payments, single_task_rows=0)
+    assert_matches_sql(report, odd, audits_sql.FX_RATE_ANOMALIES_SQL)
