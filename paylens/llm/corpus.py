@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from paylens.session import run_folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents table of a folder of corpus tables."""
@@ -24,14 +27,43 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, written once as Parquet in the shared folder and read back.
+class WorkTables:
+    """Intermediate tables of one run, written as Parquet in a fresh folder below the shared one.
 
-    Cuts the lineage: what follows reads the files, also after executors are lost.
+    Reading a table back cuts the lineage: later steps read its files, also
+    after executors are lost. A table can be dropped once nothing reads it.
     """
-    folder = run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.folder, self.written = spark, run_folder(spark, purpose), set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        with shuffles_freed(self.spark):
+            df.write.parquet(f"{self.folder}/{name}")
+        self.written.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self.written.remove(name)  # fails for a table that this run did not write
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, an action frees its shuffle files as soon as it ends, not when the driver collects garbage."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once in the shared folder and read back."""
+    return WorkTables(df.sparkSession, purpose).write(df, "rows")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.corpus import slices, texts_by_id, utf8, written
+from paylens.llm.corpus import WorkTables, slices, texts_by_id, utf8
 from paylens.llm.hashing import mix
 
 SHORT = 20  # bytes of the short strings that mark positions
@@ -92,12 +92,13 @@ def parts_of(data: np.ndarray, ends: np.ndarray, size: int) -> Iterator[tuple[in
 def text_runs(texts: DataFrame, size: int, with_run: bool) -> DataFrame:
     """The runs of all texts: ``mark`` and ``doc_id``, and with ``with_run`` also ``start``, ``number`` and ``run``."""
     schema = "mark long, doc_id long" + ", start long, number int, run long" * with_run
+    # Marks only preselect, so 48 bits do: chance matches at worst leave more to compare.
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE):
             for at, data, ends in parts_of(*utf8(batch["text"]), size):
                 text, begin, number, mark, run = runs_of(data, ends, size)
-                columns = {"mark": pa.array(mark.view(np.int64)), "doc_id": batch["doc_id"].take(pa.array(text))}
+                columns = {"mark": pa.array((mark >> np.uint64(16)).view(np.int64)), "doc_id": batch["doc_id"].take(pa.array(text))}
                 if with_run:
                     columns |= {"start": pa.array(at + begin - ends[text]), "number": pa.array(number.astype(np.int32)),
                                 "run": pa.array(run.view(np.int64))}
@@ -113,27 +114,35 @@ def repeated_spans(docs: DataFrame, size: int = 50) -> DataFrame:
     A byte belongs to a span if some string of ``size`` bytes over it also starts in an earlier document.
     Documents without such spans are left out.
     """
-    texts = texts_by_id(docs)
+    texts, tables = texts_by_id(docs), WorkTables(docs.sparkSession, "repeated-spans")
     # Ranks of the short strings: what stands in one document only is settled.
-    marks = (text_runs(texts, size, False).groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-             .where(F.col("low") < F.col("high")).select("mark"))
-    runs = written(text_runs(texts, size, True).join(marks, "mark"), "repeated-spans")
+    marks = tables.write(shared_ranks(text_runs(texts, size, False), "mark").select("mark"), "marks")
+    runs = tables.write(text_runs(texts, size, True).join(marks.hint("shuffle_hash"), "mark"), "runs")
     # Ranks of whole runs: all strings of a run repeat if the run stands in an earlier document.
-    kinds = written(runs.groupBy("mark", "run").agg(F.min("doc_id").alias("first_id")), "repeated-spans")
-    settled = runs.join(kinds, ["mark", "run"]).where(F.col("doc_id") > F.col("first_id"))
+    kinds = tables.write(runs.groupBy("mark", "run").agg(F.min("doc_id").alias("first_id")), "kinds")
     # Runs that differ around the same short string may still share some of their strings.
-    mixed = kinds.groupBy("mark").agg(F.count("*").alias("kinds")).where(F.col("kinds") > 1).select("mark")
-    open_ = (runs.join(kinds.join(mixed, "mark"), ["mark", "run"]).where(F.col("doc_id") == F.col("first_id"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs")))
-    strings = written(string_ranks(texts.join(open_, "doc_id"), size), "repeated-spans")
-    firsts = (strings.groupBy("rank").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where(F.col("first_id") < F.col("last_id")))
-    single = strings.join(firsts, "rank").where(F.col("doc_id") > F.col("first_id"))
-    spans = (settled.select("doc_id", "start", (F.col("start") + F.col("number") - 1 + size).alias("end"))
+    mixed = kinds.groupBy("mark").agg((F.count("*") > 1).alias("mixed"))
+    kinds = kinds.join(mixed.hint("shuffle_hash"), "mark")
+    repeats = F.col("doc_id") > F.col("first_id")
+    judged = tables.write(runs.join(kinds.hint("shuffle_hash"), ["mark", "run"]).where(repeats | F.col("mixed"))
+                          .select("doc_id", "start", "number", repeats.alias("repeats")), "judged")
+    tables.drop("marks", "runs", "kinds")
+    open_ = judged.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
+    strings = tables.write(string_ranks(texts.join(open_, "doc_id"), size), "strings")
+    firsts = tables.write(shared_ranks(strings, "rank"), "firsts")
+    single = tables.write(strings.join(firsts.hint("shuffle_hash"), "rank").where(F.col("doc_id") > F.col("low")).select("doc_id", "start"), "single")
+    tables.drop("strings", "firsts")
+    spans = (judged.where("repeats").select("doc_id", "start", (F.col("start") + F.col("number") - 1 + size).alias("end"))
              .union(single.select("doc_id", "start", F.col("start") + size)))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def shared_ranks(ranked: DataFrame, rank: str) -> DataFrame:
+    """The ranks found in more than one document, each with the smallest id."""
+    return (ranked.groupBy(rank).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+            .where(F.col("low") < F.col("high")).drop("high"))
+
+
 def string_ranks(texts: DataFrame, size: int) -> DataFrame:
     """``rank``, ``doc_id`` and ``start`` of every string in the given runs of each text."""
 
