@@ -19,11 +19,12 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.corpus import WorkTables, slices, texts_by_id, utf8
-from paylens.llm.hashing import mix
+from paylens.llm.hashing import mix, sums
 
 SHORT = 20  # bytes of the short strings that mark positions
 SLICE = 250_000
@@ -34,18 +35,17 @@ class Ranks:
     """Ranks of all strings of some lengths in a batch of bytes, each doubled from shorter ones."""
 
     def __init__(self, data: np.ndarray):
-        padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        self.by_size = {8: np.ndarray((len(data),), "<u8", padded, strides=(1,)).astype(np.uint64)}
+        data = np.ascontiguousarray(data)
+        self.by_size = {8: np.ndarray((max(0, len(data) - 7),), "<u8", data, strides=(1,)).astype(np.uint64)}
 
     def of(self, size: int) -> np.ndarray:
-        """Rank at every position, for a size of 8 or more; the last positions reach beyond the end."""
+        """Rank of the string at every position, for a size of 8 or more."""
         if size not in self.by_size:
             half = 8
             while 2 * half < size:
                 half *= 2
-            rank, further = self.of(half), np.zeros(len(self.by_size[8]), np.uint64)
-            further[:max(0, len(rank) - (size - half))] = rank[size - half:]
-            self.by_size[size] = mix(rank, further)
+            rank, further = self.of(half), size - half
+            self.by_size[size] = mix(rank[:max(0, len(rank) - further)], rank[further:])
         return self.by_size[size]
 
 
@@ -56,27 +56,31 @@ def runs_of(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray,
     starts, the rank of the short string and a rank of the whole run.
     """
     count = len(data) - size + 1
-    text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-    starts = np.flatnonzero(text[:count] == text[size - 1:]) if count > 0 else np.zeros(0, np.int64)
-    if not len(starts):
-        return (starts,) * 3 + (np.zeros(0, np.uint64),) * 2
+    if count <= 0:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     ranks, place = Ranks(data), np.uint64(32)
     short, full = ranks.of(SHORT), ranks.of(size)
     # High bits order short strings, low bits say where; the first of equals wins.
-    lowest = (short >> place << place) | np.arange(len(data), dtype=np.uint64)
+    lowest = (short >> place << place) | np.arange(len(short), dtype=np.uint64)
     width, reach = size - SHORT + 1, 1
     while 2 * reach <= width:
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
         reach *= 2
     if reach < width:
         lowest = np.minimum(lowest[:reach - width], lowest[width - reach:])
-    mark = (lowest[starts] & np.uint64(2 ** 32 - 1)).astype(np.int64)
-    first = np.flatnonzero((np.diff(mark, prepend=-1) != 0) | (np.diff(text[starts], prepend=-1) != 0))
-    last = np.append(first[1:], len(starts)) - 1
-    begin, end = starts[first], starts[last]
-    number = end - begin + 1
-    whole = mix(mix(full[begin], full[end]), number.astype(np.uint64))
-    return text[begin], begin, number, short[mark[first]], whole
+    # A run ends where another short string takes over, and with the last start of a text.
+    breaks = np.ones(count + 1, bool)
+    np.not_equal(lowest[1:], lowest[:-1], out=breaks[1:-1])
+    edges = np.concatenate([ends, np.maximum(ends[1:] - size + 1, ends[:-1])])
+    breaks[edges[edges < count]] = True
+    first = np.flatnonzero(breaks)
+    begin, number = first[:-1], np.diff(first)
+    text = np.searchsorted(ends, begin, "right") - 1
+    inside = begin + size <= ends[text + 1]
+    text, begin, number = text[inside], begin[inside], number[inside]
+    mark = short[(lowest[begin] & np.uint64(2 ** 32 - 1)).astype(np.int64)]
+    whole = mix(mix(full[begin], full[begin + number - 1]), number.astype(np.uint64))
+    return text, begin, number, mark, whole
 
 
 def parts_of(data: np.ndarray, ends: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -165,17 +169,6 @@ def string_ranks(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("doc_id", "text", "runs").mapInArrow(rank, "rank long, doc_id long, start long")
 
 
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Maximal runs of covered bytes, in order."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """Removes from every document the bytes of its repeated spans.
 
@@ -188,29 +181,32 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4_000_000):
-            rows = []
-            for doc_id, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-                data = text.encode()
-                gone = merged([(s["start"], s["end"]) for s in spans or ()])
-                edges = [0, *(e for span in gone for e in span), len(data)]
-                rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((doc_id, len(data), len(data) - len(rest), len(gone), sha256(rest).hexdigest(), whole_letters(data, gone)))
-            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)],
-                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        for batch in slices(batches, 1_000_000):
+            data, ends = utf8(batch["text"])
+            lists = batch["spans"]
+            spans = lists.flatten()
+            shift = np.repeat(ends[:-1], pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            depth = np.bincount(spans.field("start").to_numpy() + shift, minlength=len(data) + 1)
+            depth -= np.bincount(spans.field("end").to_numpy() + shift, minlength=len(data) + 1)
+            gone = np.cumsum(depth[:-1]) > 0
+            begins = gone & ~np.concatenate([[False], gone[:-1]])
+            begins[ends[:-1][ends[:-1] < len(data)]] = gone[ends[:-1][ends[:-1] < len(data)]]
+            rests = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            partly = ~whole_letters(data, gone)
+            kept = [data[a:b][partly[a:b]].tobytes().decode() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.record_batch(
+                [batch["doc_id"], pa.array(np.diff(ends)), pa.array(sums(gone, ends)), pa.array(sums(begins, ends)),
+                 pa.array([sha256(r).hexdigest() for r in rests], pa.string()), pa.array(kept, pa.string())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return (texts_by_id(docs).join(repeated_spans(docs, size), "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"))
 
 
-def whole_letters(data: bytes, gone: list[tuple[int, int]]) -> str:
-    """The text without the given bytes; a letter of which a part remains stays whole."""
-    kept, at = [], 0
-    for start, end in gone:
-        while start < end and data[start] & 0xC0 == 0x80:
-            start += 1
-        while end > start and end < len(data) and data[end] & 0xC0 == 0x80:
-            end -= 1
-        kept.append(data[at:start])
-        at = end
-    return b"".join([*kept, data[at:]]).decode()
+def whole_letters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Of the bytes marked as gone, those of letters that go as a whole."""
+    if not gone.any():
+        return gone
+    letter = np.cumsum((data & 0xC0) != 0x80) - 1
+    stays = np.bincount(letter[~gone], minlength=letter[-1] + 1) > 0
+    return ~stays[letter]
