@@ -26,29 +26,35 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return rows
 
 
+def exact_type(rows: np.ndarray, asked: np.ndarray) -> type:
+    """The fastest number type that holds every inner product of these rows exactly."""
+    most = float(np.abs(rows).max(initial=0)) * float(np.abs(asked).max(initial=0)) * max(1, rows.shape[1])
+    return np.float32 if most < 2 ** 24 else np.float64 if most < 2 ** 53 else np.int64
+
+
 def threshold_top_k(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best vectors of a block for one query, ties to the smaller id.
 
     ``lists`` holds, for each dimension, the rows in ascending order of value.
     """
-    used = np.flatnonzero(query)
-    weight, size = query[used], len(vectors)
-    seen = ids == own_id
-    best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    done, depth = 0, FIRST_DEPTH
+    size, used = len(vectors), np.flatnonzero(query)
+    rising, falling = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+    unseen = ids != own_id
+    best_ids, best = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
+    done, depth = 0, FIRST_DEPTH if len(used) else size
     while done < size:
         depth = min(size, depth)
-        if len(used):
-            rows = np.where(weight[:, None] > 0, lists[used, size - depth:size - done][:, ::-1], lists[used, done:depth])
-            met = np.zeros(size, bool)
-            met[rows.ravel()] = True
-            edge = weight @ vectors[rows[:, -1], used]
-        else:  # every score is zero
-            met, edge, depth = np.ones(size, bool), 0, size
-        new = np.flatnonzero(met & ~seen)
-        seen[new] = True
-        best_ids = np.concatenate([best_ids, ids[new]])
-        best = np.concatenate([best, vectors[new][:, used] @ weight])
+        met = np.zeros(size, bool) if len(used) else np.ones(size, bool)
+        met[lists[rising, size - depth:size - done]] = True
+        met[lists[falling, done:depth]] = True
+        edge = (query[rising] @ vectors[lists[rising, size - depth], rising] + query[falling] @ vectors[lists[falling, depth - 1], falling])
+        new = np.flatnonzero(met & unseen)
+        unseen[new] = False
+        scores = vectors[new] @ query
+        if len(scores) > k:  # only these can be among the k best
+            high = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+            new, scores = new[high], scores[high]
+        best_ids, best = np.concatenate([best_ids, ids[new]]), np.concatenate([best, scores])
         order = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[order], best[order]
         if len(best) == k and best[-1] > edge:
@@ -79,12 +85,13 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows:
             rows, asked = matrix(block["vector"]), matrix(wanted["vector"])
             width = max(rows.shape[1], asked.shape[1])
             rows, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (rows, asked))
-            ids = block["vec_id"].to_numpy()
-            lists = np.argsort(rows, axis=0).T
+            ids, kind = block["vec_id"].to_numpy(), exact_type(rows, asked)
+            rows, asked = rows.astype(kind), asked.astype(kind)
+            lists = np.ascontiguousarray(np.argsort(rows, axis=0).T, np.int32)
             for query_id, query in zip(wanted["vec_id"].to_pylist(), asked, strict=True):
                 best_ids, best = threshold_top_k(rows, ids, lists, query, query_id, k)
                 found.append((np.full(len(best), query_id), best_ids, best))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
+        columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     keys = ["block", "part"]
