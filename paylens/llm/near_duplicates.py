@@ -88,7 +88,7 @@ def sketched(docs: DataFrame) -> DataFrame:
 def similar_pairs(candidates: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The candidate pairs (``a``, ``b``) whose sets of shingles have at least this Jaccard similarity."""
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(texts_by_id(docs).join(wanted, "doc_id"), "near-duplicates")
+    texts = written(texts_by_id(docs).join(wanted.hint("shuffle_hash"), "doc_id"), "near-duplicates")
     pairs = (candidates.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
              .join(texts.select(F.col("doc_id").alias("a"), "text"), "a"))
 
