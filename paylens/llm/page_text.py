@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.corpus import slices
+from paylens.llm.corpus import slices, written
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -171,5 +171,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                   ["page_id", "url", "text", "n_chars"])
 
-    return (pages.join(site_templates(pages), "host", "left").select("page_id", "url", "html", "template")
+    # Written first, so that the join deals out both sides itself and can split a large site.
+    templates = written(site_templates(pages), "site-templates")
+    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(read, "page_id long, url string, text string, n_chars long"))
