@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,13 @@ class BytePairs:
         return self.piece_bytes[place].tobytes()
 
 
+@lru_cache(maxsize=2)
+def byte_pairs(tokenizer: bytes) -> tuple[BytePairs, ChunkIds]:
+    """One vocabulary and its remembered words per worker process, so that later tasks find them again."""
+    pairs = BytePairs(tokenizer)
+    return pairs, ChunkIds(pairs.encode)
+
+
 def encode_texts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     """Token ids of every whole text: ``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers).
 
@@ -146,7 +154,7 @@ def encode_texts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ChunkIds(BytePairs(shared.value).encode)
+        _, known = byte_pairs(shared.value)
         for batch in slices(batches, 2_000_000):
             ids = pa.array(known.ids(batch["text"].to_pylist()), pa.binary())
             yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])
@@ -159,7 +167,7 @@ def decode_ids(encoded: DataFrame, tokenizer: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(shared.value)
+        pairs, _ = byte_pairs(shared.value)
         for batch in slices(batches, 2_000_000, "ids"):
             texts = [pairs.decode(np.frombuffer(i, "<u4")).decode("utf-8", "replace") for i in batch["ids"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])

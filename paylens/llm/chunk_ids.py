@@ -27,7 +27,7 @@ class ChunkIds:
     case share an entry.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 600_000, fold: bool = False):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1_200_000, fold: bool = False):
         self.encode, self.most, self.fold = encode, most, fold
         self.first: dict[str, bytes] = {"": b""}  # chunks as they stand
         self.spaced: dict[str, bytes] = {}  # chunks behind one space, kept without it

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 
 from paylens.llm.chunk_ids import ChunkIds
 
 
+@lru_cache(maxsize=2)
 def library_ids(tokenizer: bytes, fold: bool = False) -> ChunkIds:
     """Ids under the tokenizer in this JSON, without added special tokens, truncation or padding.
 
-    ``fold`` is for tokenizers that lower case. Call it inside a task.
+    ``fold`` is for tokenizers that lower case. Call it inside a task; later
+    tasks of the same worker process find its words again.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer

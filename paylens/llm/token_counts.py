@@ -32,7 +32,7 @@ class PrefixCounts:
     forgotten and counted anew.
     """
 
-    def __init__(self, model: bytes, most: int = 600_000):
+    def __init__(self, model: bytes, most: int = 1_200_000):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = [i for i in range(self.library.get_piece_size())
                if not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i))]
@@ -175,6 +175,12 @@ class PrefixCounts:
         return max(n for n, tokens in enumerate(counts) if tokens <= budget)
 
 
+@lru_cache(maxsize=2)
+def prefix_counts(model: bytes) -> PrefixCounts:
+    """One set of counts per worker process, so that later tasks find its words again."""
+    return PrefixCounts(model)
+
+
 def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """Exact token count of every whole text, as the sentencepiece library encodes it.
 
@@ -186,7 +192,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PrefixCounts(shared.value)
+        counts = prefix_counts(shared.value)
         for batch in slices(batches, 2_000_000):
             texts = batch["text"].to_pylist()
             tokens = list(map(counts.count, texts))
