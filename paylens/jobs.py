@@ -7,11 +7,14 @@ writing or collecting it runs the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens import policy as P
+from paylens.operators import trends
 from paylens.operators.loads import PaymentStore
 from paylens.plans import analytics, audits, dashboards, feed, learning, loads, marts, refresh, silver, staging
 from paylens.session import run_folder
+from paylens.sources.sinks import load_row_audit
 from paylens.streaming import feed as streams
 from paylens.sources.tables import Sources
 
@@ -62,82 +65,98 @@ def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.monthly_summary(_priced(src), staging.clean_targets(src.revenue_targets))
 
 
-def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def _executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly summary with prior-row growth, three-row mean and year-to-date revenue."""
     return marts.executive_summary(monthly_summary(spark, source_dir))
 
 
-def corridor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def _corridor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and corridor: volume, revenue, margins, health label, rank, all-month margin."""
     return marts.corridor_performance(_priced(Sources(spark, source_dir)))
 
 
-def client_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def _client_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and client: revenue, rank, share, growth, recency and health label."""
     src = Sources(spark, source_dir)
     return marts.client_performance(_priced(src), _clients(src), P.REPORT_AS_OF)
 
 
+def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the monthly mart: summary with prior-row growth, three-row mean and year-to-date revenue."""
+    mart = refresh.publish_mart(spark, "executive_summary", _executive_summary(spark, source_dir))
+    return trends.sort_by_period(mart, "month_start", F.col("revenue_target_huf").asc_nulls_first())
+
+
+def corridor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the corridor mart: volume, revenue, margins, health label, rank, all-month margin."""
+    return refresh.publish_mart(spark, "corridor_performance", _corridor_performance(spark, source_dir))
+
+
+def client_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the client mart: revenue, rank, share, growth, recency and health label per month."""
+    return refresh.publish_mart(spark, "client_performance", _client_performance(spark, source_dir))
+
+
 # Dashboard datasets --------------------------------------------------------
 
 def revenue_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly HUF revenue beside its target, the gap and the achievement."""
-    return dashboards.revenue_vs_target(executive_summary(spark, source_dir))
+    return dashboards.revenue_vs_target(_executive_summary(spark, source_dir))
 
 
 def growth_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-over-month revenue and volume growth."""
-    return dashboards.growth_series(executive_summary(spark, source_dir))
+    return dashboards.growth_series(_executive_summary(spark, source_dir))
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue with its three-month mean and year-to-date total."""
-    return dashboards.revenue_trend(executive_summary(spark, source_dir))
+    return dashboards.revenue_trend(_executive_summary(spark, source_dir))
 
 
 def monthly_status_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, in month order: counts, achievement and status label."""
-    return dashboards.monthly_status_table(executive_summary(spark, source_dir))
+    return dashboards.monthly_status_table(_executive_summary(spark, source_dir))
 
 
 def fx_revenue_by_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-time markup revenue per corridor, in the send currency."""
-    return dashboards.fx_revenue_by_corridor(corridor_performance(spark, source_dir))
+    return dashboards.fx_revenue_by_corridor(_corridor_performance(spark, source_dir))
 
 
 def volume_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per corridor: volume, revenue and revenue as a percent of volume."""
-    return dashboards.volume_vs_margin(corridor_performance(spark, source_dir))
+    return dashboards.volume_vs_margin(_corridor_performance(spark, source_dir))
 
 
 def margin_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month by corridor matrix of the mean fee margin."""
-    return dashboards.margin_heatmap(corridor_performance(spark, source_dir))
+    return dashboards.margin_heatmap(_corridor_performance(spark, source_dir))
 
 
 def client_health_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clients per health label, from each client's latest month."""
-    return dashboards.client_health_kpis(client_performance(spark, source_dir))
+    return dashboards.client_health_kpis(_client_performance(spark, source_dir))
 
 
 def health_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each client's latest recency, growth and health label."""
-    return dashboards.health_signals(client_performance(spark, source_dir))
+    return dashboards.health_signals(_client_performance(spark, source_dir))
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart revenue and distinct clients per client segment."""
-    return dashboards.revenue_by_segment(client_performance(spark, source_dir))
+    return dashboards.revenue_by_segment(_client_performance(spark, source_dir))
 
 
 def top_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten clients with the highest all-time revenue."""
-    return dashboards.top_clients(client_performance(spark, source_dir))
+    return dashboards.top_clients(_client_performance(spark, source_dir))
 
 
 def corridor_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per corridor, month-over-month growth of volume and revenue."""
-    return analytics.corridor_monthly_growth(corridor_performance(spark, source_dir))
+    return analytics.corridor_monthly_growth(_corridor_performance(spark, source_dir))
 
 
 # Revenue analytics ---------------------------------------------------------
@@ -289,30 +308,34 @@ def _bronze(spark: SparkSession, name: str) -> str:
 
 def completed_payment_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed payments to a fresh bronze snapshot; returns the written rows."""
-    snapshot, _ = loads.completed_payment_extract(spark, Sources(spark, source_dir).payments,
-                                                  _bronze(spark, "payments"))
-    return snapshot
+    path = _bronze(spark, "payments")
+    _, rows = loads.completed_payment_extract(spark, Sources(spark, source_dir).payments,
+                                                  path)
+    return refresh.publish_bronze(spark, "payments", path, rows)
 
 
 def client_snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole client register to a fresh bronze snapshot; returns the written rows."""
-    snapshot, _ = loads.client_snapshot_extract(spark, Sources(spark, source_dir).client_accounts,
-                                                _bronze(spark, "clients"))
-    return snapshot
+    path = _bronze(spark, "clients")
+    _, rows = loads.client_snapshot_extract(spark, Sources(spark, source_dir).client_accounts,
+                                                path)
+    return refresh.publish_bronze(spark, "clients", path, rows)
 
 
 def workbook_target_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue_Targets rows of every workbook to a bronze table; returns the written rows."""
-    snapshot, _ = loads.workbook_target_ingest(spark, Sources(spark, source_dir).plan_workbooks,
-                                               _bronze(spark, "revenue_targets"))
-    return snapshot
+    path = _bronze(spark, "revenue_targets")
+    _, rows = loads.workbook_target_ingest(spark, Sources(spark, source_dir).plan_workbooks,
+                                               path)
+    return refresh.publish_bronze(spark, "revenue_targets", path, rows)
 
 
 def workbook_fee_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """FX_Fee_Schedule rows of every workbook to a bronze table; returns the written rows."""
-    snapshot, _ = loads.workbook_fee_ingest(spark, Sources(spark, source_dir).plan_workbooks,
-                                            _bronze(spark, "fx_fee_schedule"))
-    return snapshot
+    path = _bronze(spark, "fx_fee_schedule")
+    _, rows = loads.workbook_fee_ingest(spark, Sources(spark, source_dir).plan_workbooks,
+                                            path)
+    return refresh.publish_bronze(spark, "fx_fee_schedule", path, rows)
 
 
 def target_plan_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,19 +363,22 @@ def payment_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the feed into a store made of the payments table plus a fresh append folder."""
     src = Sources(spark, source_dir)
     store = PaymentStore(spark, src.payments, run_folder(spark, "payment_store"))
-    rows, _ = loads.payment_feed_merge(spark, store, src.payment_feed)
+    rows, added = loads.payment_feed_merge(spark, store, src.payment_feed)
+    load_row_audit("payment store", added)
     return rows
 
 
 def fee_schedule_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop and recreate the staged fee schedule from bronze; returns the table."""
-    table, _ = refresh.fee_schedule_replace(spark, Sources(spark, source_dir).fee_schedule)
+    table, rows = refresh.fee_schedule_replace(spark, Sources(spark, source_dir).fee_schedule)
+    load_row_audit("fee_schedule_replace", rows)
     return table
 
 
 def revenue_target_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Atomically replace the staged targets' rows, keeping table and views."""
-    table, _ = refresh.revenue_target_reload(spark, Sources(spark, source_dir).revenue_targets)
+    table, rows = refresh.revenue_target_reload(spark, Sources(spark, source_dir).revenue_targets)
+    load_row_audit("revenue_target_reload", rows)
     return table
 
 
@@ -401,7 +427,7 @@ def stream_client_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each client's feed payments grouped into sessions split by 30 idle minutes."""
     work = run_folder(spark, "stream_client_sessions")
     log = streams.first_lines_stream(spark, _feed_stream(spark, source_dir), f"{work}/first_lines",
-                                     f"{work}/checkpoint")
+                                     f"{work}/checkpoint", keep=F.col("client_id").isNotNull())
     return streams.client_sessions(log.read())
 
 
@@ -446,7 +472,7 @@ def payment_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def corridor_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per corridor and month: mean applied rate and its change against the month before."""
-    return analytics.corridor_rate_drift(_priced(Sources(spark, source_dir)))
+    return analytics.corridor_rate_drift(staging.clean_transactions(Sources(spark, source_dir).payments))
 
 
 def client_concentration(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,67 +1,13 @@
-"""Lookup joins with an explicit size check before broadcasting."""
+"""Joins that Spark has no direct form for."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups at or below this many rows are shipped to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a small lookup onto a large fact.
-
-    The lookup is broadcast only after its row count is proven to be at most
-    ``max_rows``; beyond that the join is left to the optimizer (shuffle join,
-    adaptive broadcast or skew splitting at run time).
-    """
-    if fits_broadcast(lookup, max_rows):
-        return fact.join(F.broadcast(lookup), on, how)
-    return fact.join(lookup, on, how)
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (NULL keys form groups in reports)."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
-
-
-def heavy_keys(fact: DataFrame, key: str, min_share: float = 0.01, max_keys: int = 100) -> list:
-    """Keys holding at least ``min_share`` of the rows (at most ``max_keys``, so at most 1/min_share).
-
-    One aggregation pass with map-side combine; only the few heavy keys
-    reach the driver.
-    """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = fact.count()
-    if total == 0:
-        return []
-    heavy = counts.where(F.col("_n") >= F.lit(min_share * total)).orderBy(F.col("_n").desc()).limit(max_keys)
-    return [r[0] for r in heavy.collect()]
-
-
-def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    min_share: float = 0.01, max_keys: int = 100) -> DataFrame:
-    """Join a large fact to a large dimension with unique keys, splitting heavy keys out.
-
-    Rows of heavy keys join a broadcast of just those keys' dimension rows
-    (at most ``max_keys`` rows, since dimension keys are unique); all other
-    rows take the ordinary shuffle join. No task has to receive a heavy
-    key's rows, whether or not adaptive skew handling is enabled.
-    """
-    hot = heavy_keys(fact, key, min_share, max_keys)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_dim = dim.where(F.col(key).isin(hot))
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    rest = fact.where(~is_hot).join(dim.where(~F.col(key).isin(hot) | F.col(key).isNull()), key, how)
-    return hot_part.unionByName(rest)

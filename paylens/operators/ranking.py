@@ -17,36 +17,14 @@ from pyspark.sql import functions as F
 from paylens.operators.joins import join_on_keys
 
 
-# Groups up to this many rows are ranked by one window task each.
-SINGLE_TASK_ROWS = 2_000_000
-
-
 def rank_within(df: DataFrame, by: list[str], value: str, name: str = "rank", *,
                 descending: bool = True, nulls_first: bool = True,
-                slices: int = 64, accuracy: int = 10_000,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                slices: int = 64, accuracy: int = 10_000) -> DataFrame:
     """Add ``name`` = rank of ``value`` within ``by`` (ties share a rank, gaps follow).
 
-    The largest group is measured first. When every group has at most
-    ``single_task_rows`` rows a plain window ranks each group in one task;
-    beyond that bound the sliced plan below is used. Pass an input that is
-    cheap to read twice (an aggregate, a checkpoint).
+    No group is sorted in one task. Pass an input that is cheap to read
+    several times (an aggregate, a checkpoint).
     """
-    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_rows:
-        if descending:
-            order = F.col(value).desc_nulls_first() if nulls_first else F.col(value).desc_nulls_last()
-        else:
-            order = F.col(value).asc_nulls_first() if nulls_first else F.col(value).asc_nulls_last()
-        return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(order)))
-    return sliced_rank(df, by, value, name, descending=descending, nulls_first=nulls_first,
-                       slices=slices, accuracy=accuracy)
-
-
-def sliced_rank(df: DataFrame, by: list[str], value: str, name: str = "rank", *,
-                descending: bool = True, nulls_first: bool = True,
-                slices: int = 64, accuracy: int = 10_000) -> DataFrame:
-    """The distributed form of ``rank_within``: no group is sorted in one task."""
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / slices for i in range(1, slices)]
     bounds = (counts.where(F.col(value).isNotNull())
@@ -78,35 +56,26 @@ def sliced_rank(df: DataFrame, by: list[str], value: str, name: str = "rank", *,
 
 
 def lower_median(df: DataFrame, by: list[str], value: str, name: str = "median", *,
-                 slices: int = 64, accuracy: int = 10_000,
-                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                 slices: int = 64, accuracy: int = 10_000) -> DataFrame:
     """Per group, the non-NULL ``value`` at ascending rank ceil(n / 2) (the lower median).
 
     Values are counted first, so repeated values collapse before any sort.
-    Small groups run a cumulative count over their distinct values in one
-    task; beyond ``single_task_rows`` distinct values the values are cut
-    into quantile slices, the slice holding the median rank is found from
-    slice totals, and only that slice is sorted.
+    They are cut into quantile slices, the slice holding the median rank is
+    found from slice totals, and only that slice is sorted.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest > single_task_rows:
-        probs = [i / slices for i in range(1, slices)]
-        bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
-        counts = join_on_keys(counts, bounds, by, "left").withColumn(
-            "_slice", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
-        totals = counts.groupBy(*by, "_slice").agg(F.sum("_n").alias("_slice_n"))
-        before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        totals = totals.select("*", F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
-                               F.sum("_slice_n").over(Window.partitionBy(*by)).alias("_total"))
-        target = F.ceil(F.col("_total") / 2)
-        chosen = totals.where((F.col("_offset") < target) & (target <= F.col("_offset") + F.col("_slice_n")))
-        counts = join_on_keys(counts, chosen.select(*by, "_slice", "_offset", "_total"), [*by, "_slice"], "inner")
-        part = [*by, "_slice"]
-    else:
-        counts = counts.select("*", F.lit(0).alias("_offset"),
-                               F.sum("_n").over(Window.partitionBy(*by)).alias("_total"))
-        part = list(by)
+    probs = [i / slices for i in range(1, slices)]
+    bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
+    counts = join_on_keys(counts, bounds, by, "left").withColumn(
+        "_slice", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    totals = counts.groupBy(*by, "_slice").agg(F.sum("_n").alias("_slice_n"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("*", F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_slice_n").over(Window.partitionBy(*by)).alias("_total"))
+    target = F.ceil(F.col("_total") / 2)
+    chosen = totals.where((F.col("_offset") < target) & (target <= F.col("_offset") + F.col("_slice_n")))
+    counts = join_on_keys(counts, chosen.select(*by, "_slice", "_offset", "_total"), [*by, "_slice"], "inner")
+    part = [*by, "_slice"]
     upto = Window.partitionBy(*part).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.select("*", (F.col("_offset") + F.sum("_n").over(upto)).alias("_cum"))
     return (cum.where(F.col("_cum") >= F.ceil(F.col("_total") / 2))

@@ -249,13 +249,13 @@ def target_ramp(priced: DataFrame, clients: DataFrame, step: Decimal = Decimal("
                         half_even_thousands(plan).alias("plan_huf"))
 
 
-def corridor_rate_drift(priced: DataFrame) -> DataFrame:
+def corridor_rate_drift(payments: DataFrame) -> DataFrame:
     """Per corridor and month: mean applied FX rate and its change against the corridor's previous month.
 
     A rate that moves while the fee schedule stays put points at pricing
     outside the schedule. Months without payments are skipped, not filled.
     """
-    g = (priced.where(F.col("corridor").isNotNull() & F.col("month_start").isNotNull())
+    g = (payments.where(F.col("corridor").isNotNull() & F.col("month_start").isNotNull())
          .groupBy("corridor", "month_start")
          .agg(F.count(F.lit(1)).alias("payments"),
               exact_ratio(F.sum("fx_rate_applied"), F.count("fx_rate_applied"), 6, 12, den_scale=0)

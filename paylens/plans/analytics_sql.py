@@ -1,5 +1,6 @@
 """SQL definitions of the revenue analytics (DuckDB dialect), used to cross-check them."""
 
+from paylens.plans.staging_sql import CLEAN_TRANSACTIONS_SQL
 from paylens import policy as P
 from paylens.functions import sqltext as S
 from paylens.plans.marts_sql import CORRIDOR_PERFORMANCE_SQL
@@ -141,7 +142,7 @@ FROM p"""
 CORRIDOR_RATE_DRIFT_SQL = f"""
 WITH g AS (SELECT corridor, month_start, count(*) AS payments,
                   {S.ratio('sum(fx_rate_applied)', 6, 'count(fx_rate_applied)', 0, 6, 12)} AS mean_rate
-           FROM {E} WHERE corridor IS NOT NULL AND month_start IS NOT NULL GROUP BY corridor, month_start),
+           FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE corridor IS NOT NULL AND month_start IS NOT NULL GROUP BY corridor, month_start),
 w AS (SELECT *, lag(mean_rate) OVER (PARTITION BY corridor ORDER BY month_start) AS prior_mean_rate FROM g)
 SELECT *, {S.ratio('(mean_rate - prior_mean_rate) * 100', 6, 'prior_mean_rate', 6, 2, 20)} AS rate_change_pct
 FROM w"""

@@ -12,8 +12,8 @@ from paylens.functions import dates, pricing
 from paylens.functions.dates import seconds_between
 from paylens.functions.decimals import dec, exact_ratio
 from paylens.functions.text import name_key
-from paylens.operators.joins import join_on_keys, lookup_join, skew_split_join
-from paylens.operators.ranking import SINGLE_TASK_ROWS, lower_median
+from paylens.operators.joins import join_on_keys
+from paylens.operators.ranking import lower_median
 from paylens.operators.sequences import with_predecessor
 from paylens.plans.staging import completed_filter
 
@@ -51,7 +51,7 @@ def pre_onboarding_payments(payments: DataFrame, clients: DataFrame) -> DataFram
     day = F.col("transaction_date").cast("date")
     onboard = clients.where(F.col("onboarded_date").isNotNull()).select("client_id", "onboarded_date")
     rows = completed_filter(payments).select("transaction_id", "client_id", day.alias("transaction_date"))
-    joined = skew_split_join(rows, onboard, "client_id", "inner")
+    joined = rows.join(onboard, "client_id")
     return joined.where(F.col("transaction_date") < F.col("onboarded_date")).select(
         "transaction_id", "client_id", "transaction_date", "onboarded_date",
         F.datediff("onboarded_date", "transaction_date").alias("days_before"))
@@ -116,8 +116,7 @@ def heavy_hitter_clients(payments: DataFrame, k: int = 20) -> DataFrame:
         .alias("share_pct"))
 
 
-def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05",
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05") -> DataFrame:
     """Completed payments whose rate strays more than the tolerance from the day's lower median.
 
     The median comes from ``lower_median``: distinct rates are counted per
@@ -127,7 +126,7 @@ def fx_rate_anomalies(payments: DataFrame, tolerance: str = "0.05",
     rows = completed_filter(payments).where(F.col("send_currency").isNotNull()).select(
         "transaction_id", "send_currency", F.col("transaction_date").cast("date").alias("day"), "fx_rate_applied")
     keys = ["send_currency", "day"]
-    median = lower_median(rows, keys, "fx_rate_applied", "median_rate", single_task_rows=single_task_rows)
+    median = lower_median(rows, keys, "fx_rate_applied", "median_rate")
     joined = join_on_keys(rows, median, keys, "inner")
     diff = F.col("fx_rate_applied") - F.col("median_rate")
     return joined.where(F.abs(diff) > dec(tolerance) * F.col("median_rate")).select(
@@ -189,9 +188,9 @@ def payment_rule_flags(payments: DataFrame, clients: DataFrame, fee_schedule: Da
         .withColumn("_scheduled", F.lit(True))
     known = clients.select("client_id", "onboarded_date", F.lit(True).alias("_known"))
     corridor = pricing.corridor_key(F.col("send_currency"), F.col("receive_currency"))
-    rows = lookup_join(payments.withColumn("_corridor", corridor),
-                       corridors.withColumnRenamed("corridor", "_corridor"), "_corridor", "left")
-    rows = skew_split_join(rows, known, "client_id", "left")
+    rows = payments.withColumn("_corridor", corridor).join(
+        corridors.withColumnRenamed("corridor", "_corridor"), "_corridor", "left")
+    rows = rows.join(known, "client_id", "left")
     checks = {
         "no_client": F.col("client_id").isNull(),
         "unknown_client": F.col("client_id").isNotNull() & F.col("_known").isNull(),

@@ -21,6 +21,7 @@ from paylens.sources import sinks
 
 STAGING_DB = "paylens_staging"
 MARTS_DB = "paylens_marts"
+BRONZE_DB = "paylens_bronze"
 FEE_TABLE = f"{STAGING_DB}.fx_fee_schedule"
 TARGET_TABLE = f"{STAGING_DB}.revenue_targets"
 MART_TABLES = {
@@ -38,6 +39,21 @@ def _database(spark: SparkSession, name: str) -> None:
     sinks.ensure_database(spark, name, f"{table_root(spark)}/{name}.db")
 
 
+def publish_mart(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Overwrite one mart's table in full and return it."""
+    _database(spark, MARTS_DB)
+    sinks.load_row_audit(MART_TABLES[name], sinks.mart_materialize(spark, rows, MART_TABLES[name], table_root(spark)))
+    return spark.table(MART_TABLES[name])
+
+
+def publish_bronze(spark: SparkSession, name: str, path: str, rows: int) -> DataFrame:
+    """Make the snapshot just written at ``path`` the current one of its bronze table and return it."""
+    _database(spark, BRONZE_DB)
+    sinks.point_table_at(spark, f"{BRONZE_DB}.{name}", path)
+    sinks.load_row_audit(f"{BRONZE_DB}.{name}", rows)
+    return spark.table(f"{BRONZE_DB}.{name}")
+
+
 def fee_schedule_replace(spark: SparkSession, fees: DataFrame) -> tuple[DataFrame, int]:
     """Drop and recreate the staged fee schedule from bronze; the schema follows the data."""
     _database(spark, STAGING_DB)
@@ -80,7 +96,7 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
     priced_path = f"{work_dir}/priced_payments"
     priced_rows = sinks.write_counted(silver.priced_payments(clean_txn, clean_fee), priced_path)
     priced = spark.read.parquet(priced_path)
-    enriched = silver.enriched_transactions(priced, clean_cli, split_heavy=False)
+    enriched = silver.enriched_transactions(priced, clean_cli)
     summary = silver.monthly_summary(priced, clean_tgt)
     for name, df in [("clean_transactions", clean_txn), ("clean_clients", clean_cli),
                      ("clean_targets", clean_tgt), ("clean_fee_schedule", clean_fee),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paylens.functions import labels, pricing
 from paylens.functions import aggregates as A
-from paylens.operators.joins import lookup_join, skew_split_join
 
 CLIENT_ATTRIBUTES = ["company_name", "country", "segment"]
 
@@ -29,19 +28,18 @@ def column_projection(df: DataFrame, columns: dict[str, str] | list[str]) -> Dat
 
 def join_fee_schedule(payments: DataFrame, fee_schedule: DataFrame) -> DataFrame:
     """Add the markup band by corridor; a corridor listed twice repeats its payments."""
-    return lookup_join(payments, fee_schedule, "corridor", "left")
+    return payments.join(fee_schedule, "corridor", "left")
 
 
 def join_targets(monthly: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the month's revenue target after aggregation; a repeated month repeats the row."""
-    return lookup_join(monthly, targets, "month_start", "left")
+    return monthly.join(targets, "month_start", "left")
 
 
 def priced_payments(clean_txn: DataFrame, fee_schedule: DataFrame, rates: dict | None = None) -> DataFrame:
     """Completed payments priced against the fee schedule (no client attributes).
 
-    The schedule is a lookup of a few rows, broadcast after a size check, so
-    pricing adds no shuffle. A corridor listed twice repeats its payments; an
+    Spark broadcasts the schedule while it is small, so pricing adds no shuffle. A corridor listed twice repeats its payments; an
     unlisted corridor gets NULL markup revenue.
     """
     amount, fee = F.col("send_amount"), F.col("processing_fee_pct")
@@ -58,28 +56,18 @@ def priced_payments(clean_txn: DataFrame, fee_schedule: DataFrame, rates: dict |
     )
 
 
-def join_clients(payments: DataFrame, clients: DataFrame, split_heavy: bool = False) -> DataFrame:
+def join_clients(payments: DataFrame, clients: DataFrame) -> DataFrame:
     """Add company name, country and segment; payments of unknown clients are kept.
 
-    Client ids are unique, so the join never multiplies payments. For
-    per-payment facts pass ``split_heavy``: clients holding a large share
-    of the payments are joined by broadcast apart from the rest
-    (``skew_split_join``). Aggregated facts (one row per client and period)
-    need no split.
+    Client ids are unique, so the join never multiplies payments. Adaptive
+    execution splits the partitions of clients with very many payments.
     """
-    register = clients.select("client_id", *CLIENT_ATTRIBUTES)
-    if split_heavy:
-        return skew_split_join(payments, register, "client_id", "left")
-    return payments.join(register, "client_id", "left")
+    return payments.join(clients.select("client_id", *CLIENT_ATTRIBUTES), "client_id", "left")
 
 
-def enriched_transactions(priced: DataFrame, clients: DataFrame, split_heavy: bool = True) -> DataFrame:
-    """The priced payment fact with client attributes, in its published column order.
-
-    ``split_heavy`` finds heavy clients first (an eager pass); a lazily
-    published view passes False and leaves skew to adaptive execution.
-    """
-    return column_projection(join_clients(priced, clients, split_heavy=split_heavy), ENRICHED_COLUMNS)
+def enriched_transactions(priced: DataFrame, clients: DataFrame) -> DataFrame:
+    """The priced payment fact with client attributes, in its published column order."""
+    return column_projection(join_clients(priced, clients), ENRICHED_COLUMNS)
 
 
 def monthly_summary(priced: DataFrame, targets: DataFrame) -> DataFrame:

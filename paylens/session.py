@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,8 +32,12 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "paylens",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings applied."""
+                  extra: dict[str, str] | None = None, shared: str | None = None) -> SparkSession:
+    """Return a session with the recommended settings applied.
+
+    ``shared`` is the folder for ``spark.checkpoint.dir``, where the cluster
+    does not already name one.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -42,6 +45,8 @@ def build_session(master: str | None = None, app_name: str = "paylens",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shared:
+        builder = builder.config("spark.checkpoint.dir", shared)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -51,21 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Snapshots, published tables, stream checkpoints and lineage cuts are
-    written below it, so every executor can reach them. The setting is read
-    from the session. On a cluster a job that needs it fails with a clear
-    message when it is unset; only a single-machine (``local``) session gets
-    a fresh folder of its own.
+    written below it, so every executor can reach them. A job that needs it
+    fails with a clear message when it is unset.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        # A single-machine session: every task runs here, so a fresh local folder is shared.
-        value = tempfile.mkdtemp(prefix="paylens-")
-        spark.conf.set("spark.checkpoint.dir", value)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return value.rstrip("/")
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger("paylens.loads")
+
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write ``df`` as Parquet and return the rows written.
@@ -25,8 +28,9 @@ def parquet_snapshot_sink(df: DataFrame, path: str) -> int:
     return write_counted(df, path, "overwrite")
 
 
-def load_row_audit(name: str, rows: int) -> tuple[str, int]:
-    return (name, rows)
+def load_row_audit(name: str, rows: int) -> None:
+    """Report how many rows a load wrote, in the log."""
+    LOG.info("%s: %d rows written", name, rows)
 
 
 def _quote(name: str) -> str:

@@ -4,6 +4,7 @@ from paylens.functions import sqltext as S
 
 _FIRST = """(SELECT * FROM payment_feed
              QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, batch_id, line_no) = 1)"""
+_FIRST_WITH_CLIENT = _FIRST.replace("FROM payment_feed", "FROM payment_feed WHERE client_id IS NOT NULL")
 _COLS = ("transaction_id, client_id, transaction_date, send_currency, receive_currency, send_amount, "
          "receive_amount, fx_rate_applied, processing_fee_pct, status")
 
@@ -23,7 +24,7 @@ SELECT date_trunc('hour', transaction_date) AS hour_start, {S.corridor('send_cur
 FROM {_FIRST} WHERE status = 'completed' GROUP BY ALL"""
 
 STREAM_CLIENT_SESSIONS_SQL = f"""
-WITH f AS (SELECT client_id, transaction_id, transaction_date, send_amount FROM {_FIRST}
+WITH f AS (SELECT client_id, transaction_id, transaction_date, send_amount FROM {_FIRST_WITH_CLIENT}
            WHERE client_id IS NOT NULL AND transaction_date IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(transaction_date) OVER w IS NULL
                        OR epoch_us(transaction_date) - epoch_us(lag(transaction_date) OVER w) > 1800000000

@@ -18,11 +18,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "paylens-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "paylens-tests", shuffle_partitions=8, shared=tempfile.mkdtemp(prefix="paylens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paylens-ckpt-"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     yield session
 
 

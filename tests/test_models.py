@@ -33,5 +33,5 @@ def test_client_mart_with_sliced_ranking_matches_sql(spark, odd):
     from paylens.sources.tables import Sources
 
     src = Sources(spark, odd)
-    mart = marts.client_performance(jobs._priced(src), jobs._clients(src), single_task_rows=0)
+    mart = marts.client_performance(jobs._priced(src), jobs._clients(src))
     assert_matches_sql(mart, odd, marts_sql.CLIENT_PERFORMANCE_SQL)

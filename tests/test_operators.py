@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.decimals import exact_ratio
 from paylens.functions.text import title_case
-from paylens.operators.ranking import rank_within, sliced_rank
+from paylens.operators.ranking import rank_within
 from paylens.operators.sequences import sessionize, with_predecessor
 
 
@@ -28,7 +28,7 @@ def _brute_rank(rows, descending, nulls_first):
 
 
 @pytest.mark.parametrize("descending,nulls_first", [(True, True), (True, False), (False, True), (False, False)])
-def test_sliced_rank_equals_brute_force(spark, descending, nulls_first):
+def test_rank_within_equals_brute_force(spark, descending, nulls_first):
     rnd = random.Random(5)
     rows = [(i, rnd.choice(["a", "b", None]), rnd.choice([None, Decimal(rnd.randint(0, 40))]))
             for i in range(600)]
@@ -104,15 +104,14 @@ def test_title_case_runs(spark):
     assert got == ["Smith-Jones Llc", "O'Neil, 3m Co", "Árvíz_Tűrő Kft.", None, "", "  Double  Space "]
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10_000])
-def test_lower_median_equals_brute_force(spark, single_task_rows):
+def test_lower_median_equals_brute_force(spark):
     from paylens.operators.ranking import lower_median
 
     rnd = random.Random(11)
     rows = [(rnd.choice(["x", "y", None]), rnd.choice([None] + [Decimal(rnd.randint(1, 60)) for _ in range(5)]))
             for _ in range(700)]
     df = spark.createDataFrame(rows, "g string, v decimal(10,0)")
-    got = {r.g: r.median for r in lower_median(df, ["g"], "v", slices=6, single_task_rows=single_task_rows).collect()}
+    got = {r.g: r.median for r in lower_median(df, ["g"], "v", slices=6).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         vals = sorted(r[1] for r in rows if r[0] == g and r[1] is not None)
@@ -120,22 +119,6 @@ def test_lower_median_equals_brute_force(spark, single_task_rows):
     assert got == want
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from paylens.operators.joins import heavy_keys, skew_split_join
-
-    rnd = random.Random(2)
-    # One made-up key holds most rows; NULL keys and keys missing from the dimension are included.
-    fact = [(i, rnd.choice(["hot"] * 6 + ["k1", "k2", "k3", None, "gone"])) for i in range(500)]
-    dim = [("hot", "H"), ("k1", "A"), ("k2", "B"), ("k3", "C"), ("unused", "Z")]
-    f = spark.createDataFrame(fact, "id int, key string")
-    d = spark.createDataFrame(dim, "key string, attr string")
-    assert heavy_keys(f, "key", 0.3) == ["hot"]
-    for how in ("left", "inner"):
-        got = sorted(map(tuple, skew_split_join(f, d, "key", how, min_share=0.3).select("id", "key", "attr")
-                         .collect()), key=str)
-        want = sorted(map(tuple, f.join(d, "key", how).select("id", "key", "attr").collect()), key=str)
-        assert got == want
-
 
 def test_hour_floor_ignores_the_session_time_zone(spark):
     from paylens.functions.dates import hour_floor

@@ -73,5 +73,5 @@ def test_rate_anomalies_with_sliced_median_match_sql(spark, odd):
     from paylens.plans import audits
     from paylens.sources.tables import Sources
 
-    report = audits.fx_rate_anomalies(Sources(spark, odd).payments, single_task_rows=0)
+    report = audits.fx_rate_anomalies(Sources(spark, odd).payments)
     assert_matches_sql(report, odd, audits_sql.FX_RATE_ANOMALIES_SQL)
