@@ -54,8 +54,9 @@ def train_language(docs: DataFrame, per_language: int = 600, size: int = 16, epo
 
     Takes about ``per_language`` documents of each language, picked by a hash of
     ``doc_id``. A fifth of them sets the softmax scale and the acceptance limit,
-    below which a share of ``reject`` of them at most would fall. Fails on a
-    table without any language.
+    which lies little above the probability of a text with no known subword and
+    leaves out a share of ``reject`` of them at most. Fails on a table without
+    any language.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang"))
     chosen, counts = class_sample(rows, "lang", per_language)
@@ -86,7 +87,8 @@ def train_language(docs: DataFrame, per_language: int = 600, size: int = 16, epo
     raw, truth = np.array([n @ table[b] for _, b, n, _ in judged]).reshape(-1, len(languages)), np.array([y for y, *_ in judged], int)
     scale = min((2.0 ** (p / 2) for p in range(-6, 13)), key=lambda s: -np.log(softmax(s * raw)[np.arange(len(raw)), truth] + 1e-9).sum())
     best = softmax(scale * raw).max(axis=1) if len(raw) else np.ones(1)
-    accept = min(0.5, float(np.quantile(best, reject)))
+    chance = 1 / len(languages)  # what a text without any known subword gets
+    accept = min(chance + 0.15 * (1 - chance), float(np.quantile(best, reject)))
     return LanguageModel(np.ascontiguousarray(table.T), languages, scale, accept)
 
 
