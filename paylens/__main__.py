@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?", help="folder holding payments.parquet, client_accounts.parquet, ...")
     parser.add_argument("--output", help="write the result as Parquet to this path (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--shared", help="folder that all executors reach, where spark.checkpoint.dir names none")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from the environment")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.source_dir:
         parser.error(f"unknown job or missing source folder: {args.job!r}")
-    spark = build_session(args.master, f"paylens-{args.job}")
+    spark = build_session(args.master, f"paylens-{args.job}", shared=args.shared)
     result = known[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
