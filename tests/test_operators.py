@@ -34,7 +34,7 @@ def test_rank_within_equals_brute_force(spark, descending, nulls_first):
             for i in range(600)]
     df = spark.createDataFrame(rows, "k int, g string, v decimal(10,0)")
     want = _brute_rank(rows, descending, nulls_first)
-    for ranked in (sliced_rank(df, ["g"], "v", "r", descending=descending, nulls_first=nulls_first, slices=5),
+    for ranked in (rank_within(df, ["g"], "v", "r", descending=descending, nulls_first=nulls_first, slices=5),
                    rank_within(df, ["g"], "v", "r", descending=descending, nulls_first=nulls_first)):
         got = {row.k: row.r for row in ranked.collect()}
         assert got == want
