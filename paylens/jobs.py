@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from paylens import policy as P
 from paylens.operators import trends
 from paylens.operators.loads import PaymentStore
-from paylens.plans import analytics, audits, dashboards, feed, learning, loads, marts, refresh, silver, staging
+from paylens.plans import (analytics, audits, changes, churn_backtest, dashboards, exports, feed, learning, loads, marts,
+                           morning, refresh, silver, staging)
 from paylens.session import run_folder
 from paylens.sources.sinks import load_row_audit
 from paylens.streaming import feed as streams
@@ -478,3 +479,59 @@ def corridor_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 def client_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: the share of HUF revenue held by the top 1%, 5% and 10% of paying clients."""
     return analytics.client_concentration(_priced(Sources(spark, source_dir)))
+
+
+def client_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge repeated registrations into one record per company and write the merged register."""
+    src = Sources(spark, source_dir)
+    merged = audits.client_master(src.client_accounts, staging.clean_transactions(src.payments), _priced(src))
+    return refresh.publish_mart(spark, "client_master", merged)
+
+
+def split_payment_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients whose payments below the large-payment limit reach it together within 24 hours."""
+    return audits.split_payment_suspects(Sources(spark, source_dir).payments)
+
+
+# Changes over time ---------------------------------------------------------------
+
+def dated_payment_pricing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every completed payment priced with the markup in force on its own day."""
+    src = Sources(spark, source_dir)
+    return changes.dated_payment_pricing(staging.clean_transactions(src.payments), src.fee_schedule_history)
+
+
+def stored_status_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored payments whose status has changed in the feed, with the effect on HUF revenue."""
+    src = Sources(spark, source_dir)
+    return changes.stored_status_corrections(src.payments, src.payment_feed, staging.clean_fee_schedule(src.fee_schedule))
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in HUF revenue per corridor, split into volume and margin effects."""
+    return changes.revenue_change_drivers(_priced(Sources(spark, source_dir)))
+
+
+def client_health_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients per month by health label and the label one month earlier."""
+    return changes.client_health_transitions(_priced(Sources(spark, source_dir)))
+
+
+def churn_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lapse scores of past months beside what the clients did next."""
+    return churn_backtest.churn_model_backtest(Sources(spark, source_dir).payment_archive)
+
+
+def dashboard_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the three marts in display order as one snapshot; returns its table of contents."""
+    src = Sources(spark, source_dir)
+    return exports.dashboard_export(spark, _priced(src), _clients(src), staging.clean_targets(src.revenue_targets),
+                                    run_folder(spark, "dashboard_export"))
+
+
+def morning_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the feed into a store made of the payments table, update monthly revenue, report the changes."""
+    src, folder = Sources(spark, source_dir), run_folder(spark, "morning_refresh")
+    return morning.morning_refresh(spark, PaymentStore(spark, src.payments, f"{folder}/store"), src.payment_feed,
+                                   staging.clean_fee_schedule(src.fee_schedule),
+                                   morning.MonthlyRevenueMart(spark, f"{folder}/monthly_revenue"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from paylens.functions.dates import seconds_between
 from paylens.functions.decimals import dec, exact_ratio
 from paylens.functions.text import name_key
 from paylens.operators.joins import join_on_keys
-from paylens.operators.ranking import lower_median
+from paylens.operators.ranking import lower_median, rank_within
 from paylens.operators.sequences import with_predecessor
 from paylens.plans.staging import completed_filter
+from paylens.session import ensure_checkpoint_dir
 
 
 def payment_status_rates(payments: DataFrame) -> DataFrame:
@@ -68,6 +70,58 @@ def duplicate_registration_candidates(clients: DataFrame) -> DataFrame:
         "client_id", "company_name", "name_key", "group_size", "first_client_id")
 
 
+def client_master(clients: DataFrame, clean_txn: DataFrame, priced: DataFrame) -> DataFrame:
+    """One record per company: its registrations under one normalised name, ranked by HUF revenue.
+
+    A client without a name is a company of its own. Payments are added up per
+    client before they meet the register.
+    """
+    key = name_key(F.col("company_name"))
+    company = F.when(F.length(key) > 0, F.concat(F.lit("name "), key)).otherwise(F.concat(F.lit("client "), F.col("client_id")))
+    paid = clean_txn.groupBy("client_id").agg(F.count(F.lit(1)).alias("payments"))
+    earned = priced.groupBy("client_id").agg(F.sum("total_revenue_huf").alias("revenue"))
+    members = (clients.withColumn("_company", company)
+               .join(paid, "client_id", "left").join(earned, "client_id", "left"))
+
+    def first_known(name: str) -> F.Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("client_id"))).alias(name)
+
+    ensure_checkpoint_dir(clients.sparkSession)
+    merged = members.groupBy("_company").agg(
+        F.min("client_id").alias("company_id"), F.sort_array(F.collect_set("client_id")).alias("client_ids"),
+        F.min_by("company_name", "client_id").alias("company_name"), first_known("country"), first_known("segment"),
+        F.min("onboarded_date").alias("onboarded_date"), F.coalesce(F.sum("payments"), F.lit(0)).alias("payments"),
+        F.sum("revenue").cast("decimal(38,2)").alias("total_revenue_huf"),
+    ).withColumn("_company", F.lit("all")).checkpoint()
+    return rank_within(merged, ["_company"], "total_revenue_huf", "revenue_rank", nulls_first=False).drop("_company")
+
+
+def split_payment_suspects(payments: DataFrame, limit: Decimal = Decimal(100_000_000)) -> DataFrame:
+    """Clients whose payments stay below the limit one by one but reach it together within 24 hours.
+
+    Each payment adds its amount when made and takes it away 24 hours later, so
+    a running sum gives the total of any moment. Sums run per client and day,
+    opened with the payments of the day before.
+    """
+    day_micros = 86_400_000_000
+    at, amount = dates.epoch_micros(F.col("transaction_date")), pricing.huf_amount(F.col("send_amount"), F.col("send_currency"))
+    made = completed_filter(payments).where(F.col("client_id").isNotNull() & F.col("transaction_date").isNotNull()).select(
+        "client_id", F.col("transaction_date").cast("date").alias("day"), at.alias("at"), amount.alias("huf"))
+    next_day = F.date_add("day", 1)
+    opening = F.col("at") - F.pmod(F.col("at"), F.lit(day_micros)) + day_micros
+
+    def step(day: F.Column, at: F.Column, change: F.Column, own: bool) -> F.Column:
+        return F.struct(day.alias("day"), at.alias("at"), change.cast("decimal(29,2)").alias("change"), F.lit(own).alias("own"))
+
+    steps = made.where((F.col("huf") > 0) & (F.col("huf") < F.lit(limit))).select("client_id", F.explode(F.array(
+        step(F.col("day"), F.col("at"), F.col("huf"), True), step(next_day, opening, F.col("huf"), False),
+        step(next_day, F.col("at") + day_micros, -F.col("huf"), False))).alias("_step")).select("client_id", "_step.*")
+    so_far = Window.partitionBy("client_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    return (steps.withColumn("total", F.sum("change").over(so_far)).where(F.col("own") & (F.col("total") >= F.lit(limit)))
+            .groupBy("client_id", "day")
+            .agg(F.count(F.lit(1)).alias("flagged_payments"), F.max("total").cast("decimal(38,2)").alias("peak_total_huf")))
+
+
 def duplicate_payment_suspects(payments: DataFrame, window_seconds: int = 600) -> DataFrame:
     """Completed payments repeating client, currency and amount within the window of the previous one."""
     keys = ["client_id", "send_currency", "send_amount"]

@@ -28,6 +28,7 @@ MART_TABLES = {
     "executive_summary": f"{MARTS_DB}.executive_summary",
     "corridor_performance": f"{MARTS_DB}.corridor_performance",
     "client_performance": f"{MARTS_DB}.client_performance",
+    "client_master": f"{MARTS_DB}.client_master",
 }
 
 
@@ -39,9 +40,14 @@ def _database(spark: SparkSession, name: str) -> None:
     sinks.ensure_database(spark, name, f"{table_root(spark)}/{name}.db")
 
 
+def ensure_marts(spark: SparkSession) -> None:
+    """Create the database of the marts if it does not exist yet."""
+    _database(spark, MARTS_DB)
+
+
 def publish_mart(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Overwrite one mart's table in full and return it."""
-    _database(spark, MARTS_DB)
+    ensure_marts(spark)
     sinks.load_row_audit(MART_TABLES[name], sinks.mart_materialize(spark, rows, MART_TABLES[name], table_root(spark)))
     return spark.table(MART_TABLES[name])
 
@@ -116,7 +122,7 @@ def full_refresh(spark: SparkSession, payments: DataFrame, clients: DataFrame, t
                    ("clean_targets", clean_tgt), ("clean_fee_schedule", clean_fee)]}
         staged = {name: (f"{work_dir}/{name}", fut.result()) for name, fut in writes.items()}
         counted = {name: fut.result() for name, fut in counts.items()}
-    _database(spark, MARTS_DB)
+    ensure_marts(spark)
     for name, (path, _) in staged.items():
         sinks.point_table_at(spark, MART_TABLES[name], path)
     rows = [

@@ -58,6 +58,18 @@ PLAN_WORKBOOKS = StructType([
     StructField("content", BinaryType()),
 ])
 
+FEE_SCHEDULE_HISTORY = StructType([
+    StructField("price_id", LongType()),
+    StructField("corridor", StringType()),
+    StructField("valid_from", DateType()),
+    StructField("target_markup_pct", DoubleType()),
+    StructField("min_markup_pct", DoubleType()),
+    StructField("max_markup_pct", DoubleType()),
+])
+
+PAYMENT_ARCHIVE = StructType([f for f in PAYMENT_FIELDS if f.name in (
+    "transaction_id", "client_id", "transaction_date", "send_currency", "send_amount", "status")])
+
 SOURCES = {
     "payments": PAYMENTS,
     "client_accounts": CLIENT_ACCOUNTS,
@@ -65,4 +77,6 @@ SOURCES = {
     "revenue_targets": REVENUE_TARGETS,
     "fee_schedule": FEE_SCHEDULE,
     "plan_workbooks": PLAN_WORKBOOKS,
+    "fee_schedule_history": FEE_SCHEDULE_HISTORY,
+    "payment_archive": PAYMENT_ARCHIVE,
 }
