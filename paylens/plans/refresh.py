@@ -28,7 +28,6 @@ MART_TABLES = {
     "executive_summary": f"{MARTS_DB}.executive_summary",
     "corridor_performance": f"{MARTS_DB}.corridor_performance",
     "client_performance": f"{MARTS_DB}.client_performance",
-    "client_master": f"{MARTS_DB}.client_master",
 }
 
 
@@ -48,8 +47,9 @@ def ensure_marts(spark: SparkSession) -> None:
 def publish_mart(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Overwrite one mart's table in full and return it."""
     ensure_marts(spark)
-    sinks.load_row_audit(MART_TABLES[name], sinks.mart_materialize(spark, rows, MART_TABLES[name], table_root(spark)))
-    return spark.table(MART_TABLES[name])
+    table = f"{MARTS_DB}.{name}"
+    sinks.load_row_audit(table, sinks.mart_materialize(spark, rows, table, table_root(spark)))
+    return spark.table(table)
 
 
 def publish_bronze(spark: SparkSession, name: str, path: str, rows: int) -> DataFrame:
