@@ -56,19 +56,20 @@ class ChunkIds:
 
     def learn(self, known: dict[str, bytes], chunks: set[str], before: str) -> None:
         """Encode new chunks; letters followed by punctuation are two pieces of their own."""
-        whole, split = {}, []
+        words, tails = {}, {}  # of chunks that are not a word themselves
         for chunk in chunks:
-            match = PUNCTUATED.fullmatch(chunk)
-            word, tail = match.groups() if match else (chunk, "")
+            word = chunk
+            if not chunk.isalpha():
+                match = PUNCTUATED.fullmatch(chunk)
+                if match:
+                    word, tails[chunk] = match.groups()
             if self.fold and word.isascii():
                 word = word.lower()
-            split.append((chunk, word, tail))
-            if word not in known:
-                whole[before + word] = (known, word)
-            if tail and tail not in self.first:
-                whole.setdefault(tail, (self.first, tail))
-        for (target, key), ids in zip(whole.values(), self.encode(list(whole)), strict=True):
-            target[key] = ids
-        for chunk, word, tail in split:
-            if tail or word != chunk:
-                known[chunk] = known[word] + (self.first[tail] if tail else b"")
+            if word is not chunk:
+                words[chunk] = word
+        new = [w for w in {*(chunks - words.keys()), *words.values()} if w not in known]
+        known.update(zip(new, self.encode([before + w for w in new] if before else new), strict=True))
+        ends = [t for t in set(tails.values()) if t not in self.first]
+        self.first.update(zip(ends, self.encode(ends), strict=True))
+        for chunk, word in words.items():
+            known[chunk] = known[word] + self.first[tails[chunk]] if chunk in tails else known[word]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -9,22 +10,57 @@ import numpy as np
 
 from paylens.llm.chunk_ids import ChunkIds
 
+RUN = 64  # words encoded as one text
+
+
+class Library:
+    """The tokenizer in this JSON, without added special tokens, truncation or padding."""
+
+    def __init__(self, content: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(content.decode())
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        # Words show in the ids: vocabularies mark either a word's last token or, with a space, its first.
+        suffix = json.loads(content)["model"].get("end_of_word_suffix")
+        self.marks_end = bool(suffix)
+        vocab = self.tokenizer.get_vocab()
+        self.edge = np.zeros(max(vocab.values()) + 1, bool)
+        self.edge[[n for piece, n in vocab.items() if (piece.endswith(suffix) if suffix else piece.startswith("Ġ"))]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        words = [t for t in texts if t[:1] == " " and t[1:].isalpha()]
+        known = self.encode_words(words) if len(words) > 1 else {}
+        others = [t for t in texts if t not in known]
+        for text, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[text] = np.array(found.ids, "<u4").tobytes()
+        return list(map(known.__getitem__, texts))
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters behind one space each, many encoded as one text and told apart by their edges.
+
+        Leaves out runs with a word that the tokenizer cuts up.
+        """
+        known = {}
+        runs = [words[n:n + RUN] for n in range(0, len(words), RUN)]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(list(map("".join, runs)), add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            edges = 4 * (np.flatnonzero(self.edge[ids]) + self.marks_end)
+            if len(edges) == len(run):
+                cuts, packed = edges.tolist(), ids.tobytes()
+                cuts = [0, *cuts] if self.marks_end else [*cuts, len(packed)]
+                known.update(zip(run, [packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
+        return known
+
 
 @lru_cache(maxsize=2)
 def library_ids(tokenizer: bytes, fold: bool = False) -> ChunkIds:
-    """Ids under the tokenizer in this JSON, without added special tokens, truncation or padding.
+    """Ids of whole texts under this tokenizer file.
 
     ``fold`` is for tokenizers that lower case. Call it inside a task; later
     tasks of the same worker process find its words again.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_str(tokenizer.decode())
-    library.no_truncation()
-    library.no_padding()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return ChunkIds(encode, fold=fold)
+    return ChunkIds(Library(tokenizer).encode, fold=fold)
