@@ -4,7 +4,9 @@ A document is the bag of its five-word shingles, weighted by how often each
 occurs. Every shingle sends arrivals at a rate equal to its weight to random
 registers; a register keeps the shingle that arrives first, so two sketches
 agree in a register with the probability Jaccard similarity of their
-documents. Documents that agree in a band of registers are compared exactly.
+documents. Documents that agree in a band of registers are compared exactly:
+first with two of their bucket, then, where a bucket still holds several
+classes, with all that share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.corpus import slices, texts_by_id, utf8, written
@@ -126,6 +128,96 @@ def classes(links: DataFrame) -> DataFrame:
             return found
 
 
+def with_first_and_last(keyed: DataFrame, key: str) -> DataFrame:
+    """Pairs (``a`` above ``b``) of every document with the first and the last one that has the same key."""
+    ends = keyed.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(F.col("low") < F.col("high"))
+    return (keyed.join(written(ends, "near-duplicates"), key).select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+            .where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def with_class(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Adds ``class_id``; a document without links is a class of its own."""
+    return rows.join(found, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def unsettled(banded: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents in buckets where some pair of different classes was not compared."""
+    banded = written(with_class(banded, found), "near-duplicates")
+    # Up to three documents, the first and the last make all pairs.
+    buckets = (banded.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+               .where((F.col("n") > 3) & (F.col("low") < F.col("high"))).select("band"))
+    return banded.join(written(buckets, "near-duplicates"), "band").select("doc_id").distinct()
+
+
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """The shingles by which each document finds all that are similar: ``doc_id``, ``shingle``, ``size`` and ``rest``.
+
+    All shingles are ordered from rare to common; ``size`` counts those of the
+    document and ``rest`` those from this one on. Similar documents share at
+    least ``threshold`` of either's shingles, so the first that they share has
+    at least as many behind it. Shingles of one document only are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1_000_000):
+            hashed, row = shingles(*utf8(batch["text"]))
+            _, at = np.unique(mix(hashed, row.astype(np.uint64)), return_index=True)
+            hashed, row = hashed[at], row[at]
+            size = np.bincount(row, minlength=batch.num_rows)[row]
+            yield pa.record_batch([batch["doc_id"].take(pa.array(row)), pa.array(hashed.view(np.int64)), pa.array(size, pa.int64())],
+                                  ["doc_id", "shingle", "size"])
+
+    every = written(texts.select("doc_id", "text").mapInArrow(run, "doc_id long, shingle long, size long"), "near-duplicates")
+    shared = written(every.groupBy("shingle").agg(F.count("*").alias("documents")).where(F.col("documents") > 1), "near-duplicates")
+    from_common = Window.partitionBy("doc_id").orderBy(F.desc("documents"), F.desc("shingle"))
+    return (every.join(shared, "shingle").withColumn("rest", F.row_number().over(from_common))
+            .where(F.col("rest") >= threshold * F.col("size") - 1e-6).select("doc_id", "shingle", "size", "rest"))
+
+
+def across_classes(rare: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (``a`` above ``b``) of different classes that can be similar, from rare shingles with ``class_id``.
+
+    Of the class most common at a shingle, documents meet only those of other
+    classes, so a large class costs no pairs of its own.
+    """
+    main = (rare.groupBy("shingle", "class_id").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
+            .where(F.col("classes") > 1).select("shingle", "main"))
+    rare = written(rare.join(written(main, "near-duplicates"), "shingle").withColumn("is_main", F.col("class_id") == F.col("main")), "near-duplicates")
+    share = threshold / (1 + threshold)  # of both sizes, that similar documents have in common
+    # The smaller document of a pair needs more shingles behind the first shared one.
+    small = rare.where(F.col("rest") >= 2 * share * F.col("size") - 1e-6).select(
+        "shingle", F.col("is_main").alias("others_only"), F.col("doc_id").alias("a"), F.col("class_id").alias("a_class"),
+        F.col("size").alias("a_size"), F.col("rest").alias("a_rest"))
+    large = rare.select("shingle", F.explode(F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("others_only"),
+                        F.col("doc_id").alias("b"), "class_id", "size", "rest")
+    fits = ((F.col("a_class") != F.col("class_id")) & (F.col("a_size") <= F.col("size"))
+            & (F.least("a_rest", "rest") >= share * (F.col("a_size") + F.col("size")) - 1e-6))
+    return (small.join(large, ["shingle", "others_only"]).where(fits)
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def linked_classes(banded: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id`` and ``class_id`` of the linked documents among those that share a ``band``."""
+    links = written(similar_pairs(written(with_first_and_last(banded, "band"), "near-duplicates"), docs, threshold), "near-duplicates")
+    found = classes(links)
+    open_ = written(unsettled(banded, found), "near-duplicates")
+    if open_.isEmpty():
+        return found
+    texts = written(texts_by_id(docs).join(open_.hint("shuffle_hash"), "doc_id"), "near-duplicates")
+    rare = written(rare_shingles(texts, threshold), "near-duplicates")
+    for pairs in (lambda keyed: with_first_and_last(keyed, "shingle"), lambda keyed: across_classes(keyed, threshold)):
+        # Pairs within a class would add nothing.
+        new = pairs(written(with_class(rare, found), "near-duplicates"))
+        of_a, of_b = (with_class(open_, found).select(F.col("doc_id").alias(n), F.col("class_id").alias(n + "_class")) for n in "ab")
+        new = new.join(of_a, "a").join(of_b, "b").where(F.col("a_class") != F.col("b_class")).select("a", "b")
+        more = written(similar_pairs(written(new, "near-duplicates"), texts, threshold), "near-duplicates")
+        if not more.isEmpty():
+            links = links.union(more)
+            found = classes(links)
+    return found
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of near-duplicates of every document: ``doc_id``, ``class_id`` and ``representative``.
 
@@ -133,20 +225,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shingles is at least ``threshold``; a class is what links connect, named by
     its smallest ``doc_id``, whose document represents it. Equal texts are
     sketched alike and compared once. In every band, documents are compared with
-    the first and the last document of their bucket, so the work grows with the
-    documents, not with pairs. A text that is missing or has no word is a class
-    of its own. Other columns are left out.
+    the first and the last document of their bucket, which joins large classes
+    without all their pairs. Documents of buckets that still hold several
+    classes are then compared with every similar one of another class. A text
+    that is missing or has no word is a class of its own. Other columns are left
+    out.
     """
     all_ = written(sketched(docs), "near-duplicates")
     copies = all_.where(F.col("same").isNotNull()).groupBy("same").agg(F.min("doc_id").alias("first_id"))
     copies = written(copies, "near-duplicates")
     banded = (all_.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id")
               .select("doc_id", F.explode("bands").alias("band")))
-    buckets = (banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .where(F.col("low") < F.col("high")))
-    candidates = (banded.join(buckets, "band").select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-                  .where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    found = classes(similar_pairs(written(candidates, "near-duplicates"), docs, threshold))
+    found = linked_classes(banded, docs, threshold)
     named = copies.join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "same", F.coalesce("class_id", "first_id").alias("class_id"))
     return (all_.select("doc_id", "same").join(named, "same", "left")

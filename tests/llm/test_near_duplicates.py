@@ -57,5 +57,16 @@ def test_one_large_group_and_a_common_passage(spark):
     assert [r.class_id for r in rows] == [0] * 150 + list(range(150, 300))
 
 
+def test_pairs_among_documents_that_share_most_of_their_text(spark):
+    passage, texts = prose(3, 160), []
+    for n in range(120):  # 0.74 alike because of the passage, 0.84 in pairs
+        texts += [" ".join([passage, prose(1000 + n, 12), prose(2000 + 2 * n + k, 16)]) for k in range(2)]
+    random.Random(5).shuffle(texts)
+    classes = expected(texts)
+    assert len(set(classes)) == 120
+    rows = near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.class_id for r in rows] == classes
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
