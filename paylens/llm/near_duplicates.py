@@ -4,7 +4,8 @@ A document is the bag of its five-word shingles, weighted by how often each
 occurs. Every shingle sends arrivals at a rate equal to its weight to random
 registers; a register keeps the shingle that arrives first, so two sketches
 agree in a register with the probability Jaccard similarity of their
-documents. Documents that agree in a band of registers are compared exactly:
+documents. A document that repeats shingles gets a second sketch in which each
+counts once, as in the comparison that decides. Documents that agree in a band of registers are compared exactly:
 first with two of their bucket, then, where a bucket still holds several
 classes, with all that share one of their rarest shingles.
 """
@@ -61,6 +62,14 @@ def sketch(hashed: np.ndarray, weight: np.ndarray, texts: np.ndarray, n_texts: i
     return who.reshape(n_texts, registers)
 
 
+def bands_of(registers: np.ndarray) -> np.ndarray:
+    """One hash for each band of registers."""
+    bands = mix(registers[:, ::ROWS], np.arange(BANDS, dtype=np.uint64))
+    for row in range(1, ROWS):
+        bands = mix(bands, registers[:, row::ROWS])
+    return bands
+
+
 def word_digest(text: bytes) -> bytes | None:
     """Digest of the words of a text, whatever white space is between them; None if it has none."""
     words = text.split()
@@ -76,12 +85,16 @@ def sketched(docs: DataFrame) -> DataFrame:
             n = batch.num_rows
             hashed, texts = shingles(data, ends)
             _, at, weight = np.unique(mix(hashed, texts.astype(np.uint64)), return_index=True, return_counts=True)
-            registers = sketch(hashed[at], weight.astype(float), texts[at], n, BANDS * ROWS)
-            bands = mix(registers[:, ::ROWS], np.arange(BANDS, dtype=np.uint64))
-            for row in range(1, ROWS):
-                bands = mix(bands, registers[:, row::ROWS])
+            hashed, texts = hashed[at], texts[at]
+            sets = bands_of(sketch(hashed, np.ones(len(hashed)), texts, n, BANDS * ROWS))
+            repeats = np.bincount(texts[weight > 1], minlength=n) > 0  # in all others both sketches are the same
+            own, number = repeats[texts], np.cumsum(repeats) - 1
+            bags = bands_of(sketch(hashed[own], weight[own].astype(float), number[texts[own]], int(repeats.sum()), BANDS * ROWS))
+            order = np.argsort(np.concatenate([np.arange(n), np.flatnonzero(repeats)]), kind="stable")
+            bands = np.concatenate([sets, bags])[order]
+            edges = np.concatenate([[0], np.cumsum(1 + repeats)]) * BANDS
             same = [word_digest(data[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel()))
+            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(bands.view(np.int64).ravel()))
             yield pa.record_batch([batch["doc_id"], pa.array(same, pa.binary()), lists], ["doc_id", "same", "bands"])
 
     return texts_by_id(docs).mapInArrow(run, "doc_id long, same binary, bands array<long>")
@@ -222,7 +235,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of near-duplicates of every document: ``doc_id``, ``class_id`` and ``representative``.
 
     Two documents are linked if the Jaccard similarity of their five-word
-    shingles is at least ``threshold``; a class is what links connect, named by
+    shingles, each counted once, is at least ``threshold``; a class is what links connect, named by
     its smallest ``doc_id``, whose document represents it. Equal texts are
     sketched alike and compared once. In every band, documents are compared with
     the first and the last document of their bucket, which joins large classes
@@ -235,7 +248,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = all_.where(F.col("same").isNotNull()).groupBy("same").agg(F.min("doc_id").alias("first_id"))
     copies = written(copies, "near-duplicates")
     banded = (all_.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id")
-              .select("doc_id", F.explode("bands").alias("band")))
+              .select("doc_id", F.explode(F.array_distinct("bands")).alias("band")))
     found = linked_classes(banded, docs, threshold)
     named = copies.join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "same", F.coalesce("class_id", "first_id").alias("class_id"))

@@ -68,5 +68,14 @@ def test_pairs_among_documents_that_share_most_of_their_text(spark):
     assert [r.class_id for r in rows] == classes
 
 
+def test_copies_that_repeat_a_passage(spark):
+    texts = []
+    for n in range(20):
+        base = prose(3000 + n, 300)
+        texts += [base, " ".join([base] + [" ".join(base.split()[-30:])] * 30)]
+    rows = near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.class_id for r in rows] == [n // 2 * 2 for n in range(40)]
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
