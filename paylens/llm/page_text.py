@@ -47,7 +47,7 @@ class Page(HTMLParser):
         self.template = template
         self.open: list[list] = []  # tag, first piece of text, whether it goes, running hash
         self.pieces: list[str | None] = []
-        self.articles: list[str | None] = []
+        self.articles: list[tuple[int, int]] = []  # first and last piece (exclusive) of each article
         self.subtrees: dict[int, None] = {}
         self.in_article = self.dropped = 0
 
@@ -94,23 +94,25 @@ class Page(HTMLParser):
             name = int.from_bytes(hashed.digest(), "little", signed=True)
             if self.open:
                 self.open[-1][3].update(hashed.digest())
-            inside = self.in_article
             self.in_article -= tag in ("article", "main") and not self.dropped
             self.dropped -= goes
-            if goes or (not inside and name in self.template):
-                del self.pieces[begin:]
-            elif inside and not self.in_article:
-                self.articles += [BREAK, *self.pieces[begin:], BREAK]
-                del self.pieces[begin:]
-            if not inside and tag not in INLINE and tag not in ("html", "body", "head"):
+            if not goes and not self.dropped and tag not in INLINE and tag not in ("html", "body", "head") and any(self.pieces[begin:]):
                 self.subtrees[name] = None
+            if goes or name in self.template:
+                del self.pieces[begin:]
+                while self.articles and self.articles[-1][1] > begin:
+                    self.articles.pop()
+            elif tag in ("article", "main") and not self.in_article and not self.dropped:
+                self.articles.append((begin, len(self.pieces)))
 
     def read(self, html: str) -> str:
-        """The article if the page marks one, or else all that is left of the page."""
+        """The articles that the page marks if they are most of what is left of it, or else all of that."""
         self.feed(html)
         self.close()
         self.end_from(0)
-        return blocks(self.articles) or blocks(self.pieces)
+        whole = blocks(self.pieces)
+        articles = blocks([piece for begin, end in self.articles for piece in (BREAK, *self.pieces[begin:end], BREAK)])
+        return articles if 2 * len(articles) >= len(whole) else whole
 
 
 def blocks(pieces: list[str | None]) -> str:

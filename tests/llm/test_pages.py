@@ -39,6 +39,15 @@ def test_templates_of_a_site_go(spark):
     assert found[7:] == [("same page", 9)] * 9  # copies of one page are no template
 
 
+def test_templates_within_articles_go(spark):
+    rows = [(f"https://site.example/{n}", page(f"<main><div>Join our club</div><p>Story {n}</p></main>")) for n in range(4)]
+    assert [t for t, _ in extract(spark, rows)] == [f"Story {n}" for n in range(4)]
+
+
+def test_a_story_beside_a_short_article():
+    assert Page().read(page("<div><p>The long story of this page</p></div><article>Teaser</article>")) == "The long story of this page\n\nTeaser"
+
+
 def test_missing_values_and_long_pages(spark):
     long = "word " * 300_000
     rows = [(None, None), (None, page("<p>x</p>")), ("not a url", ""), ("http://a.example", page(f"<p>{long}</p>"))]
