@@ -127,33 +127,24 @@ def blocks(pieces: list[str | None]) -> str:
     return "\n\n".join(t for t in texts if t)
 
 
-def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """``host`` and ``template``, the hashes of the subtrees found on at least ``min_pages`` different pages
-    of a host and on ``min_share`` of all its different pages.
-
-    The share keeps each list short: it has at most 1 / ``min_share`` times the elements of a page.
-    """
+def page_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """``page`` and ``template``, the hashes of its subtrees that are on at least ``min_pages`` different pages of its host."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4_000_000, "html"):
-            hosts, own, trees = [], [], []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            rows, trees = [], []
+            for n, html in enumerate(batch["html"].to_pylist()):
                 page = Page()
                 page.read(html)
-                found = [0, *page.subtrees]  # 0 stands for the page
-                hosts += [host] * len(found)
-                own += [int.from_bytes(blake2b(html.encode(), digest_size=8).digest(), "little", signed=True)] * len(found)
-                trees += found
-            yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(trees, pa.int64()), pa.array(own, pa.int64())],
-                                  ["host", "subtree", "page"])
-
-    counted = (pages.select("host", "html").mapInArrow(read, "host string, subtree long, page long")
-               .distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages")))
-    counted = counted.where((F.col("pages") >= min_pages) | (F.col("subtree") == 0))
-    return (counted.groupBy("host").agg(F.max(F.when(F.col("subtree") == 0, F.col("pages"))).alias("all_pages"),
-                                        F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "pages"))).alias("found"))
-            .select("host", F.transform(F.filter("found", lambda t: t["pages"] >= min_share * F.col("all_pages")), lambda t: t["subtree"]).alias("template"))
-            .where(F.size("template") > 0))
+                rows += [n] * len(page.subtrees)
+                trees += page.subtrees
+            at = pa.array(rows, pa.int64())
+            yield pa.record_batch([batch["host"].take(at), pa.array(trees, pa.int64()), batch["page"].take(at)], ["host", "subtree", "page"])
+
+    found = written(pages.select("host", "page", "html").mapInArrow(read, "host string, subtree long, page long").distinct(), "site-templates")
+    templates = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages).drop("pages")
+    return (found.join(written(templates, "site-templates"), ["host", "subtree"])
+            .groupBy("page").agg(F.collect_list("subtree").alias("template")))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -166,6 +157,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"),
                          F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)).alias("host"))
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))  # the same for copies
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4_000_000, "html"):
@@ -173,7 +165,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                   ["page_id", "url", "text", "n_chars"])
 
-    # Written first, so that the join deals out both sides itself and can split a large site.
-    templates = written(site_templates(pages), "site-templates")
-    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    # Written first, so that the join deals out both sides itself and can split many copies of a page.
+    templates = written(page_templates(pages), "site-templates")
+    return (pages.join(templates, "page", "left").select("page_id", "url", "html", "template")
             .mapInArrow(read, "page_id long, url string, text string, n_chars long"))

@@ -48,6 +48,11 @@ def test_a_story_beside_a_short_article():
     assert Page().read(page("<div><p>The long story of this page</p></div><article>Teaser</article>")) == "The long story of this page\n\nTeaser"
 
 
+def test_the_menu_of_a_small_section_goes(spark):
+    rows = [(f"https://site.example/{n}", page(("<div>Section menu</div>" if n < 4 else "") + f"<p>Story {n}</p>")) for n in range(60)]
+    assert [t for t, _ in extract(spark, rows)] == [f"Story {n}" for n in range(60)]
+
+
 def test_missing_values_and_long_pages(spark):
     long = "word " * 300_000
     rows = [(None, None), (None, page("<p>x</p>")), ("not a url", ""), ("http://a.example", page(f"<p>{long}</p>"))]
