@@ -30,6 +30,7 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|"
                    r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|search|share|sidebar|social|"
                    r"sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(r"(?:^|[\s_-])comments?(?:$|[\s_-])", re.I)
 # A start tag that ends an open element of these kinds.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -45,9 +46,11 @@ class Page(HTMLParser):
     def __init__(self, template: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.template = template
-        self.open: list[list] = []  # tag, first piece of text, whether it goes, running hash
+        self.open: list[list] = []  # tag, first piece of text, whether it goes, running hash, marks
         self.pieces: list[str | None] = []
         self.articles: list[tuple[int, int]] = []  # first and last piece (exclusive) of each article
+        self.marked: list[tuple[int, int, bool]] = []  # the same of each marked element, and whether it is for comments
+        self.stories: list[int] = []  # first piece of each article without a mark, also within others
         self.subtrees: dict[int, None] = {}
         self.in_article = self.dropped = 0
 
@@ -66,11 +69,11 @@ class Page(HTMLParser):
         values = {k: v or "" for k, v in attrs}
         marks = " ".join(values.get(k, "") for k in ("class", "id", "role"))
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
-        goes = tag in ASIDE or hidden or (tag not in ("html", "body", "article", "main") and bool(MARKS.search(marks)))
+        goes = tag in ASIDE or hidden
         # An article's own heading may be a <header>.
         if tag == "header" and self.in_article and not marks:
             goes = False
-        self.open.append([tag, len(self.pieces), goes, blake2b(f"<{tag} {marks}>".encode(), digest_size=8)])
+        self.open.append([tag, len(self.pieces), goes, blake2b(f"<{tag} {marks}>".encode(), digest_size=8), marks])
         self.dropped += goes
         self.in_article += tag in ("article", "main") and not self.dropped
 
@@ -90,7 +93,7 @@ class Page(HTMLParser):
     def end_from(self, first: int) -> None:
         """Ends the open elements from this one on, innermost first."""
         while len(self.open) > first:
-            tag, begin, goes, hashed = self.open.pop()
+            tag, begin, goes, hashed, marks = self.open.pop()
             name = int.from_bytes(hashed.digest(), "little", signed=True)
             if self.open:
                 self.open[-1][3].update(hashed.digest())
@@ -102,14 +105,33 @@ class Page(HTMLParser):
                 del self.pieces[begin:]
                 while self.articles and self.articles[-1][1] > begin:
                     self.articles.pop()
-            elif tag in ("article", "main") and not self.in_article and not self.dropped:
-                self.articles.append((begin, len(self.pieces)))
+                while self.marked and self.marked[-1][1] > begin:
+                    self.marked.pop()
+                while self.stories and self.stories[-1] >= begin:
+                    self.stories.pop()
+            elif tag in ("article", "main"):
+                if not self.in_article and not self.dropped:
+                    self.articles.append((begin, len(self.pieces)))
+                if not MARKS.search(marks) and any(self.pieces[begin:]):
+                    self.stories.append(begin)
+            elif tag not in ("html", "body") and MARKS.search(marks):
+                self.marked.append((begin, len(self.pieces), bool(COMMENTS.search(marks))))
+
+    def drop_marked(self) -> None:
+        """Empties marked elements, innermost first, but not those around an article or most of the text."""
+        left = sum(len(p.strip()) for p in self.pieces if p)
+        for begin, end, comments in self.marked:
+            own = sum(len(p.strip()) for p in self.pieces[begin:end] if p)
+            if not any(begin <= s < end for s in self.stories) and (comments or 2 * own <= left):
+                self.pieces[begin:end] = [BREAK] * (end - begin)
+                left -= own
 
     def read(self, html: str) -> str:
         """The articles that the page marks if they are most of what is left of it, or else all of that."""
         self.feed(html)
         self.close()
         self.end_from(0)
+        self.drop_marked()
         whole = blocks(self.pieces)
         articles = blocks([piece for begin, end in self.articles for piece in (BREAK, *self.pieces[begin:end], BREAK)])
         return articles if 2 * len(articles) >= len(whole) else whole

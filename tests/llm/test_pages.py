@@ -53,6 +53,14 @@ def test_the_menu_of_a_small_section_goes(spark):
     assert [t for t, _ in extract(spark, rows)] == [f"Story {n}" for n in range(60)]
 
 
+def test_a_marked_layout_keeps_its_story():
+    for story in ("<article><p>The story</p></article>", "<div><p>The story</p></div>"):
+        body = f"<div class='content with-sidebar'>{story}<div class='sidebar'>Links</div></div>"
+        assert Page().read(page(body)) == "The story"
+    comments = "<ol class='comment-list'><article class='comment-body'>A long reply to this story</article></ol>"
+    assert Page().read(page(f"<article>The story</article>{comments}")) == "The story"
+
+
 def test_missing_values_and_long_pages(spark):
     long = "word " * 300_000
     rows = [(None, None), (None, page("<p>x</p>")), ("not a url", ""), ("http://a.example", page(f"<p>{long}</p>"))]
