@@ -16,21 +16,23 @@ UNEVEN = re.compile(r"\s (?:\s|\Z)|[\x1c-\x1f]")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 RUNS = re.compile(r"\s*\S+|\s+")
 PUNCTUATED = re.compile(r"( ?[^\W\d_]+)([!#$%&()*+,\-./:;=?@\[\]^_`{}~\"]+)")
+LONGEST = 40  # letters of a remembered chunk; a text without spaces is one long chunk
 
 
 class ChunkIds:
     """Ids of texts as bytes (little-endian unsigned 32-bit integers), by way of remembered words.
 
     ``encode`` turns a list of strings into a list of such bytes. ``most`` bounds
-    the remembered words; beyond it they are forgotten and encoded anew.
-    ``fold`` marks a tokenizer that lowers case, so words that differ in ASCII
-    case share an entry.
+    the remembered words, of at most 40 letters each; beyond it they are forgotten
+    and encoded anew. ``fold`` marks a tokenizer that lowers case, so words that
+    differ in ASCII case share an entry.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1_200_000, fold: bool = False):
         self.encode, self.most, self.fold = encode, most, fold
         self.first: dict[str, bytes] = {"": b""}  # chunks as they stand
         self.spaced: dict[str, bytes] = {}  # chunks behind one space, kept without it
+        self.long: list[tuple[dict[str, bytes], str]] = []  # chunks to forget after this batch
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. New words of all the texts are encoded together."""
@@ -43,9 +45,13 @@ class ChunkIds:
                    for c, known_ids in zip(cut[which], ids[which], strict=True) if known_ids is None}
             if new:
                 self.learn(known, new, before)
-        return [b"".join(plain + rest) if None not in plain and None not in rest
-                else b"".join([*map(self.first.__getitem__, cut[0]), *map(self.spaced.__getitem__, cut[1])])
-                for (plain, rest), cut in zip(found, chunks, strict=True)]
+        ids = [b"".join(plain + rest) if None not in plain and None not in rest
+               else b"".join([*map(self.first.__getitem__, cut[0]), *map(self.spaced.__getitem__, cut[1])])
+               for (plain, rest), cut in zip(found, chunks, strict=True)]
+        for known, chunk in self.long:
+            known.pop(chunk, None)
+        self.long = []
+        return ids
 
     def chunks(self, text: str) -> tuple[list[str], list[str]]:
         """The text cut into chunks: those kept as they stand, then those that follow one space each."""
@@ -59,11 +65,12 @@ class ChunkIds:
         words, tails = {}, {}  # of chunks that are not a word themselves
         for chunk in chunks:
             word = chunk
-            if not chunk.isalpha():
+            # The lower case of this letter ends in an accent, which joins the punctuation.
+            if not chunk.isalpha() and "İ" not in chunk:
                 match = PUNCTUATED.fullmatch(chunk)
                 if match:
                     word, tails[chunk] = match.groups()
-            if self.fold and word.isascii():
+            if self.fold and word.isascii() and word.isalpha():
                 word = word.lower()
             if word is not chunk:
                 words[chunk] = word
@@ -73,3 +80,4 @@ class ChunkIds:
         self.first.update(zip(ends, self.encode(ends), strict=True))
         for chunk, word in words.items():
             known[chunk] = known[word] + self.first[tails[chunk]] if chunk in tails else known[word]
+        self.long += [(known, c) for c in (*chunks, *new) if len(c) > LONGEST] + [(self.first, t) for t in ends if len(t) > LONGEST]

@@ -14,15 +14,19 @@ RUN = 64  # words encoded as one text
 
 
 class Library:
-    """The tokenizer in this JSON, without added special tokens, truncation or padding."""
+    """The tokenizer in this JSON, without added special tokens, truncation or padding.
 
-    def __init__(self, content: bytes):
+    ``plain`` reads the strings of special tokens inside texts as ordinary text.
+    """
+
+    def __init__(self, content: bytes, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain
         # Words show in the ids: vocabularies mark either a word's last token or, with a space, its first.
         suffix = json.loads(content)["model"].get("end_of_word_suffix")
         self.marks_end = bool(suffix)
@@ -57,10 +61,11 @@ class Library:
 
 
 @lru_cache(maxsize=2)
-def library_ids(tokenizer: bytes, fold: bool = False) -> ChunkIds:
+def library_ids(tokenizer: bytes, fold: bool = False, plain: bool = False) -> ChunkIds:
     """Ids of whole texts under this tokenizer file.
 
-    ``fold`` is for tokenizers that lower case. Call it inside a task; later
+    ``fold`` is for tokenizers that lower case, ``plain`` reads the strings of
+    special tokens as ordinary text. Call it inside a task; later
     tasks of the same worker process find its words again.
     """
-    return ChunkIds(Library(tokenizer).encode, fold=fold)
+    return ChunkIds(Library(tokenizer, plain).encode, fold=fold)

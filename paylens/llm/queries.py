@@ -14,6 +14,7 @@ from paylens.llm.packing import pack_documents
 from paylens.llm.page_text import extract_pages
 from paylens.llm.quality_filter import judge_quality, train_quality
 from paylens.llm.repeated_spans import remove_repeats
+from paylens.llm.token_alignment import align_tokens, with_link_counts
 from paylens.llm.token_counts import count_tokens
 from paylens.llm.token_files import read_token_files, with_checksum, write_token_files
 from paylens.session import run_folder
@@ -77,3 +78,10 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "token-files")
     write_token_files(read_documents(spark, source_dir), tokenizer_file("word_bpe_49k.json"), folder, end_id=2, fold=True)
     return with_checksum(read_token_files(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common its links are."""
+    aligned = align_tokens(read_documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).drop("row")
