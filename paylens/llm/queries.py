@@ -17,6 +17,7 @@ from paylens.llm.repeated_spans import remove_repeats
 from paylens.llm.token_alignment import align_tokens, with_link_counts
 from paylens.llm.token_counts import count_tokens
 from paylens.llm.token_files import read_token_files, with_checksum, write_token_files
+from paylens.llm.web_archives import read_records, write_archives
 from paylens.session import run_folder
 
 
@@ -85,3 +86,11 @@ def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     aligned = align_tokens(read_documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).drop("row")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes all web pages to WARC archives and reads back what each record holds."""
+    folder = run_folder(spark, "web-archives")
+    index = write_archives(spark.read.parquet(f"{source_dir}/pages.parquet"), folder)
+    return read_records(index, folder, html=False).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
