@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paylens import policy as P
 from paylens.operators import trends
 from paylens.operators.loads import PaymentStore
-from paylens.plans import (analytics, audits, changes, churn_backtest, dashboards, exports, feed, learning, loads, marts,
+from paylens.plans import (analytics, audits, changes, churn_backtest, client_mart, dashboards, exports, feed, learning, loads, marts,
                            morning, refresh, silver, staging)
 from paylens.session import run_folder
 from paylens.sources.sinks import load_row_audit
@@ -55,7 +55,7 @@ def fee_band(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Priced completed payments with client attributes (heavy clients joined apart)."""
+    """Priced completed payments with client attributes."""
     src = Sources(spark, source_dir)
     return silver.enriched_transactions(_priced(src), _clients(src))
 
@@ -532,6 +532,15 @@ def dashboard_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def morning_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the feed into a store made of the payments table, update monthly revenue, report the changes."""
     src, folder = Sources(spark, source_dir), run_folder(spark, "morning_refresh")
-    return morning.morning_refresh(spark, PaymentStore(spark, src.payments, f"{folder}/store"), src.payment_feed,
-                                   staging.clean_fee_schedule(src.fee_schedule),
-                                   morning.MonthlyRevenueMart(spark, f"{folder}/monthly_revenue"))
+    fees = staging.clean_fee_schedule(src.fee_schedule)
+    # A new price list starts a new mart, so that no month mixes old and new prices.
+    mart = morning.MonthlyRevenueMart(spark, f"{folder}/monthly_revenue/prices={client_mart.price_list_key(fees)}")
+    return morning.morning_refresh(spark, PaymentStore(spark, src.payments, f"{folder}/store"), src.payment_feed, fees, mart)
+
+
+def client_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the feed into a store made of the payments table, update the client mart, show how each row moved."""
+    src, folder = Sources(spark, source_dir), run_folder(spark, "client_mart_refresh")
+    fees = staging.clean_fee_schedule(src.fee_schedule)
+    mart = client_mart.ClientMart(spark, f"{folder}/mart/prices={client_mart.price_list_key(fees)}")
+    return client_mart.client_mart_refresh(spark, PaymentStore(spark, src.payments, f"{folder}/store"), src.payment_feed, fees, mart)

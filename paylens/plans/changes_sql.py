@@ -104,3 +104,10 @@ r AS (SELECT *, sum(huf) OVER (PARTITION BY client_id ORDER BY epoch_us(transact
 SELECT client_id, CAST(transaction_date AS DATE) AS day, count(*) AS flagged_payments,
        CAST(max(running) AS DECIMAL(38,2)) AS peak_total_huf
 FROM r WHERE running >= 100000000 GROUP BY ALL"""
+
+_STANDING = "SELECT month_start, client_id, total_revenue, monthly_revenue_rank, revenue_share_pct, days_since_last_txn, client_health"
+CLIENT_MART_REFRESH_SQL = f"""
+WITH b AS ({_STANDING} FROM ({CLIENT_PERFORMANCE_SQL})),
+a AS (WITH payments AS (SELECT * FROM ({PAYMENT_FEED_MERGE_SQL})) {_STANDING} FROM ({CLIENT_PERFORMANCE_SQL}))
+SELECT a.*, b.total_revenue AS revenue_before, b.monthly_revenue_rank AS rank_before, b.client_health AS health_before
+FROM a LEFT JOIN b ON a.month_start IS NOT DISTINCT FROM b.month_start AND a.client_id IS NOT DISTINCT FROM b.client_id"""

@@ -15,7 +15,8 @@ from paylens.functions.decimals import dec, exact_ratio, round_to
 from paylens.operators import trends
 from paylens.operators.ranking import rank_within
 from paylens.plans.silver import CLIENT_ATTRIBUTES, join_clients
-from paylens.session import ensure_checkpoint_dir
+from paylens.session import run_folder
+from paylens.sources.sinks import stored
 
 EXECUTIVE_COLUMNS = [
     "month_start", "year_month", "transaction_count", "active_clients", "total_volume",
@@ -100,15 +101,43 @@ CLIENT_COLUMNS = [
 ]
 
 
+def client_standing(client_months: DataFrame, as_of: dt.date = P.REPORT_AS_OF, policy: P.Policy = P.DEFAULT) -> DataFrame:
+    """Adds what depends on a client's own months alone: prior revenue, growth, recency and health.
+
+    Takes all months of each client, one row per active month.
+    """
+    compared = client_months.select(
+        "*",
+        trends.prior_value("total_revenue", [F.col("month_start").asc_nulls_last()], ["client_id"])
+        .alias("prior_month_revenue"),
+        trends.recency_days("last_transaction_date", ["client_id"], as_of).alias("days_since_last_txn"),
+    )
+    growth = trends.growth_pct(F.col("total_revenue"), F.col("prior_month_revenue"))
+    return compared.select(
+        "*",
+        labels.outlier_mask(growth, policy.growth_outlier_limit).alias("client_revenue_mom_pct"),
+        labels.client_health(F.col("days_since_last_txn"), growth, policy.churn_days,
+                             policy.risk_days, policy.decline_pct).alias("client_health"),
+    )
+
+
+def month_standing(client_months: DataFrame) -> DataFrame:
+    """Adds each client's share of its month's revenue and its rank within the month.
+
+    Takes all clients of each month. The rank is computed with ``rank_within`` and the
+    total by aggregation, so no month has to fit in one task.
+    """
+    with_share = trends.share_of_total(client_months, ["month_start"], "total_revenue", "revenue_share_pct")
+    return rank_within(with_share, ["month_start"], "total_revenue", "monthly_revenue_rank", descending=True, nulls_first=True)
+
+
 def client_performance(priced: DataFrame, clients: DataFrame, as_of: dt.date = P.REPORT_AS_OF,
                        revenue_col: str = "total_revenue", policy: P.Policy = P.DEFAULT) -> DataFrame:
     """One row per month and client with rank, share, growth, recency and health.
 
     Payments are aggregated per (month, client) before client attributes are
     joined: client ids are unique, so this equals grouping by the attributes
-    and keeps the hot client out of the join. The monthly rank is computed
-    with ``rank_within`` and the monthly total by aggregation, so no month
-    has to fit in one task; per-client windows hold one row per active month.
+    and keeps the hot client out of the join.
     """
     per_client = priced.groupBy("month_start", "client_id").agg(
         A.transaction_count().alias("transaction_count"),
@@ -117,27 +146,10 @@ def client_performance(priced: DataFrame, clients: DataFrame, as_of: dt.date = P
         A.rounded_mean("fx_margin_pct").alias("avg_fx_margin_pct"),
         A.last_activity().alias("last_transaction_date"),
     )
-    # The ranking, totals and windows below read this aggregate several times;
-    # a reliable checkpoint computes it once and cuts the payments lineage.
-    ensure_checkpoint_dir(priced.sparkSession)
-    per_client = per_client.checkpoint()
-    with_client = per_client.select(
-        "*",
-        trends.prior_value("total_revenue", [F.col("month_start").asc_nulls_last()], ["client_id"])
-        .alias("prior_month_revenue"),
-        trends.recency_days("last_transaction_date", ["client_id"], as_of).alias("days_since_last_txn"),
-    )
-    with_share = trends.share_of_total(with_client, ["month_start"], "total_revenue", "revenue_share_pct")
-    ranked = rank_within(with_share, ["month_start"], "total_revenue", "monthly_revenue_rank",
-                         descending=True, nulls_first=True)
-    growth = trends.growth_pct(F.col("total_revenue"), F.col("prior_month_revenue"))
-    scored = ranked.select(
-        "*",
-        labels.outlier_mask(growth, policy.growth_outlier_limit).alias("client_revenue_mom_pct"),
-        labels.client_health(F.col("days_since_last_txn"), growth, policy.churn_days,
-                             policy.risk_days, policy.decline_pct).alias("client_health"),
-        labels.top_n_flag(F.col("monthly_revenue_rank"), policy.top_n).alias("is_top_10_client"),
-    )
+    # The ranking, totals and windows below read this aggregate several times.
+    per_client = stored(per_client, run_folder(priced.sparkSession, "client_months"))
+    ranked = month_standing(client_standing(per_client, as_of, policy))
+    scored = ranked.withColumn("is_top_10_client", labels.top_n_flag(F.col("monthly_revenue_rank"), policy.top_n))
     return join_clients(scored, clients).select(
         "month_start", format_month(F.col("month_start")).alias("year_month"),
         "client_id", *CLIENT_ATTRIBUTES, *CLIENT_COLUMNS[6:])

@@ -23,6 +23,12 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a folder and read it back: later steps start from its files and read only the columns they need."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parquet_snapshot_sink(df: DataFrame, path: str) -> int:
     """Overwrite a bronze snapshot; rerunning replaces it. Returns the rows written."""
     return write_counted(df, path, "overwrite")

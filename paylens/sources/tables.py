@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,16 @@ def source_table_scan(spark: SparkSession, source_dir: str, name: str) -> DataFr
     return parquet_scan(spark, table_path(source_dir, name), SOURCES[name])
 
 
+def numbered_folders(spark: SparkSession, folder: str, number: str, schema: str) -> DataFrame:
+    """Rows of all folders ``<number>=<n>`` below ``folder``, with that number as a column; no rows if there are none."""
+    try:
+        return spark.read.schema(f"{schema}, {number} bigint").option("basePath", folder).parquet(f"{folder}/{number}=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, {number} bigint")
+
+
 class Sources:
     """The source tables of one folder, read lazily by name."""
 
