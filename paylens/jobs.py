@@ -256,6 +256,11 @@ def duplicate_registration_candidates(spark: SparkSession, source_dir: str) -> D
     return audits.duplicate_registration_candidates(Sources(spark, source_dir).client_accounts)
 
 
+def misspelled_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies registered again under a slightly misspelled name."""
+    return audits.misspelled_registrations(Sources(spark, source_dir).client_accounts)
+
+
 def duplicate_payment_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed payments repeating client, currency and amount within ten minutes."""
     return audits.duplicate_payment_suspects(Sources(spark, source_dir).payments)

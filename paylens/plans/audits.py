@@ -16,8 +16,10 @@ from paylens.functions.text import name_key
 from paylens.operators.joins import join_on_keys
 from paylens.operators.ranking import lower_median, rank_within
 from paylens.operators.sequences import with_predecessor
+from paylens.operators.similarity import similar_pairs
 from paylens.plans.staging import completed_filter
-from paylens.session import ensure_checkpoint_dir
+from paylens.session import ensure_checkpoint_dir, run_folder
+from paylens.sources.sinks import stored
 
 
 def payment_status_rates(payments: DataFrame) -> DataFrame:
@@ -70,6 +72,17 @@ def duplicate_registration_candidates(clients: DataFrame) -> DataFrame:
         "client_id", "company_name", "name_key", "group_size", "first_client_id")
 
 
+def misspelled_registrations(clients: DataFrame) -> DataFrame:
+    """Pairs of registered names that differ by a few letters, at most one in ten, with the clients of each name."""
+    named = clients.where(F.col("company_name").isNotNull()).select("client_id", name_key(F.col("company_name")).alias("name"))
+    ids = stored(named.groupBy("name").agg(F.sort_array(F.collect_list("client_id")).alias("client_ids")),
+                 run_folder(clients.sparkSession, "registered_names"))
+    pairs = similar_pairs(ids, "name")
+    a, b = (ids.select(F.col("name").alias(side), F.col("client_ids").alias(f"client_ids_{side}")) for side in "ab")
+    return pairs.join(a, "a").join(b, "b").select(
+        F.col("a").alias("name_a"), F.col("b").alias("name_b"), "edits", "client_ids_a", "client_ids_b")
+
+
 def client_master(clients: DataFrame, clean_txn: DataFrame, priced: DataFrame) -> DataFrame:
     """One record per company: its registrations under one normalised name, ranked by HUF revenue.
 

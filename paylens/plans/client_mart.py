@@ -14,7 +14,7 @@ from paylens.operators.loads import PaymentStore
 from paylens.plans import loads, marts, silver, staging
 from paylens.session import run_folder
 from paylens.sources.sinks import load_row_audit, stored
-from paylens.sources.tables import numbered_folders
+from paylens.sources.tables import labelled_folders
 
 KEYS = ["month_start", "client_id"]
 TOTALS = "month_start date, client_id string, total_revenue decimal(28,2), last_transaction_date date"
@@ -41,12 +41,12 @@ class ClientMart:
 
     def versions(self) -> list[int]:
         """Complete versions: one number for each load that added payments."""
-        marks = numbered_folders(self.spark, f"{self.folder}/complete", "batches", "months bigint")
+        marks = labelled_folders(self.spark, f"{self.folder}/complete", "batches", "months bigint, batches bigint")
         return sorted(r.batches for r in marks.select("batches").collect())
 
     def rows(self, version: int | None) -> DataFrame:
         """The whole mart as of a version; None is the empty mart."""
-        rows = numbered_folders(self.spark, f"{self.folder}/rows", "batches", ROWS)
+        rows = labelled_folders(self.spark, f"{self.folder}/rows", "batches", f"{ROWS}, batches bigint")
         valid = [v for v in self.versions() if version is not None and v <= version]
         rows = rows.where(F.col("batches").isin(valid))
         newest = rows.groupBy("month_start").agg(F.max("batches").alias("batches"))

@@ -29,14 +29,17 @@ def source_table_scan(spark: SparkSession, source_dir: str, name: str) -> DataFr
     return parquet_scan(spark, table_path(source_dir, name), SOURCES[name])
 
 
-def numbered_folders(spark: SparkSession, folder: str, number: str, schema: str) -> DataFrame:
-    """Rows of all folders ``<number>=<n>`` below ``folder``, with that number as a column; no rows if there are none."""
+def labelled_folders(spark: SparkSession, folder: str, label: str, schema: str) -> DataFrame:
+    """Rows of all folders ``<label>=<value>`` below ``folder``; no rows if there are none.
+
+    ``schema`` ends with the label's own column.
+    """
     try:
-        return spark.read.schema(f"{schema}, {number} bigint").option("basePath", folder).parquet(f"{folder}/{number}=*")
+        return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/{label}=*")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], f"{schema}, {number} bigint")
+        return spark.createDataFrame([], schema)
 
 
 class Sources:

@@ -183,7 +183,7 @@ def test_forecast_extends_an_exact_linear_history(spark):
             for seg, k in [("SME", 1), (None, 2)] for i in range(14)]
     history = spark.createDataFrame(rows, "segment string, month_start date, revenue_huf decimal(38,2)")
     got = {(r.segment, r.month_start.isoformat()): r.forecast_revenue_huf
-           for r in learning.monthly_revenue_forecast(history, horizon=3).collect()}
+           for r in learning.monthly_revenue_forecast(history, horizon=3, as_of=pd.Timestamp(2024, 2, 29).date()).collect()}
     assert got == {("SME", "2024-03-01"): Decimal("1700.00"), ("SME", "2024-04-01"): Decimal("1750.00"),
                    ("SME", "2024-05-01"): Decimal("1800.00"), (None, "2024-03-01"): Decimal("3400.00"),
                    (None, "2024-04-01"): Decimal("3500.00"), (None, "2024-05-01"): Decimal("3600.00")}
