@@ -1,8 +1,9 @@
 """Main text of web pages, with the templates of their sites removed.
 
-Pages of one site repeat their menus, notices and footers. Element subtrees
-are hashed and counted per host; what recurs on many different pages of a host
-is template and goes, along with elements that never hold an article.
+Pages of one site repeat their menus, notices and footers. The subtrees of
+containers are hashed and counted per host; what recurs on several different
+pages of a host is template and goes, along with elements that never hold an
+article. Headings, paragraphs, list items and articles are never templates.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ ASIDE = frozenset("head title script style noscript template iframe object svg c
 # Elements that stay within a line; all others separate blocks.
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
-# Words in a class, id or role that mark what is not the article.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|"
-                   r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|search|share|sidebar|social|"
-                   r"sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# Elements that may be a template, within an article and elsewhere.
+CONTAINERS = frozenset("div section details".split())
+LISTS = frozenset("ul ol dl table".split())
+# Words in a class, id or role that mark what is not the article, unless they say what stands beside it (with-sidebar).
+MARKS = re.compile(r"(?<!\S)(?!(?:with|has|no|without)[_-])(?:[^\s_-]+[_-]+)*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
+                   r"contentinfo|cookies?|footer|header|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|search|share|sidebar|"
+                   r"social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
 COMMENTS = re.compile(r"(?:^|[\s_-])comments?(?:$|[\s_-])", re.I)
 # A start tag that ends an open element of these kinds.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -51,6 +55,7 @@ class Page(HTMLParser):
         self.articles: list[tuple[int, int]] = []  # first and last piece (exclusive) of each article
         self.marked: list[tuple[int, int, bool]] = []  # the same of each marked element, and whether it is for comments
         self.stories: list[int] = []  # first piece of each article without a mark, also within others
+        self.parts: list[tuple[int, str]] = []  # first piece of each paragraph and heading, with its tag
         self.subtrees: dict[int, None] = {}
         self.in_article = self.dropped = 0
 
@@ -73,6 +78,8 @@ class Page(HTMLParser):
         # An article's own heading may be a <header>.
         if tag == "header" and self.in_article and not marks:
             goes = False
+        if tag == "p" or re.fullmatch("h[1-6]", tag):
+            self.parts.append((len(self.pieces), tag))
         self.open.append([tag, len(self.pieces), goes, blake2b(f"<{tag} {marks}>".encode(), digest_size=8), marks])
         self.dropped += goes
         self.in_article += tag in ("article", "main") and not self.dropped
@@ -99,10 +106,13 @@ class Page(HTMLParser):
                 self.open[-1][3].update(hashed.digest())
             self.in_article -= tag in ("article", "main") and not self.dropped
             self.dropped -= goes
-            if not goes and not self.dropped and tag not in INLINE and tag not in ("html", "body", "head") and any(self.pieces[begin:]):
+            repeatable = tag in CONTAINERS or (tag in LISTS and not self.in_article)
+            if repeatable and not goes and not self.dropped and any(self.pieces[begin:]) and not any(s >= begin for s in self.stories):
                 self.subtrees[name] = None
             if goes or name in self.template:
                 del self.pieces[begin:]
+                while self.parts and self.parts[-1][0] >= begin:
+                    self.parts.pop()
                 while self.articles and self.articles[-1][1] > begin:
                     self.articles.pop()
                 while self.marked and self.marked[-1][1] > begin:
@@ -118,23 +128,36 @@ class Page(HTMLParser):
                 self.marked.append((begin, len(self.pieces), bool(COMMENTS.search(marks))))
 
     def drop_marked(self) -> None:
-        """Empties marked elements, innermost first, but not those around an article or most of the text."""
-        left = sum(len(p.strip()) for p in self.pieces if p)
+        """Empties marked elements, but not those around an article; comments go wherever another article is left."""
         for begin, end, comments in self.marked:
-            own = sum(len(p.strip()) for p in self.pieces[begin:end] if p)
-            if not any(begin <= s < end for s in self.stories) and (comments or 2 * own <= left):
+            inside = [begin <= story < end for story in self.stories]
+            if not any(inside) or (comments and not all(inside)):
                 self.pieces[begin:end] = [BREAK] * (end - begin)
-                left -= own
 
     def read(self, html: str) -> str:
-        """The articles that the page marks if they are most of what is left of it, or else all of that."""
+        """The articles that the page marks, or all that is left of it where they don't hold its story.
+
+        An article without a paragraph or heading is a teaser, and so are all of
+        them if the main heading stands outside.
+        """
         self.feed(html)
         self.close()
         self.end_from(0)
+        everything = self.pieces.copy()
         self.drop_marked()
-        whole = blocks(self.pieces)
-        articles = blocks([piece for begin, end in self.articles for piece in (BREAK, *self.pieces[begin:end], BREAK)])
-        return articles if 2 * len(articles) >= len(whole) else whole
+        parts = [(n, tag) for n, tag in self.parts if any(self.pieces[n:n + 2])]
+        articles = [(begin, end) for begin, end in self.articles if any(begin <= n < end for n, _ in parts)]
+        main = [any(begin <= n < end for begin, end in articles) for n, tag in parts if tag == "h1"]
+        if articles and (any(main) or not main):
+            found = blocks([piece for begin, end in articles for piece in (BREAK, *self.pieces[begin:end], BREAK)])
+            if found:
+                return found
+        return blocks(self.pieces) or blocks(everything)
+
+
+def main_text(html: str, template: list[int] | None) -> str:
+    """The main text without the site's templates, or with them where the page has nothing else."""
+    return Page(frozenset(template or ())).read(html) or (Page().read(html) if template else "")
 
 
 def blocks(pieces: list[str | None]) -> str:
@@ -183,7 +206,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4_000_000, "html"):
-            texts = [Page(frozenset(t or ())).read(h) for h, t in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
+            texts = [main_text(h, t) for h, t in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                   ["page_id", "url", "text", "n_chars"])
 

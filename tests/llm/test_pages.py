@@ -1,5 +1,8 @@
 """Main text of web pages written for these tests."""
 
+import random
+from collections import Counter
+
 from paylens.llm.page_text import Page, extract_pages
 
 ARTICLE = "<article><h1>Title &amp; more</h1><p>One\n  two&nbsp;<b>three</b><p>Four<br>five <ul><li>six<li>seven</ul></article>"
@@ -66,3 +69,27 @@ def test_missing_values_and_long_pages(spark):
     rows = [(None, None), (None, page("<p>x</p>")), ("not a url", ""), ("http://a.example", page(f"<p>{long}</p>"))]
     assert extract(spark, rows) == [("", 0), ("x", 1), ("", 0), (long.strip(), len(long) - 1)]
     assert extract(spark, []) == []
+
+
+def test_only_recurring_containers_are_templates(spark):
+    # Made-up recipe pages of several hosts. All share headings, ingredients and a closing line, which stay.
+    pick, rows, notices = random.Random(4), [], []
+    for n in range(60):
+        host, shown = f"host{pick.randrange(4)}.example", pick.sample(range(8), 2)
+        notices.append((host, shown))
+        boxes = [f"<div><b>Notice</b> {k}</div>" for k in shown]
+        rows.append((f"https://{host}/{n}", page(f"{boxes[0]}<article><h1>Dish {n}</h1><h2>Ingredients</h2><ul><li>Salt<li>Pepper</ul>{boxes[1]}"
+                                                 "<table><tr><td>Time<td>1 h</table><p>Released under a free licence.</article>")))
+    pages_with = Counter((host, k) for host, shown in notices for k in shown)
+    assert 1 <= min(pages_with.values()) < 3 <= max(pages_with.values())
+    for n, (text, _) in enumerate(extract(spark, rows)):
+        host, shown = notices[n]
+        notice = [] if pages_with[host, shown[1]] >= 3 else [f"Notice {shown[1]}"]
+        assert text.split("\n\n") == [f"Dish {n}", "Ingredients", "Salt", "Pepper", *notice, "Time", "1 h", "Released under a free licence."]
+
+
+def test_teasers_and_pages_without_anything_else(spark):
+    teaser = "<article><h3>Another story</h3><p>Read on</p></article>"
+    assert Page().read(page(f"<div><h1>Title</h1><p>Long story</p></div>{teaser}")) == "Title\n\nLong story\n\nAnother story\n\nRead on"
+    rows = [(f"https://site.example/{n}", page(f"<div>The same story</div><!-- {n} -->")) for n in range(5)]
+    assert {t for t, _ in extract(spark, rows)} == {"The same story"}
