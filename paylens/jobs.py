@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from paylens import policy as P
 from paylens.operators import trends
 from paylens.operators.loads import PaymentStore
-from paylens.plans import (analytics, audits, changes, churn_backtest, client_mart, dashboards, exports, feed, learning, loads, marts,
-                           morning, refresh, silver, staging)
+from paylens.plans import (activity, analytics, audits, changes, churn_backtest, client_mart, dashboards, exports, feed, learning, loads,
+                           margin_levels, marts, morning, refresh, silver, staging)
 from paylens.session import run_folder
+from paylens.sources import workbooks
 from paylens.sources.sinks import load_row_audit
 from paylens.streaming import feed as streams
 from paylens.sources.tables import Sources
@@ -549,3 +550,34 @@ def client_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     fees = staging.clean_fee_schedule(src.fee_schedule)
     mart = client_mart.ClientMart(spark, f"{folder}/mart/prices={client_mart.price_list_key(fees)}")
     return client_mart.client_mart_refresh(spark, PaymentStore(spark, src.payments, f"{folder}/store"), src.payment_feed, fees, mart)
+
+
+def price_plan_simulation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past markup revenue per corridor beside what each finance workbook's price list would have earned."""
+    src = Sources(spark, source_dir)
+    proposals = workbooks.workbook_sheet_scan(src.plan_workbooks, workbooks.FEES_SHEET, workbooks.FEE_COLUMNS)
+    return changes.price_plan_simulation(staging.clean_transactions(src.payments), src.fee_schedule_history, proposals)
+
+
+def corridor_margin_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Levels of the margin earned in each corridor, with the days on which they began and ended."""
+    src = Sources(spark, source_dir)
+    return margin_levels.corridor_margin_shifts(staging.clean_transactions(src.payments), src.fee_schedule_history)
+
+
+# Client activity -------------------------------------------------------------------
+
+def trailing_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary of paying days, and count from it the clients of the last 1, 7, 30 and 60 days."""
+    gaps = activity.payment_gaps(staging.clean_transactions(Sources(spark, source_dir).payments))
+    return activity.trailing_active_clients(refresh.publish_mart(spark, "payment_gaps", gaps))
+
+
+def client_survival_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of clients still paying after each number of days, by the currency they started with."""
+    return activity.client_survival_curves(Sources(spark, source_dir).payment_archive)
+
+
+def corridor_adoption_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of corridors that at least 5% of clients follow when they start using them."""
+    return activity.corridor_adoption_paths(Sources(spark, source_dir).payments)

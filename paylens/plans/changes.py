@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens import policy as P
 from paylens.functions import labels, pricing
-from paylens.functions.decimals import decimal_cast, exact_ratio
+from paylens.functions.decimals import decimal_cast, exact_ratio, round_to
 from paylens.operators import trends
 from paylens.plans.staging import clean_transactions
 
@@ -26,24 +26,50 @@ def price_periods(history: DataFrame) -> DataFrame:
                           decimal_cast(F.col("_price.target_markup_pct"), 7, 6).alias("target_markup_pct"))
 
 
-def dated_payment_pricing(clean_txn: DataFrame, history: DataFrame) -> DataFrame:
-    """Every completed payment priced with the markup in force on its own day.
+def with_dated_prices(clean_txn: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds to each completed payment the price in force on its own day, NULL without one.
 
-    The periods of a corridor do not overlap, so no payment is repeated; one
-    without a price in force keeps NULL revenue.
+    The periods of a corridor do not overlap, so no payment is repeated.
     """
     prices = price_periods(history).withColumnRenamed("corridor", "_corridor")
     day = F.col("transaction_date")
     in_force = ((F.col("corridor") == F.col("_corridor")) & (day >= F.col("valid_from"))
                 & (F.col("valid_to").isNull() | (day < F.col("valid_to"))))
+    return clean_txn.join(prices, in_force, "left").drop("_corridor", "valid_from", "valid_to")
+
+
+def dated_payment_pricing(clean_txn: DataFrame, history: DataFrame) -> DataFrame:
+    """Every completed payment priced with the markup in force on its own day; without a price, revenue is NULL."""
     amount, markup, fee = F.col("send_amount"), F.col("target_markup_pct"), F.col("fee_revenue")
-    return clean_txn.join(prices, in_force, "left").select(
+    return with_dated_prices(clean_txn, history).select(
         "transaction_id", "transaction_date", "corridor", "price_id", "target_markup_pct",
         pricing.fx_revenue(amount, markup).alias("fx_revenue"),
         pricing.total_revenue(fee, amount, markup).alias("total_revenue"),
         pricing.total_revenue_huf(fee, amount, markup, F.col("send_currency")).alias("total_revenue_huf"))
 
 
+def price_plan_simulation(clean_txn: DataFrame, history: DataFrame, proposals: DataFrame) -> DataFrame:
+    """What past payments earned through markups, beside what they would have earned under each workbook's price list.
+
+    ``proposals`` are the price rows of workbooks; of several for one corridor
+    the last in the sheet holds. Payments are added up per corridor before they
+    meet the proposals, so the work doesn't grow with payments times workbooks.
+    """
+    wanted = proposals.where(F.col("corridor").isNotNull() & F.col("target_markup_pct").isNotNull()).groupBy("workbook_id", "corridor").agg(
+        decimal_cast(F.max_by("target_markup_pct", "sheet_row"), 7, 6).alias("proposed_markup_pct"))
+    huf = F.col("send_amount") * pricing.huf_factor(F.col("send_currency"))
+    priced = with_dated_prices(clean_txn, history).where(F.col("target_markup_pct").isNotNull() & F.col("send_amount").isNotNull())
+    sent = priced.groupBy("corridor").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(huf).cast("decimal(31,6)").alias("sent_huf"),
+        F.sum(pricing.markup_amount(F.col("send_amount"), F.col("target_markup_pct")) * pricing.huf_factor(F.col("send_currency"))).alias("earned"))
+    nothing = F.lit(0)
+    return wanted.join(sent, "corridor", "left").select(
+        "workbook_id", "corridor", "proposed_markup_pct", F.coalesce("payments", nothing).alias("payments"),
+        round_to(F.coalesce("earned", nothing), 2, 38).alias("earned_huf"),
+        round_to(F.coalesce(F.col("sent_huf") * F.col("proposed_markup_pct"), nothing), 2, 38).alias("proposed_huf"),
+    ).withColumn("change_huf", (F.col("proposed_huf") - F.col("earned_huf")).cast("decimal(38,2)"))
+
+
 def stored_status_corrections(payments: DataFrame, feed: DataFrame, fee_schedule: DataFrame) -> DataFrame:
     """Stored payments whose last feed line has another status, and the HUF revenue this adds or takes away.
 
