@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from paylens import policy as P
 from paylens.operators import trends
-from paylens.operators.loads import PaymentStore
+from paylens.operators.loads import BucketedPaymentStore, PaymentStore
 from paylens.plans import (activity, analytics, audits, changes, churn_backtest, client_mart, dashboards, exports, feed, learning, loads,
                            margin_levels, marts, morning, refresh, silver, staging)
 from paylens.session import run_folder
 from paylens.sources import workbooks
 from paylens.sources.sinks import load_row_audit
 from paylens.streaming import feed as streams
+from paylens.streaming import overdue
 from paylens.sources.tables import Sources
 
 
@@ -375,6 +376,17 @@ def payment_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
+def bucketed_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feed into a store bucketed by payment id, so that stored payments are never shuffled."""
+    src, folder = Sources(spark, source_dir), run_folder(spark, "bucketed_payment_store")
+    table = refresh.new_table(spark, "payment_store")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = BucketedPaymentStore.create(spark, table, src.payments, folder, buckets)
+    rows, added = loads.payment_feed_merge(spark, store, src.payment_feed)
+    load_row_audit(table, added)
+    return rows
+
+
 def fee_schedule_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop and recreate the staged fee schedule from bronze; returns the table."""
     table, rows = refresh.fee_schedule_replace(spark, Sources(spark, source_dir).fee_schedule)
@@ -447,6 +459,12 @@ def stream_large_payment_alerts(spark: SparkSession, source_dir: str) -> DataFra
 
 # Learned models ------------------------------------------------------------------
 
+def stream_overdue_payment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per payment in the feed that gets no final status within 48 hours."""
+    work = run_folder(spark, "stream_overdue_payment_alerts")
+    return overdue.overdue_payment_alerts(spark, _feed_stream(spark, source_dir), f"{work}/alerts", f"{work}/checkpoint")
+
+
 def client_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clients clustered on recency, frequency and HUF revenue (k-means, k=4)."""
     return learning.client_value_segments(_priced(Sources(spark, source_dir)))

@@ -22,6 +22,7 @@ from paylens.sources import sinks
 STAGING_DB = "paylens_staging"
 MARTS_DB = "paylens_marts"
 BRONZE_DB = "paylens_bronze"
+STORE_DB = "paylens_store"
 FEE_TABLE = f"{STAGING_DB}.fx_fee_schedule"
 TARGET_TABLE = f"{STAGING_DB}.revenue_targets"
 MART_TABLES = {
@@ -60,6 +61,12 @@ def publish_bronze(spark: SparkSession, name: str, path: str, rows: int) -> Data
     return spark.table(f"{BRONZE_DB}.{name}")
 
 
+def new_table(spark: SparkSession, name: str) -> str:
+    """A name for a table that no other run uses, in the database of stored payments."""
+    _database(spark, STORE_DB)
+    return f"{STORE_DB}.{name}_{uuid.uuid4().hex}"
+
+
 def fee_schedule_replace(spark: SparkSession, fees: DataFrame) -> tuple[DataFrame, int]:
     """Drop and recreate the staged fee schedule from bronze; the schema follows the data."""
     _database(spark, STAGING_DB)

@@ -41,3 +41,12 @@ STREAM_LARGE_PAYMENT_ALERTS_SQL = f"""
 SELECT transaction_id, client_id, send_currency, send_amount, {_HUF} AS huf_amount, received_at AS alerted_at, batch_id
 FROM payment_feed WHERE {_HUF} >= 100000000
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, batch_id, line_no) = 1"""
+
+STREAM_OVERDUE_PAYMENT_ALERTS_SQL = """
+WITH f AS (SELECT * FROM payment_feed QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, batch_id, line_no) = 1),
+e AS (SELECT transaction_id, min(received_at) AS final_at FROM payment_feed
+      WHERE status IN ('completed', 'failed', 'refunded') GROUP BY transaction_id)
+SELECT f.transaction_id, client_id, status, received_at AS waiting_since, received_at + INTERVAL 48 HOUR AS overdue_at
+FROM f LEFT JOIN e USING (transaction_id)
+WHERE (final_at IS NULL OR final_at > received_at + INTERVAL 48 HOUR)
+  AND received_at + INTERVAL 48 HOUR < (SELECT max(received_at) FROM payment_feed)"""

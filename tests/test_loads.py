@@ -3,7 +3,10 @@
 import pytest
 
 from paylens import jobs
-from paylens.plans import feed_sql, loads_sql
+from paylens.operators.loads import BucketedPaymentStore
+from paylens.plans import feed_sql, loads, loads_sql, refresh
+from paylens.session import run_folder
+from paylens.sources.tables import Sources
 from tests.compare import assert_matches_sql, rows_of
 
 CASES = [
@@ -138,3 +141,26 @@ def test_rerun_extracts_replace_their_snapshots(spark, odd):
         clients, registered = loads.client_snapshot_extract(spark, src.client_accounts, f"{folder}/clients")
     assert paid == payments.count() == src.payments.where("status = 'completed'").count()
     assert registered == clients.count() == src.client_accounts.count()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_bucketed_store_merges_as_the_plain_one(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    assert_matches_sql(jobs.bucketed_feed_merge(spark, source_dir), source_dir, loads_sql.PAYMENT_FEED_MERGE_SQL)
+
+
+def test_bucketed_store_shuffles_only_the_feed(spark, small):
+    src = Sources(spark, small)
+    store = BucketedPaymentStore.create(spark, refresh.new_table(spark, "test"), src.payments, run_folder(spark, "bucketed-test"), 4)
+    assert loads.payment_feed_merge(spark, store, src.payment_feed)[1] > 0
+    before = store.rows().count()
+    assert loads.payment_feed_merge(spark, store, src.payment_feed)[1] == 0 and store.rows().count() == before
+    assert store.insert_if_absent(src.payment_feed, 0, loads.FEED_ORDER) == before - src.payments.count()  # a replayed batch
+    assert store.rows().count() == before and store.next_batch() == 1
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = src.payment_feed.select("transaction_id").join(store.ids(), "transaction_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan

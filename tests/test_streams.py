@@ -1,5 +1,6 @@
 """Feed streams: final results against SQL, and stop/restart on one checkpoint."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ from paylens import jobs
 from paylens.operators.loads import PaymentStore
 from paylens.sources.tables import Sources
 from paylens.streaming import feed as streams
-from paylens.streaming import feed_sql
+from paylens.streaming import feed_sql, overdue
 from tests.compare import assert_matches_sql, rows_of
 
 CASES = [
@@ -19,6 +20,7 @@ CASES = [
     ("stream_hourly_corridor_volume", feed_sql.STREAM_HOURLY_CORRIDOR_VOLUME_SQL),
     ("stream_client_sessions", feed_sql.STREAM_CLIENT_SESSIONS_SQL),
     ("stream_large_payment_alerts", feed_sql.STREAM_LARGE_PAYMENT_ALERTS_SQL),
+    ("stream_overdue_payment_alerts", feed_sql.STREAM_OVERDUE_PAYMENT_ALERTS_SQL),
 ]
 
 
@@ -137,3 +139,20 @@ def test_latest_status_compaction_keeps_the_table(spark, odd):
     resumed = rows_of(_restarted(spark, feed, run))
     assert state["compacted"] >= 0
     assert sorted(resumed, key=str) == sorted(rows_of(jobs.feed_latest_status(spark, odd)), key=str)
+
+
+def test_overdue_alerts_come_when_time_runs_out_and_only_once(spark, tmp_path):
+    # Made-up lines: number of the payment, hour of receipt, status.
+    waves = [[(1, 0, "pending"), (2, 0, "pending"), (3, 0, "Completed"), (4, 0, "completed"), (5, 0, None)],
+             [(2, 48, "failed"), (4, 48, "pending"), (3, 48, "pending")], [(6, 49, "pending")], [(1, 50, "completed"), (5, 98, None), (7, 98, "pending")]]
+    alerts = []
+    for n, wave in enumerate(waves):
+        rows = [(n, line, dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour), f"TXN{number}", f"c{number}", status)
+                for line, (number, hour, status) in enumerate(wave)]
+        lines = spark.createDataFrame(rows, "batch_id bigint, line_no int, received_at timestamp_ntz, transaction_id string, client_id string, status string")
+        lines.coalesce(1).write.parquet(f"{tmp_path}/landing/wave={n}")
+        # The stream stops after each wave and starts again from its checkpoint.
+        found = overdue.overdue_payment_alerts(spark, streams.feed_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+        alerts.append(sorted((r.transaction_id, r.client_id, r.status) for r in found.collect()))
+    first = [("TXN1", "c1", "pending"), ("TXN3", "c3", "Completed"), ("TXN5", "c5", None)]
+    assert alerts == [[], [], first, [*first, ("TXN6", "c6", "pending")]]
