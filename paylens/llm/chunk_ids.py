@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 # A space with white space on both sides (or none after it) is not always where a tokenizer cuts;
 # the separators U+001C to U+001F are white space for Python only.
@@ -38,16 +39,13 @@ class ChunkIds:
         """Ids of each text. New words of all the texts are encoded together."""
         if len(self.first) + len(self.spaced) > self.most:
             self.first, self.spaced = {"": b""}, {}
-        chunks = [self.chunks(text) for text in texts]
-        found = [(list(map(self.first.get, plain)), list(map(self.spaced.get, rest))) for plain, rest in chunks]
+        cuts = [self.chunks(text) for text in texts]
         for known, which, before in ((self.first, 0, ""), (self.spaced, 1, " ")):
-            new = {c for cut, ids in zip(chunks, found, strict=True) if None in ids[which]
-                   for c, known_ids in zip(cut[which], ids[which], strict=True) if known_ids is None}
+            new = set(chain.from_iterable(cut[which] for cut in cuts)).difference(known)
             if new:
                 self.learn(known, new, before)
-        ids = [b"".join(plain + rest) if None not in plain and None not in rest
-               else b"".join([*map(self.first.__getitem__, cut[0]), *map(self.spaced.__getitem__, cut[1])])
-               for (plain, rest), cut in zip(found, chunks, strict=True)]
+        first, spaced = self.first.__getitem__, self.spaced.__getitem__
+        ids = [b"".join([*map(first, plain), *map(spaced, rest)]) for plain, rest in cuts]
         for known, chunk in self.long:
             known.pop(chunk, None)
         self.long = []

@@ -7,12 +7,24 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 
+from paylens.llm.byte_pairs import WORDS, BytePairs
 from paylens.llm.chunk_ids import ChunkIds
 
 RUN = 64  # words encoded as one text
 
 
+def ranked(content: bytes) -> tiktoken.Encoding | None:
+    """The same vocabulary in an encoder that is several times faster on plain words, if its ids follow the order of its merges."""
+    pairs = BytePairs(content)
+    if pairs.merged.tolist() != list(range(256, 256 + len(pairs.merged))):
+        return None
+    ends = pairs.piece_ends
+    names = [pairs.piece_bytes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)][:256 + len(pairs.merged)]
+    return tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks={name: n for n, name in enumerate(names)}, special_tokens={})
+
+
 class Library:
     """The tokenizer in this JSON, without added special tokens, truncation or padding.
 
@@ -33,6 +45,7 @@ class Library:
         vocab = self.tokenizer.get_vocab()
         self.edge = np.zeros(max(vocab.values()) + 1, bool)
         self.edge[[n for piece, n in vocab.items() if (piece.endswith(suffix) if suffix else piece.startswith("Ġ"))]] = True
+        self.ranked = None if suffix else ranked(content)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -50,8 +63,13 @@ class Library:
         """
         known = {}
         runs = [words[n:n + RUN] for n in range(0, len(words), RUN)]
-        for run, found in zip(runs, self.tokenizer.encode_batch_fast(list(map("".join, runs)), add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, "<u4")
+        joined = list(map("".join, runs))
+        if self.ranked:
+            encoded = map(self.ranked.encode_ordinary, joined)
+        else:
+            encoded = (found.ids for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False))
+        for run, found in zip(runs, encoded, strict=True):
+            ids = np.array(found, "<u4")
             edges = 4 * (np.flatnonzero(self.edge[ids]) + self.marks_end)
             if len(edges) == len(run):
                 cuts, packed = edges.tolist(), ids.tobytes()
