@@ -4,20 +4,22 @@ For byte-pair vocabularies the last token of a prefix follows from the last
 tokens of shorter prefixes: it is the one token that ends there, keeps its own
 shape when encoded alone, and does not merge with the token before it. Dynamic
 programming over the letters of a word thus gives the count at each prefix.
-Words are counted once and remembered; a text's counts add up over its words.
+Words are counted once and remembered (up to 40 letters each); a text's counts
+add up over its words, and only the word in which a budget runs out is looked into.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from paylens.llm.chunk_ids import LONGEST
 from paylens.llm.corpus import slices, texts_by_id
 
 SPACE = "▁"  # how the vocabulary writes a space
@@ -44,7 +46,7 @@ class PrefixCounts:
             raise ValueError("a piece of this vocabulary reaches across words")
         self.most = most
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes | array] = {}
+        self.known: dict[str, int] = {}
         self.spaces = lru_cache(maxsize=10_000)(self.count_spaces)
         self.edges = lru_cache(maxsize=None)(self.find_edges)
         self.rank = {p: rank for p, rank in self.rank.items() if self.halves(p)}
@@ -119,18 +121,20 @@ class PrefixCounts:
             alone.append(alone[begin] if begin else end == 1)
         return tokens[1:], alone[1:]
 
-    def words(self, texts: list[str]) -> list[bytes | array]:
-        """For each word, the tokens of a space and its first n letters, for every n from 0."""
-        found = list(map(self.known.get, texts))
-        if None in found:
+    def total(self, words: list[str]) -> int:
+        """Tokens of these words with a space before each."""
+        new = set(words).difference(self.known)
+        if new:
             if len(self.known) > self.most:
                 self.known.clear()
-            for text in set(texts):
-                if text not in self.known:
-                    tokens, _ = self.solve(SPACE + text)
-                    self.known[text] = bytes(tokens) if max(tokens) < 256 else array("I", tokens)
-            found = list(map(self.known.__getitem__, texts))
-        return found
+                new = set(words)
+            for word in new:
+                self.known[word] = self.solve(SPACE + word)[0][-1]
+        total = sum(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST:
+                del self.known[word]
+        return total
 
     def after_run(self, spaces: int, word: str) -> list[int]:
         """Tokens of several spaces and the first n letters of the word behind them, for every n from 1.
@@ -141,38 +145,46 @@ class PrefixCounts:
         return [t - 1 + self.spaces(spaces) if a else t + self.spaces(spaces - 1)
                 for t, a in zip(tokens[1:], alone[1:], strict=True)]
 
+    def run(self, spaces: int, word: str) -> int:
+        """Tokens of a run of spaces with the word behind it."""
+        if not word:
+            return self.spaces(spaces)
+        return self.total([word]) if spaces == 1 else self.after_run(spaces, word)[-1]
+
+    def inside(self, spaces: int, word: str) -> list[int]:
+        """Tokens of the first n letters of such a run, for every n from 1."""
+        begin = [self.spaces(n) for n in range(1, spaces + 1)]
+        if not word:
+            return begin
+        return begin + (self.solve(SPACE + word)[0][1:] if spaces == 1 else self.after_run(spaces, word))
+
     def count(self, text: str) -> int:
         """Tokens of the whole text."""
         if not text:
             return 0
-        parts = text.replace(SPACE, " ").split(" ")
-        if "" not in parts:
-            return sum([word[-1] for word in self.words(parts)])
-        total = 0
-        for spaces, word in RUNS.findall(" " + " ".join(parts)):
-            if not word:
-                total += self.spaces(len(spaces))
-            else:
-                total += self.words([word])[0][-1] if len(spaces) == 1 else self.after_run(len(spaces), word)[-1]
-        return total
+        words = text.replace(SPACE, " ").split(" ")
+        if "" not in words:
+            return self.total(words)
+        return sum(self.run(len(spaces), word) for spaces, word in RUNS.findall(" " + " ".join(words)))
 
     def at_prefixes(self, text: str) -> list[int]:
         """Tokens of text[:n] for every n from 0 to the length of the text."""
         counts, total = [], 0
         for spaces, word in RUNS.findall(" " + text.replace(SPACE, " ")):
-            counts += [total + self.spaces(n) for n in range(1, len(spaces) + 1)]
-            if word:
-                inside = self.words([word])[0][1:] if len(spaces) == 1 else self.after_run(len(spaces), word)
-                counts += [total + n for n in inside]
+            counts += [total + n for n in self.inside(len(spaces), word)]
             total = counts[-1]
         return [0, *counts[1:]]
 
     def longest_prefix(self, text: str, budget: int) -> int:
         """Length of the longest prefix of at most ``budget`` tokens."""
-        if self.count(text) <= budget:
-            return len(text)
-        counts = self.at_prefixes(text)
-        return max(n for n, tokens in enumerate(counts) if tokens <= budget)
+        tokens, letters = 0, -1  # the space before the text is no letter of it
+        for spaces, word in RUNS.findall(" " + text.replace(SPACE, " ")):
+            own = self.run(len(spaces), word)
+            if tokens + own > budget:
+                fits = [n for n, inside in enumerate(self.inside(len(spaces), word), 1) if tokens + inside <= budget]
+                return max(letters + max(fits, default=0), 0)
+            tokens, letters = tokens + own, letters + len(spaces) + len(word)
+        return max(letters, 0)
 
 
 @lru_cache(maxsize=2)
@@ -198,7 +210,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
             tokens = list(map(counts.count, texts))
             fits = [len(t) if n <= limit else counts.longest_prefix(t, limit) for t, n in zip(texts, tokens, strict=True)]
             yield pa.record_batch(
-                [batch["doc_id"], pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(tokens, pa.int64()),
+                [batch["doc_id"], pa.compute.binary_length(batch["text"]).cast(pa.int64()), pa.array(tokens, pa.int64()),
                  pa.array([n > limit for n in tokens]), pa.array(fits, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit", "fits_chars"])
 

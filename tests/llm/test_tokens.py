@@ -1,6 +1,7 @@
 """Encoding, counting, storing and packing of token ids against the tokenizer libraries."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from paylens.llm.byte_pairs import BytePairs, decode_ids, encode_texts
 from paylens.llm.corpus import tokenizer_file
+from paylens.llm.library_ids import library_ids
 from paylens.llm.packing import best_fit, pack, pack_documents, sequences
 from paylens.llm.token_counts import PrefixCounts, count_tokens
 from paylens.llm.token_files import read_token_files, with_checksum, write_token_files
@@ -131,3 +133,20 @@ def test_packing_respects_every_capacity(spark, rule):
 def test_best_fit_prefers_the_fullest_sequence():
     sizes = np.array([[70.0], [60.0], [40.0], [30.0]])
     assert best_fit(sizes, np.array([100.0]), np.array([1.0])).tolist() == [0, 1, 1, 0]
+
+
+def test_texts_without_spaces_are_not_remembered():
+    counts, ids = PrefixCounts(tokenizer_file("piece_bpe_32k.model")), library_ids(tokenizer_file("byte_bpe_50k.json"))
+    for n in range(50):
+        text = chr(0x4E00 + n) * 2000 + " word"
+        assert counts.count(text) > 2000 and len(ids.ids([text])[0]) > 2000
+    assert max(map(len, [*counts.known, *ids.first, *ids.spaced])) <= 40
+
+
+@pytest.mark.parametrize("name,fold", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_random_texts_equal_the_library(name, fold):
+    pick = random.Random(7)
+    bits = ["<|endoftext|>", "<|ENDOFTEXT|>", "İ", "İ-", "Hello", "WORLD", " ", "  ", "\n", "-", "'S", "é", "É", "1", ".", "中" * 50, "̇", "ß"]
+    texts = ["".join(pick.choice(bits) for _ in range(pick.randint(0, 9))) for _ in range(3000)]
+    expected = [packed(e.ids) for e in library(name).encode_batch(texts, add_special_tokens=False)]
+    assert library_ids(tokenizer_file(name), fold).ids(texts) == expected
