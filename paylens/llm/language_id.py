@@ -55,13 +55,13 @@ def train_language(docs: DataFrame, per_language: int = 600, size: int = 16, epo
     Takes about ``per_language`` documents of each language, picked by a hash of
     ``doc_id``. A fifth of them sets the softmax scale and the acceptance limit,
     which lies little above the probability of a text with no known subword and
-    leaves out a share of ``reject`` of them at most. Fails on a table without
-    any language.
+    leaves out a share of ``reject`` of them at most. Where no document has a
+    language, the model calls every text ``und`` and accepts it.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang"))
     chosen, counts = class_sample(rows, "lang", per_language)
     if not counts:
-        raise ValueError("no document has a language to learn from")
+        return LanguageModel(np.zeros((1, BUCKETS), np.float32), [UNKNOWN], 1.0, 0.0)
     sample = sparse_features(chosen, "lang", subwords, BUCKETS)
     languages = sorted(counts)
     sample = sorted(((languages.index(y), b, n / n.sum(), held) for y, b, n, held in sample if len(b)), key=lambda r: (len(r[1]), r[1].tobytes()))

@@ -67,5 +67,7 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    with pytest.raises(ValueError, match="no document has a language"):
-        train_language(documents(spark, ["a"], lang=[None]))
+    model = train_language(documents(spark, ["a"], lang=[None]))
+    found = identify_language(documents(spark, ["some text", None]), model).collect()
+    assert [(r.lang_pred, r.accepted) for r in sorted(found)] == [("und", True), ("und", False)]
+    assert identify_language(documents(spark, []), train_language(documents(spark, [], lang=[]))).collect() == []

@@ -33,3 +33,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == clean
+
+
+def test_no_documents(spark, tmp_path):
+    documents(spark, [], lang=[]).selectExpr("*", "length(text) n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
