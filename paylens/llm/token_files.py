@@ -60,6 +60,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
+def find_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> DataFrame:
+    """The documents with these ids, as ``read_token_files`` gives them.
+
+    The filter reaches the files, whose indexes let the reader skip all groups of 1,000 rows that hold none of them.
+    """
+    return read_token_files(spark, folder).where(F.col("doc_id").isin(doc_ids))
+
+
 def with_checksum(tokens: DataFrame) -> DataFrame:
     """Replaces ``ids`` by ``ids_crc32``, the checksum of the ids as little-endian unsigned 32-bit integers."""
 

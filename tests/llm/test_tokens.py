@@ -15,7 +15,7 @@ from paylens.llm.corpus import tokenizer_file
 from paylens.llm.library_ids import library_ids
 from paylens.llm.packing import best_fit, pack, pack_documents, sequences
 from paylens.llm.token_counts import PrefixCounts, count_tokens
-from paylens.llm.token_files import read_token_files, with_checksum, write_token_files
+from paylens.llm.token_files import find_documents, read_token_files, with_checksum, write_token_files
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 TEXTS = [*ODD_TEXTS, *(prose(n, 40 * n) for n in range(12))]
@@ -150,3 +150,15 @@ def test_random_texts_equal_the_library(name, fold):
     texts = ["".join(pick.choice(bits) for _ in range(pick.randint(0, 9))) for _ in range(3000)]
     expected = [packed(e.ids) for e in library(name).encode_batch(texts, add_special_tokens=False)]
     assert library_ids(tokenizer_file(name), fold).ids(texts) == expected
+
+
+def test_a_lookup_skips_most_rows(spark, tmp_path):
+    docs = documents(spark, [f"word{n}" for n in range(6000)])
+    write_token_files(docs.coalesce(1), tokenizer_file("word_bpe_49k.json"), str(tmp_path / "ids"), end_id=2, fold=True)
+    found = find_documents(spark, str(tmp_path / "ids"), [4321])
+    assert [r.doc_id for r in found.collect()] == [4321]
+    scan = spark.read.orc(str(tmp_path / "ids")).where("doc_id = 4321").select("doc_id", "ids")
+    execution = scan._jdf.queryExecution()
+    assert execution.executedPlan().executeCollect() and len(scan.take(1)) == 1
+    read = execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 0 < read <= 1000
