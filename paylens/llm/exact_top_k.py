@@ -8,11 +8,16 @@ still enter its k best.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.corpus import written
+
 FIRST_DEPTH = 32
 PARTIAL = "query_id long, vec_id long, score long"
 
@@ -32,13 +37,16 @@ def exact_type(rows: np.ndarray, asked: np.ndarray) -> type:
     return np.float32 if most < 2 ** 24 else np.float64 if most < 2 ** 53 else np.int64
 
 
-def threshold_top_k(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+def threshold_top_k(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own_id: int, k: int,
+                    least: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best vectors of a block for one query, ties to the smaller id.
 
     ``lists`` holds, for each dimension, the rows in ascending order of value.
+    Scores below ``least`` are left out, and reading stops where only such scores are left.
     """
     size, used = len(vectors), np.flatnonzero(query)
     rising, falling = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+    least = -np.inf if least is None else least
     unseen = ids != own_id
     best_ids, best = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
     done, depth = 0, FIRST_DEPTH if len(used) else size
@@ -57,47 +65,74 @@ def threshold_top_k(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, que
         best_ids, best = np.concatenate([best_ids, ids[new]]), np.concatenate([best, scores])
         order = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[order], best[order]
-        if len(best) == k and best[-1] > edge:
+        if edge < least or (len(best) == k and best[-1] > edge):
             break
         done, depth = depth, depth * 4
-    return best_ids, best
+    return best_ids[best >= least], best[best >= least]
+
 
+def search_blocks(vectors: DataFrame, queries: DataFrame, blocks: int, k: int) -> DataFrame:
+    """The k best vectors of a block for each query sent to it: ``query_id``, ``vec_id`` and ``score``.
 
-def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 8192, block_queries: int = 1024) -> DataFrame:
+    Both tables name the ``block``. A task holds one block, builds its lists
+    once, and then takes the queries batch by batch.
+    """
+    columns = ["block", "vec_id", "vector"]
+    rows = (vectors.select(*columns, F.lit(False).alias("asks"), F.lit(None).cast("long").alias("least"))
+            .union(queries.select(*columns, F.lit(True), "least")))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored, rows = [], None
+        for batch in batches:
+            first = batch.num_rows - pc.sum(batch["asks"]).as_py() if batch.num_rows else 0
+            if first:
+                stored.append(batch.slice(0, first))
+            asking = batch.slice(first)
+            if not stored or not asking.num_rows:
+                continue
+            if rows is None:
+                block = pa.Table.from_batches(stored)
+                rows, ids = matrix(block["vector"]), block["vec_id"].to_numpy()
+                lists = np.ascontiguousarray(np.argsort(rows, axis=0).T, np.int32)
+            given = matrix(pa.chunked_array([asking["vector"]]))
+            asked = np.zeros((len(given), rows.shape[1]), np.int64)
+            shared = min(asked.shape[1], given.shape[1])
+            asked[:, :shared] = given[:, :shared]
+            kind = exact_type(rows, asked)
+            rows, asked = rows.astype(kind, copy=False), asked.astype(kind)
+            found = [(np.full(len(best), query_id), best_ids, best) for query_id, least, query in zip(
+                        asking["vec_id"].to_pylist(), asking["least"].to_pylist(), asked, strict=True)
+                     for best_ids, best in [threshold_top_k(rows, ids, lists, query, query_id, k, least)]]
+            yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+
+    return rows.repartitionById(blocks, F.col("block")).sortWithinPartitions("asks").mapInArrow(search, PARTIAL)
+
+
+def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_values: int = 1 << 22) -> DataFrame:
     """The k highest integer inner products of each query among all vectors but its own.
 
     Both tables have ``vec_id`` and ``vector`` (whole numbers). Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller ``vec_id``, and a query gets fewer rows if there are fewer other
-    vectors. Every block of queries meets every block of vectors, so no task
-    holds more than one block of each.
+    vectors. Repeated vectors count as often as they come; of repeated queries
+    the one with the smallest vector asks.
+
+    Vectors stay in blocks of about ``block_values`` numbers. Each query first
+    searches one block; its k-th score there is the least that the other
+    blocks have to beat, so they stop early and return next to nothing.
     """
-    n_blocks = max(1, -(-vectors.count() // block_rows))
-    n_groups = max(1, -(-queries.count() // block_queries))
-    own = F.xxhash64("vec_id")
-    deal = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = vectors.select("vec_id", "vector", F.pmod(own, F.lit(n_blocks)).cast("int").alias("block"), deal(n_groups).alias("part"))
-    right = queries.select("vec_id", "vector", F.pmod(own, F.lit(n_groups)).cast("int").alias("part"), deal(n_blocks).alias("block"))
-
-    def search(block: pa.Table, wanted: pa.Table) -> pa.Table:
-        found = []
-        if block.num_rows and wanted.num_rows:
-            rows, asked = matrix(block["vector"]), matrix(wanted["vector"])
-            width = max(rows.shape[1], asked.shape[1])
-            rows, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (rows, asked))
-            ids, kind = block["vec_id"].to_numpy(), exact_type(rows, asked)
-            rows, asked = rows.astype(kind), asked.astype(kind)
-            lists = np.ascontiguousarray(np.argsort(rows, axis=0).T, np.int32)
-            for query_id, query in zip(wanted["vec_id"].to_pylist(), asked, strict=True):
-                best_ids, best = threshold_top_k(rows, ids, lists, query, query_id, k)
-                found.append((np.full(len(best), query_id), best_ids, best))
-        columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
-        return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
-
-    keys = ["block", "part"]
-    partial = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, PARTIAL)
+    spark = vectors.sparkSession
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    blocks = max(1, -(-rows * (width or 0) // block_values), min(spark.sparkContext.defaultParallelism, rows // 1024))
+    home = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    vectors = vectors.select("vec_id", "vector", home.alias("block"))
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("block", home)
+    first = written(search_blocks(vectors, queries.withColumn("least", F.lit(None).cast("long")), blocks, k), "top-k")
+    least = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+    others = F.explode(F.array_except(F.sequence(F.lit(0), F.lit(blocks - 1)), F.array("block")))
+    rest = queries.join(least, "vec_id", "left").select("vec_id", "vector", "least", others.alias("block"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (first.union(search_blocks(vectors, rest, blocks, k)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
