@@ -1,7 +1,7 @@
 """Packing of tokenized documents into training sequences by vector best-fit.
 
-A sequence has up to three capacities: tokens, number of documents, and
-attention cost (the sum of squared piece lengths). Pieces are placed longest
+A sequence has three capacities: tokens, number of documents, and attention
+cost (the sum of squared piece lengths). Pieces are placed longest
 first, each into the open sequence that has room under every capacity and
 suits it best.
 """
@@ -90,13 +90,12 @@ def pack(pieces: DataFrame, capacity: int, max_documents: int | None = None, max
     """Adds ``sequence_id`` and ``offset`` to token pieces.
 
     ``max_documents`` bounds the pieces of a sequence and ``max_attention`` the
-    sum of their squared lengths; None leaves that capacity out. Pieces are
+    sum of their squared lengths; None stands for the most that ``capacity``
+    tokens can reach, which keeps no piece out. Pieces are
     dealt out by hash to tasks of about 50,000, each of which packs its own, so
     the result has at most a few half-empty sequences per task.
     """
-    limits = [capacity, max_documents, max_attention]
-    used = [n for n, limit in enumerate(limits) if limit is not None]
-    caps, scale = np.array([limits[n] for n in used], float), np.array([weights[n] for n in used], float)
+    capacities = np.array([capacity, max_documents or capacity, max_attention or capacity ** 2], float)
     tasks = max(1, -(-pieces.count() // PIECES_PER_TASK))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +104,8 @@ def pack(pieces: DataFrame, capacity: int, max_documents: int | None = None, max
             return
         table = pa.Table.from_batches(batches).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         length = table["length"].to_numpy()
-        sizes = np.stack([length, np.ones_like(length), length ** 2], axis=1)[:, used]
-        sequence = best_fit(sizes, caps, scale, rule)
+        sizes = np.stack([length, np.ones_like(length), length ** 2], axis=1)
+        sequence = best_fit(sizes, capacities, np.array(weights), rule)
         order = np.argsort(sequence, kind="stable")
         table, sequence, length = table.take(pa.array(order)), sequence[order], length[order]
         before = np.cumsum(length) - length
