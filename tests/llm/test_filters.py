@@ -1,5 +1,6 @@
 """Quality rules and language identification: exact counts and held-out accuracy."""
 
+import random
 import re
 from collections import Counter
 
@@ -66,6 +67,24 @@ def test_languages_of_held_out_texts(spark):
     assert found[3].lang_pred in LETTERS and not found[3].accepted  # nothing in it was learned
 
 
+def test_unknown_languages_are_rejected(spark):
+    # Made-up languages for the test: each builds its words from syllables of its own.
+    syllables = {"aa": "ba do ki lu men tor san vi".split(), "bb": "sch ei ung ber ge lich ten aus".split()}
+
+    def text(name, seed):
+        pick = random.Random(seed)
+        return " ".join("".join(pick.choices(syllables[name], k=pick.randint(1, 3))) for _ in range(pick.randint(8, 80)))
+
+    names = [*syllables] * 400
+    docs = documents(spark, [text(name, n) for n, name in enumerate(names)], lang=names)
+    model = train_language(docs.where("doc_id % 4 != 2"))
+    known = identify_language(docs.where("doc_id % 4 = 2"), model).collect()
+    assert sum(r.accepted for r in known) >= 0.99 * len(known)
+    scripts = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ", "αβγδεζηθικλμνξοπρστυφχψω", "ابتثجحخدذرزسشصضطظعغ", "".join(map(chr, range(0x4E00, 0x5000)))]
+    unknown = identify_language(documents(spark, [prose(n, 40, scripts[n % 5]) for n in range(200)]), model).collect()
+    assert sum(r.accepted for r in unknown) <= 0.02 * len(unknown)
+
+
 def test_nothing_to_learn_from(spark):
     model = train_language(documents(spark, ["a"], lang=[None]))
     found = identify_language(documents(spark, ["some text", None]), model).collect()
