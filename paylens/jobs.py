@@ -322,6 +322,16 @@ def completed_payment_extract(spark: SparkSession, source_dir: str) -> DataFrame
     return refresh.publish_bronze(spark, "payments", path, rows)
 
 
+def clustered_payment_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed payments to a table in which one client or month is found without reading the rest; returns its rows."""
+    table = refresh.new_table(spark, "completed_payments")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    loads.clustered_payment_extract(Sources(spark, source_dir).payments, table, run_folder(spark, "clustered_payments"), buckets)
+    rows = loads.clustered_payments(spark, table)
+    load_row_audit(table, rows.count())
+    return rows
+
+
 def client_snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole client register to a fresh bronze snapshot; returns the written rows."""
     path = _bronze(spark, "clients")

@@ -48,6 +48,30 @@ def bronze_payments(spark: SparkSession, bronze_path: str, months: list[str] | N
     return df.select(*PAYMENTS.fieldNames())
 
 
+def clustered_payment_extract(payments: DataFrame, table: str, folder: str, client_buckets: int) -> None:
+    """Completed payments to a new table laid out by month and client together.
+
+    Each month is a partition and each bucket of clients has its own files in
+    it, so readers that ask for some months, some clients or both open only
+    their files. The rows of a month and bucket go to one task; where a client
+    with very many payments makes that task too large, adaptive execution
+    splits it, and the bucket gets more files.
+    """
+    month, bucket = F.date_format("transaction_date", "yyyy-MM"), F.pmod(F.hash("client_id"), F.lit(client_buckets))
+    (completed_filter(payments).select(*PAYMENTS.fieldNames(), month.alias(BRONZE_MONTH), bucket.alias("_bucket"))
+     .hint("rebalance", BRONZE_MONTH, "_bucket").drop("_bucket")
+     .write.format("parquet").partitionBy(BRONZE_MONTH).bucketBy(client_buckets, "client_id").sortBy("client_id")
+     .option("path", folder).saveAsTable(table))
+
+
+def clustered_payments(spark: SparkSession, table: str, clients: list[str] | None = None, months: list[str] | None = None) -> DataFrame:
+    """Payments of a table laid out by month and client; ``clients`` and ``months`` ('yyyy-MM') skip the files of all others."""
+    df = spark.table(table)
+    for column, wanted in (("client_id", clients), (BRONZE_MONTH, months)):
+        df = df if wanted is None else df.where(F.col(column).isin(*wanted))
+    return df.select(*PAYMENTS.fieldNames())
+
+
 def client_snapshot_extract(spark: SparkSession, clients: DataFrame, bronze_path: str) -> tuple[DataFrame, int]:
     """The whole client register to a bronze snapshot, unchanged."""
     rows = sinks.parquet_snapshot_sink(clients, bronze_path)

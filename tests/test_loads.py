@@ -1,6 +1,7 @@
 """Loads, feed reports and the full refresh against their SQL definitions, plus rerun checks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylens import jobs
 from paylens.operators.loads import BucketedPaymentStore
@@ -164,3 +165,28 @@ def test_bucketed_store_shuffles_only_the_feed(spark, small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_clustered_extract_holds_all_completed_payments(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    assert_matches_sql(jobs.clustered_payment_extract(spark, source_dir), source_dir, loads_sql.COMPLETED_PAYMENT_EXTRACT_SQL)
+
+
+def files_opened(df):
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    parts = scan.inputRDDs().head().filePartitions()
+    return sum(len(parts.apply(n).files()) for n in range(parts.size()))
+
+
+def test_clustered_extract_opens_only_the_files_asked_for(spark, small):
+    payments, table = Sources(spark, small).payments, refresh.new_table(spark, "test")
+    loads.clustered_payment_extract(payments, table, run_folder(spark, "clustered-test"), 8)
+    done = payments.where("status = 'completed' and client_id is not null")
+    client, month = done.selectExpr("client_id", "date_format(transaction_date, 'yyyy-MM')").first()
+    everything = files_opened(loads.clustered_payments(spark, table))
+    of_client = loads.clustered_payments(spark, table, clients=[client])
+    assert files_opened(of_client) <= everything / 4
+    assert of_client.count() == done.where(F.col("client_id") == client).count()
+    both = loads.clustered_payments(spark, table, [client], [month])
+    assert files_opened(both) == 1 and both.count() > 0
