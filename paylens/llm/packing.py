@@ -33,28 +33,31 @@ def best_fit(sizes: np.ndarray, capacities: np.ndarray, weights: np.ndarray, rul
     large. Ties go to the sequence opened first.
     """
     share = sizes / capacities
-    left = np.empty((max(1, len(sizes)), len(capacities)))
-    names = np.empty(len(left), np.int64)
+    left = np.empty((len(capacities), max(1, len(sizes))))
+    names = np.empty(left.shape[1], np.int64)
     least = np.minimum.accumulate(share[::-1], axis=0)[::-1] if len(share) else share
     chosen = np.empty(len(sizes), np.int64)
     opened = live = 0
     slack = 1e-9
     for n, item in enumerate(share):
         if n % 512 == 0:  # sequences too full for anything still to come are closed
-            open_ = (left[:live] + slack >= least[n]).all(axis=1)
+            open_ = (left[:, :live] >= least[n][:, None] - slack).all(axis=0)
             kept = int(open_.sum())
-            left[:kept], names[:kept] = left[:live][open_], names[:live][open_]
+            left[:, :kept], names[:kept] = left[:, :live][:, open_], names[:live][open_]
             live = kept
-        room = np.flatnonzero((left[:live] + slack >= item).all(axis=1))
+        need = item - slack
+        room = np.flatnonzero(left[0, :live] >= need[0])
+        for row, size in zip(left[1:], need[1:], strict=True):
+            room = room[row[room] >= size]
         if len(room):
-            rest = left[room]
-            score = ((rest - item) ** 2 @ weights) if rule == "norm" else -(rest * item) @ weights
+            rest = left[:, room]
+            score = weights @ (rest - item[:, None]) ** 2 if rule == "norm" else -(weights * item) @ rest
             at = room[np.argmin(score)]
         else:
             at, live = live, live + 1
-            left[at], names[at] = 1.0, opened
+            left[:, at], names[at] = 1.0, opened
             opened += 1
-        left[at] -= item
+        left[:, at] -= item
         chosen[n] = names[at]
     return chosen
 
