@@ -1,9 +1,11 @@
-"""Removal of long byte strings that already stand in an earlier document, by distributed prefix doubling.
-
-A string is compared by rank, not by its bytes. Ranks start from 8 bytes and
-double: the rank of 2n bytes follows from the ranks of n bytes at a position
-and n further on. Spark sorts positions by rank and drops those whose rank is
-unique, and only the rest go on to longer ranks, until the full length.
+"""Removal of long byte strings that already stand in an earlier document, by prefix doubling.
+
+A string is compared by rank, a 64-bit hash, not by its bytes; two different
+strings share one with a chance of 1 in 2^64. Ranks start from 8 bytes and double
+within a task: the rank of 2n bytes follows from the ranks of n bytes at a
+position and n further on. Spark groups positions by the ranks of two lengths:
+first those of short strings, where it drops what only one document has, and
+then those of the full length.
 
 Not every position is sorted. Each string of the full length holds one short
 string of lowest rank; equal strings hold the same one at the same place. These
