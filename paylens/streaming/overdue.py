@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
+from paylens.session import state_on_disk
 from paylens.streaming.feed import EpochLog, run_until_caught_up
 
 FINAL = ("completed", "failed", "refunded")
@@ -69,5 +70,6 @@ def overdue_payment_alerts(spark: SparkSession, stream: DataFrame, log_path: str
     alerts = lines.withWatermark("clock", "1 millisecond").groupBy("transaction_id").transformWithState(
         OverdueAlerts(dt.timedelta(hours=hours)), ALERTS, "Append", "EventTime")
     log = EpochLog(spark, log_path, StructType.fromDDL(ALERTS))
-    run_until_caught_up(alerts, log.write, checkpoint)
+    with state_on_disk(spark):  # timers need this store
+        run_until_caught_up(alerts, log.write, checkpoint)
     return log.read().drop("epoch")

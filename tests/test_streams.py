@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens import jobs
 from paylens.operators.loads import PaymentStore
+from paylens.session import STATE_STORE
 from paylens.sources.tables import Sources
 from paylens.streaming import feed as streams
 from paylens.streaming import feed_sql, overdue
@@ -156,3 +157,13 @@ def test_overdue_alerts_come_when_time_runs_out_and_only_once(spark, tmp_path):
         alerts.append(sorted((r.transaction_id, r.client_id, r.status) for r in found.collect()))
     first = [("TXN1", "c1", "pending"), ("TXN3", "c3", "Completed"), ("TXN5", "c5", None)]
     assert alerts == [[], [], first, [*first, ("TXN6", "c6", "pending")]]
+
+
+def test_overdue_alerts_in_a_session_with_the_default_state_store(spark, small):
+    store, default = spark.conf.get(STATE_STORE), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, default)
+    try:
+        assert_matches_sql(jobs.stream_overdue_payment_alerts(spark, small), small, feed_sql.STREAM_OVERDUE_PAYMENT_ALERTS_SQL)
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, store)
