@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pytest
 
+from paylens.llm.corpus import WorkTables
 from paylens.llm.repeated_spans import LONGEST, remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -61,3 +62,22 @@ def test_a_letter_cut_in_half_stays(spark):
 @pytest.mark.parametrize("texts", [[], [None], ["short"]])
 def test_nothing_to_remove(spark, texts):
     check(spark, texts)
+
+
+@pytest.fixture
+def tables(monkeypatch):
+    """Rows of each work table that is written."""
+    rows, write = {}, WorkTables.write
+
+    def counted(self, df, name):
+        table = write(self, df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(WorkTables, "write", counted)
+    return rows
+
+
+def test_short_common_phrases_leave_no_strings_to_rank(spark, tables):
+    check(spark, [prose(n, 20) + " " + SHARED[:30] + " " + prose(n + 50, 20) for n in range(2, 8)])
+    assert tables["strings"] == 0
