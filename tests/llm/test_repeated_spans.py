@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pytest
 
+import corpus_pipeline
 from paylens.llm.corpus import WorkTables
 from paylens.llm.repeated_spans import LONGEST, remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -81,3 +82,11 @@ def tables(monkeypatch):
 def test_short_common_phrases_leave_no_strings_to_rank(spark, tables):
     check(spark, [prose(n, 20) + " " + SHARED[:30] + " " + prose(n + 50, 20) for n in range(2, 8)])
     assert tables["strings"] == 0
+
+
+def test_the_pipeline_never_stores_all_runs_at_once(spark, tables):
+    texts = [prose(n % 4, 300) for n in range(8)]
+    kept = corpus_pipeline.repeated_text(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [row.text for row in kept] == texts[:4] + [""] * 4
+    runs = [rows for name, rows in tables.items() if name.startswith("runs")]
+    assert 0 < max(runs) < 0.6 * sum(runs)
