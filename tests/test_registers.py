@@ -8,7 +8,7 @@ import pytest
 
 from paylens import jobs
 from paylens.functions.text import name_key_text
-from paylens.operators.similarity import similar_pairs
+from paylens.operators.similarity import same_but_for_letters, similar_pairs
 from paylens.plans.client_history import ClientHistory, payments_per_version
 from paylens.session import run_folder
 from paylens.sources.tables import Sources
@@ -42,6 +42,15 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, seed):
     assert len(found) == len({(r.a, r.b) for r in found}) and {tuple(r) for r in found} == near(names)
 
 
+def test_common_words_do_not_bring_names_together(spark):
+    pick = random.Random(4)  # made-up names that all end alike
+    names = {"".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=8)) + " holding sp. z o.o." for _ in range(2000)} | {"abcdefgh holding sp. z o.o.", "abxdefg holding sp. z o.o."}
+    named = spark.createDataFrame([(n, len(name), name) for n, name in enumerate(sorted(names))], "id long, size int, text string")
+    compared = {(r.a, r.b) for r in same_but_for_letters(named, 10).collect()}
+    place = {name: n for n, name in enumerate(sorted(names))}
+    assert (place["abcdefgh holding sp. z o.o."], place["abxdefg holding sp. z o.o."]) in compared and len(compared) < 20
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_misspelled_registrations(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
