@@ -35,9 +35,10 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts long passages that an earlier document has; no document is dropped."""
-    kept = remove_repeats(docs).select("doc_id", F.col("kept").alias("text"))
-    changed = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return docs.drop("text").join(kept, "doc_id").withColumns(changed).select(docs.columns)
+    changed = {"text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return remove_repeats(docs, others=True).select([changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,3 +90,12 @@ def test_the_pipeline_never_stores_all_runs_at_once(spark, tables):
     assert [row.text for row in kept] == texts[:4] + [""] * 4
     runs = [rows for name, rows in tables.items() if name.startswith("runs")]
     assert 0 < max(runs) < 0.6 * sum(runs)
+
+
+def test_the_pipeline_joins_texts_once(spark, capsys):
+    docs = documents(spark, [SHARED, None, "x " + SHARED]).selectExpr("'web' AS source", "text", "doc_id", "-1 AS n_chars")
+    kept = corpus_pipeline.repeated_text(spark, docs, "")
+    kept.explain()
+    assert "Join" not in capsys.readouterr().out.split("MapInArrow")[0]  # nothing is joined after texts are cut
+    rows = kept.orderBy("doc_id").collect()
+    assert kept.columns == docs.columns and [(r.source, r.text, r.n_chars) for r in rows] == [("web", SHARED, len(SHARED)), ("web", "", 0), ("web", "x ", 2)]
