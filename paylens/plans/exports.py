@@ -20,18 +20,19 @@ def dashboard_export(spark: SparkSession, priced: DataFrame, clients: DataFrame,
                      as_of: dt.date = P.REPORT_AS_OF) -> DataFrame:
     """Write the marts in display order below ``folder`` (a fresh one) and make that snapshot the current one.
 
-    All marts read one written copy of the priced payments. The table of
-    contents (rows and first position of each month) is written last, and its
-    table is then moved to the new snapshot in one step: a run that fails
-    before that leaves the previous snapshot in place.
+    Payments are priced and added up per client once; all marts start from
+    these totals. The table of contents (rows and first position of each
+    month) is written last, and its table is then moved to the new snapshot in
+    one step: a run that fails before that leaves the previous snapshot in
+    place.
     """
-    priced.write.parquet(f"{folder}/priced_payments")
-    priced = spark.read.parquet(f"{folder}/priced_payments")
-    summary = marts.executive_summary(silver.monthly_summary(priced, targets))
+    totals = sinks.stored(silver.client_totals(priced), f"{folder}/client_totals")
+    client_months = sinks.stored(silver.client_totals(totals, ["month_start"]), f"{folder}/client_month_totals")
+    summary = marts.executive_summary(silver.monthly_summary(client_months, targets))
     ordered = {
         "executive_summary": trends.sort_by_period(summary, "month_start", F.col("revenue_target_huf").asc_nulls_first()),
-        "corridor_performance": trends.sort_by_period_rank(marts.corridor_performance(priced), "revenue_rank"),
-        "client_performance": trends.sort_by_period_rank(marts.client_performance(priced, clients, as_of), "monthly_revenue_rank"),
+        "corridor_performance": trends.sort_by_period_rank(marts.corridor_performance(totals), "revenue_rank"),
+        "client_performance": trends.sort_by_period_rank(marts.client_performance(client_months, clients, as_of), "monthly_revenue_rank"),
     }
     contents = None
     for name, rows in ordered.items():

@@ -67,6 +67,14 @@ def test_a_stopped_morning_run_starts_again_and_a_rerun_changes_nothing(spark, s
     assert again and all(r.restatement_huf == 0 and r.payments_before == r.payments_after for r in again)
 
 
+def test_export_writes_payments_only_as_totals(spark, small, monkeypatch):
+    written = []
+    stored = exports.sinks.stored
+    monkeypatch.setattr(exports.sinks, "stored", lambda df, path: written.append(df.columns) or stored(df, path))
+    jobs.dashboard_export(spark, small)
+    assert written and all("transaction_id" not in columns for columns in written)
+
+
 def test_exported_marts_stand_in_display_order(spark, small):
     jobs.dashboard_export(spark, small)
     rows = exports.exported_mart(spark, "client_performance").select(

@@ -65,6 +65,19 @@ def test_repeated_lookups_double_rows(spark):
     assert {r.transaction_count for r in summary.collect()} == {2}
 
 
+def test_totals_per_client_give_the_figures_of_their_payments(spark):
+    rows = [(f"T{i}" if i % 7 else None, f"C{i % 5:02d}" if i % 11 else None, dt.datetime(2024, 1 + i % 2, 1 + i % 28) if i % 13 else None,
+             "EUR", "HUF" if i % 3 else "USD", D(i * 37) / 100, D(i), D(1), D(i % 17) / 1000 if i % 10 else None, "completed") for i in range(200)]
+    priced, clients, targets = _ledger(spark, rows)
+    totals = silver.client_totals(priced)
+    months = silver.client_totals(totals, ["month_start"])
+    assert months.count() < totals.count() < priced.count()
+    for built, again in [(silver.monthly_summary(priced, targets), silver.monthly_summary(months, targets)),
+                         (marts.corridor_performance(priced), marts.corridor_performance(totals)),
+                         (marts.client_performance(priced, clients), marts.client_performance(months, clients))]:
+        assert sorted(map(str, built.collect())) == sorted(map(str, again.collect()))
+
+
 def test_every_model_runs_on_empty_input(spark):
     priced, clients, targets = _ledger(spark, [])
     summary = silver.monthly_summary(priced, targets)
