@@ -6,13 +6,15 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from paylens.llm.byte_pairs import BytePairs, decode_ids, encode_texts
+from paylens.llm.chunk_ids import ChunkIds
 from paylens.llm.corpus import tokenizer_file
-from paylens.llm.library_ids import library_ids
+from paylens.llm.library_ids import Library, library_ids
 from paylens.llm.packing import best_fit, pack, pack_documents, sequences
 from paylens.llm.token_counts import PrefixCounts, count_tokens
 from paylens.llm.token_files import find_documents, read_token_files, with_checksum, write_token_files
@@ -162,3 +164,21 @@ def test_a_lookup_skips_most_rows(spark, tmp_path):
     assert execution.executedPlan().executeCollect() and len(scan.take(1)) == 1
     read = execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
     assert 0 < read <= 1000
+
+
+@pytest.mark.parametrize("name,fold", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_ids_of_joined_texts_equal_the_library(name, fold):
+    # Texts made up for the test, special strings included.
+    parts = ["a", "B", "İ", "-", ".", " ", "  ", "\n", "　", "\x1c", "\x85", "\t", "<|endoftext|>", "<|ENDOFTEXT|>", "é", "'s", "9", "word"]
+    pick = random.Random(5)
+    texts = ["", " ", "a ", *("".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(3000))]
+    expected = [found.ids for found in Library(tokenizer_file(name)).tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ids, starts = library_ids(tokenizer_file(name), fold).joined(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == expected
+
+
+def test_line_breaks_make_no_new_words():
+    library, encoded = Library(tokenizer_file("word_bpe_49k.json")), []
+    words = ChunkIds(lambda texts: encoded.extend(texts) or library.encode(texts), fold=True, one_space=library.one_space)
+    words.joined(pa.array(["one two three.\nTwo", "one three.\nOne two.\nThree"]))
+    assert sorted(encoded) == [" one", " three", " two", ".", "one"]
