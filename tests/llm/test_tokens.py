@@ -15,7 +15,7 @@ from paylens.llm.byte_pairs import BytePairs, decode_ids, encode_texts
 from paylens.llm.chunk_ids import ChunkIds
 from paylens.llm.corpus import tokenizer_file
 from paylens.llm.library_ids import Library, library_ids
-from paylens.llm.packing import best_fit, pack, pack_documents, sequences
+from paylens.llm.packing import best_fit, cut_texts, pack, pack_documents, sequences
 from paylens.llm.token_counts import PrefixCounts, count_tokens
 from paylens.llm.token_files import find_documents, read_token_files, with_checksum, write_token_files
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -182,3 +182,22 @@ def test_line_breaks_make_no_new_words():
     words = ChunkIds(lambda texts: encoded.extend(texts) or library.encode(texts), fold=True, one_space=library.one_space)
     words.joined(pa.array(["one two three.\nTwo", "one three.\nOne two.\nThree"]))
     assert sorted(encoded) == [" one", " three", " two", ".", "one"]
+
+
+def test_packing_looks_up_repeated_words_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    tokenizer, texts = tokenizer_file("byte_bpe_50k.json"), ["one two three" + " two three" * 500, "", "two" + " three" * 300]
+    known = ChunkIds(Library(tokenizer).encode)
+    known.spaced = Counted()
+    pieces = cut_texts(pa.record_batch([pa.array([4, 5, 6]), pa.array(texts)], ["doc_id", "text"]), known, 400, 0).to_pylist()
+    assert known.spaced.lookups <= 5
+    ids = {n: [*library("byte_bpe_50k.json").encode(t, add_special_tokens=False).ids, 0] for n, t in enumerate(texts, 4)}
+    assert [(p["doc_id"], p["piece"], p["start"], p["length"]) for p in pieces] == [
+        (4, 0, 0, 204), (4, 1, 204, 400), (4, 2, 604, 400), (5, 0, 0, 1), (6, 0, 0, 302)]
+    assert all(p["ids_crc32"] == zlib.crc32(packed(ids[p["doc_id"]][p["start"]:p["start"] + p["length"]])) for p in pieces)
