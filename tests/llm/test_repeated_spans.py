@@ -5,8 +5,8 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
-from paylens.llm.corpus import WorkTables
-from paylens.llm.repeated_spans import LONGEST, remove_repeats
+from paylens.llm.corpus import WorkTables, texts_by_id
+from paylens.llm.repeated_spans import LONGEST, PARTS, marked_runs, remove_repeats, text_runs
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 SHARED = prose(1, 60)
@@ -65,6 +65,25 @@ def test_nothing_to_remove(spark, texts):
     check(spark, texts)
 
 
+def test_rows_that_come_twice(spark):
+    texts = [SHARED, "x " + SHARED[:200], None, prose(3, 30)]
+    docs = documents(spark, texts)
+    rows = remove_repeats(docs.union(docs)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in rows] == [row for row in expected(texts) for _ in range(2)]
+
+
+def test_runs_are_shuffled_once_to_find_common_marks(spark, capsys):
+    runs = marked_runs(text_runs(texts_by_id(documents(spark, [SHARED, prose(2, 60), "x " + SHARED])), 50, 0), 4)
+    assert {row.doc_id for row in runs.collect()} == {0, 2}
+    runs.explain()
+    assert "ReusedExchange" in capsys.readouterr().out.split("Initial Plan")[0]
+
+
+def test_a_line_that_a_text_repeats_is_compared_once(spark):
+    texts = texts_by_id(documents(spark, [(SHARED[:100] + "\n") * 500]))
+    assert sum(text_runs(texts, 50, part).count() for part in range(PARTS)) < 100
+
+
 @pytest.fixture
 def tables(monkeypatch):
     """Rows of each work table that is written."""
