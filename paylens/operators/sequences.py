duplicate_payment_suspects: find the previous payment with one shuffle

Symptom: Looking for repeated payments shuffled over four times the size of the payments table.
Evidence: Payments were sorted in ten-minute buckets, and the last one of every bucket was then shuffled and joined to the next bucket. Nearly every payment is the last of its bucket, so nearly all were shuffled four times. 3,000,000 payments (0.08 GB): 343 MB written and read, 428 task seconds a GB.
Fix: Payments are sorted in slices of 32 horizons. Only those of a slice's last ten minutes are copied to the next slice, so the previous payment is always in the same slice and no join is needed. A busy client is still cut into slices of about five hours.
Effect: at 1 GB of input CPU 684 -> 264 s, shuffle 3.70 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.43 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2786 -> 1276 s, shuffle 22.65 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 2.61 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 686 -> 349 s, shuffle 3.63 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.43 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,10 +3,9 @@
 A window ``partitionBy(key).orderBy(ts)`` sorts every row of a key in one
 task; one client can hold a large share of all payments. Both operators
 here only need the neighbourhood of a row: the predecessor within a time
-horizon. Rows are cut into (key, time bucket) slices one horizon wide; the
-predecessor of a slice's first row can only be the last row of the
-previous bucket, which is found by aggregation and a join. Results are
-exact.
+horizon. Rows are cut into (key, time slice) groups many horizons wide; rows
+of a slice's last horizon are also copied to the next slice, where they can
+be predecessors. One shuffle thus finds them all. Results are exact.
 """
 
 from __future__ import annotations
@@ -17,31 +16,27 @@ from pyspark.sql import functions as F
 from paylens.functions.dates import epoch_micros
 from paylens.operators.joins import join_on_keys
 
+HORIZONS = 32  # in a slice: one row in so many is copied, and a busy key is still cut finely
+
+
 def with_predecessor(df: DataFrame, keys: list[str], ts: str, tiebreak: str, horizon_seconds: int,
                      carry: list[str]) -> DataFrame:
     """Add ``_prev_<c>`` for c in ``carry`` + [ts, tiebreak]: the previous row of the same key
     in (ts, tiebreak) order, filled only when it lies at most ``horizon_seconds`` earlier.
     """
     cols = [ts, tiebreak, *[c for c in carry if c not in (ts, tiebreak)]]
-    b = F.floor(epoch_micros(F.col(ts)) / (horizon_seconds * 1_000_000)).cast("bigint")
-    rows = df.withColumn("_bucket", b)
-    order = [F.col(ts).asc(), F.col(tiebreak).asc()]
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    for c in cols:
-        rows = rows.withColumn(f"_in_{c}", F.lag(c).over(w))
-    last = (rows.groupBy(*keys, "_bucket")
-            .agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_last"))
-            .select(*keys, (F.col("_bucket") + 1).alias("_bucket"),
-                    *[F.col("_last")[c].alias(f"_pb_{c}") for c in cols]))
-    rows = join_on_keys(rows, last, [*keys, "_bucket"], "left")
-    first_in_bucket = F.col(f"_in_{ts}").isNull() & F.col(f"_in_{tiebreak}").isNull()
-    prev_ts = F.when(first_in_bucket, F.col(f"_pb_{ts}")).otherwise(F.col(f"_in_{ts}"))
+    at, horizon = epoch_micros(F.col(ts)), horizon_seconds * 1_000_000
+    width = F.lit(HORIZONS * horizon).cast("bigint")
+
+    def slice_of(micros: Column) -> Column:
+        return micros - F.pmod(micros, width)
+
+    rows = df.withColumn("_slice", F.explode_outer(F.sequence(slice_of(at), slice_of(at + horizon), width)))
+    w = Window.partitionBy(*keys, "_slice").orderBy(F.col(ts).asc(), F.col(tiebreak).asc())
+    rows = rows.withColumns({f"_prev_{c}": F.lag(c).over(w) for c in cols}).where(F.col("_slice").eqNullSafe(slice_of(at)))
     # Exact microseconds: 600.5 s is more than a 600 s horizon.
-    gap_micros = epoch_micros(F.col(ts)) - epoch_micros(prev_ts)
-    for c in cols:
-        prev = F.when(first_in_bucket, F.col(f"_pb_{c}")).otherwise(F.col(f"_in_{c}"))
-        rows = rows.withColumn(f"_prev_{c}", F.when(gap_micros <= horizon_seconds * 1_000_000, prev))
-    return rows.drop("_bucket", *[f"_in_{c}" for c in cols], *[f"_pb_{c}" for c in cols])
+    near = at - epoch_micros(F.col(f"_prev_{ts}")) <= horizon
+    return rows.withColumns({f"_prev_{c}": F.when(near, F.col(f"_prev_{c}")) for c in cols}).drop("_slice")
 
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_seconds: int) -> DataFrame:

@@ -60,6 +60,22 @@ def test_predecessor_within_horizon_matches_brute_force(spark):
     assert got == want
 
 
+def test_predecessors_of_odd_rows_take_one_shuffle(spark):
+    day = dt.datetime(1969, 12, 31)
+    rows = [("a", None, day), ("b", None, day + dt.timedelta(seconds=600)), ("b", None, day + dt.timedelta(seconds=600)),
+            ("c", "x", None), ("d", "x", None), (None, "x", day), ("e", "x", day + dt.timedelta(seconds=1))]
+    rows += [(f"h{n:02d}", "h", dt.datetime(1970, 1, 1) + dt.timedelta(minutes=10 * n)) for n in range(-40, 40)]
+    linked = with_predecessor(spark.createDataFrame(rows, "id string, c string, ts timestamp_ntz"), ["c"], "ts", "id", 600, [])
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    got = linked.where("c IS NULL OR c = 'x'").select("id", "_prev_id", "_prev_ts").collect()
+    late = day + dt.timedelta(seconds=600)
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("a", None, None), ("b", "a", day), ("b", "b", late), ("c", None, None), ("d", None, None), (None, None, None), ("e", None, day)], key=str)
+    ids = [row[0] for row in rows if row[1] == "h"]
+    assert {r.id: r._prev_id for r in linked.where("c = 'h'").collect()} == dict(zip(ids, [None, *ids]))
+
+
 def test_sessions_match_brute_force(spark):
     rnd = random.Random(3)
     base = dt.datetime(2024, 5, 1, 23, 0)
